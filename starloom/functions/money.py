@@ -87,10 +87,14 @@ def exact_mean(x: Column | str, out: DecimalType = dec(18, 2)) -> Column:
 
 
 def percent(numerator: Column | str, denominator: Column | str,
-            out: DecimalType = dec(10, 2)) -> Column:
-    """``round(100*numerator/denominator, 2)``; NULL on a zero or NULL denominator."""
-    num = _c(numerator).cast(dec(20, 2)) * F.lit(Decimal("100"))
-    return F.round(F.try_divide(num, _c(denominator).cast(dec(20, 2))), 2).cast(out)
+            out: DecimalType = dec(10, 2), operand: DecimalType = dec(20, 2)) -> Column:
+    """``round(100*numerator/denominator, 2)``; NULL on a zero or NULL denominator.
+
+    Both sides are cast to ``operand`` first; pass a wider scale for
+    unrounded inputs so they are not rounded before dividing.
+    """
+    num = _c(numerator).cast(operand) * F.lit(Decimal("100"))
+    return F.round(F.try_divide(num, _c(denominator).cast(operand)), 2).cast(out)
 
 
 def money_sum(x: Column | str) -> Column:
