@@ -9,13 +9,23 @@ reports should read stored tables instead.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans import analyses as A
+from starloom.plans import checks as C
+from starloom.plans import loads as L
 from starloom.plans import normalized as N
 from starloom.plans import reports as R
+from starloom.plans.facts import SALES_COLUMNS
 from starloom.plans.warehouse import Warehouse
+from starloom.session import fresh_folder
 from starloom.sources.catalog import SourceSet
+from starloom.streaming import sales as S
+
+# Default mark of the incremental load and of the late-change report.
+DEFAULT_MARK = _dt.datetime(2024, 7, 1, 12, 0, 0)
 
 
 def _wh(spark: SparkSession, root: str) -> Warehouse:
@@ -238,3 +248,79 @@ def discount_impact_across(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_sales_by_province(spark: SparkSession, root: str) -> DataFrame:
     return A.approx_sales_by_province(_wh(spark, root))
+
+
+# source-level jobs ----------------------------------------------------------
+def row_count_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Stored rows of every source table, by table name."""
+    return C.row_count_audit(SourceSet(spark, root))
+
+
+def order_current_state(spark: SparkSession, root: str) -> DataFrame:
+    """Latest state of every order from the order change feed."""
+    return L.order_current_state(SourceSet(spark, root))
+
+
+def line_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Money measures of every line of a known order."""
+    return L.line_measures_report(SourceSet(spark, root))
+
+
+def late_order_changes(spark: SparkSession, root: str, mark: _dt.datetime = DEFAULT_MARK) -> DataFrame:
+    """Order state changes an incremental load dated at ``mark`` would skip."""
+    return L.late_order_changes(SourceSet(spark, root), mark)
+
+
+# validation and integrity ---------------------------------------------------
+def validate_keys(spark: SparkSession, root: str) -> DataFrame:
+    return C.validate_keys(SourceSet(spark, root))
+
+
+def validate_domains(spark: SparkSession, root: str) -> DataFrame:
+    return C.validate_domains(SourceSet(spark, root))
+
+
+def validate_ranges(spark: SparkSession, root: str) -> DataFrame:
+    return C.validate_ranges(SourceSet(spark, root))
+
+
+def validate_references(spark: SparkSession, root: str) -> DataFrame:
+    return C.validate_references(SourceSet(spark, root))
+
+
+def validate_lengths(spark: SparkSession, root: str) -> DataFrame:
+    return C.validate_lengths(SourceSet(spark, root))
+
+
+def load_rejects(spark: SparkSession, root: str) -> DataFrame:
+    return C.load_rejects(_wh(spark, root))
+
+
+def scd2_history_check(spark: SparkSession, root: str) -> DataFrame:
+    return C.scd2_history_check(_wh(spark, root))
+
+
+def warehouse_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    return C.warehouse_foreign_keys(_wh(spark, root))
+
+
+# loads ----------------------------------------------------------------------
+def warehouse_full_load(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Build the whole warehouse into ``warehouse`` (a new shared folder by default)
+    and return the rows stored per table."""
+    target = warehouse or fresh_folder(spark, "warehouse")
+    return L.full_load(_wh(spark, root), target)
+
+
+def incremental_sales_load(spark: SparkSession, root: str, mark: _dt.datetime = DEFAULT_MARK,
+                           warehouse: str | None = None) -> DataFrame:
+    """Load the warehouse as of ``mark``, run the incremental sales load, return the merged fact."""
+    target = warehouse or fresh_folder(spark, "warehouse")
+    at_mark = L.prepare_prior_warehouse(spark, root, target, mark)
+    L.incremental_sales_load(spark, SourceSet(spark, root), target, at_mark)
+    return Warehouse.from_path(spark, target).fact_sales.select(*SALES_COLUMNS)
+
+
+def stream_sales_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Stream the order lines and order states into the sales fact; return the fact."""
+    return S.stream_sales_load(spark, root, target or fresh_folder(spark, "sales-stream"))

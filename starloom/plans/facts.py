@@ -56,9 +56,11 @@ def sales_tax_member(df: DataFrame, tax: DataFrame) -> DataFrame:
 
 
 def sales_measures(df: DataFrame, unit_cost_col: str = "unit_cost") -> DataFrame:
+    """The seven money measures, the date key and the discount as applied (NULL counts 0)."""
     m = line_measures("quantity", "unit_price", "discount_pct", "tax_rate_pct", unit_cost_col)
     m.pop("net_unrounded")
-    return df.withColumns(m).withColumn("date_key", date_key("order_date"))
+    return (df.withColumns(m).withColumn("date_key", date_key("order_date"))
+            .withColumn("discount_pct", F.coalesce(F.col("discount_pct"), zero_money()).cast(dec(5))))
 
 
 def fact_sales(lines: DataFrame, orders: DataFrame, product: DataFrame, customer: DataFrame,

@@ -25,10 +25,14 @@ TABLES = DIMENSIONS + FACTS
 class Warehouse:
     """Accessors for every dimension and fact of the warehouse."""
 
-    def __init__(self, spark: SparkSession, src: SourceSet | None = None, path: str | None = None):
+    def __init__(self, spark: SparkSession, src: SourceSet | None = None, path: str | None = None,
+                 stored: set[str] | None = None):
+        """``stored`` names the tables read from ``path`` (all when omitted); the
+        others are built from ``src``."""
         self.spark = spark
         self.src = src
         self.path = path
+        self.stored = set(TABLES) if stored is None else stored
 
     @classmethod
     def from_sources(cls, spark: SparkSession, root: str) -> "Warehouse":
@@ -39,7 +43,7 @@ class Warehouse:
         return cls(spark, path=path)
 
     def _stored(self, name: str) -> DataFrame | None:
-        if self.path is None:
+        if self.path is None or name not in self.stored:
             return None
         df = self.spark.read.parquet(f"{self.path.rstrip('/')}/{name}")
         return df.drop("month") if name in FACTS else df
