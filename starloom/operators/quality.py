@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,22 +17,20 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def key_conflicts(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Key values (all parts non-NULL) carried by two or more different rows.
+def key_entries(rows: DataFrame, table: str, keys: list[list[str]]) -> DataFrame:
+    """One (table_name, key, value) entry per row and key rule whose parts are all non-NULL.
 
-    Exact repeats of one row do not conflict: rows are compared whole.
+    ``value`` is the key's parts as JSON text, so keys of any types share one
+    column and NULL parts never collide (those rows are left out).
     """
-    whole_row = F.struct(*[F.col(c) for c in df.columns])
-    nonnull = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    return (df.filter(nonnull).groupBy(*keys).agg(F.countDistinct(whole_row).alias("_rows"))
-            .filter(F.col("_rows") > 1))
-
-
-def count_conflicts(spark: SparkSession, table: str, df: DataFrame, keys: list[str]) -> DataFrame:
-    """One row (table_name, key, violations) for a key rule."""
-    n = key_conflicts(df, keys).agg(F.count(F.lit(1)).alias("violations"))
-    return n.select(F.lit(table).alias("table_name"), F.lit(",".join(keys)).alias("key"),
-                    F.col("violations").cast("long"))
+    def entry(k: list[str]) -> Column:
+        nonnull = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in k])
+        return F.when(nonnull, F.struct(F.lit(",".join(k)).alias("key"),
+                                        F.to_json(F.struct(*[F.col(c) for c in k])).alias("value")))
+
+    exploded = rows.select(F.explode(F.array(*[entry(k) for k in keys])).alias("_e"))
+    return exploded.filter(F.col("_e").isNotNull()).select(
+        F.lit(table).alias("table_name"), F.col("_e.key").alias("key"), F.col("_e.value").alias("value"))
 
 
 def out_of_domain(values: Column, allowed: list[str]) -> Column:

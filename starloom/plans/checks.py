@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from starloom.operators.quality import count_conflicts, orphans, out_of_domain, union_all
+from starloom.operators.quality import key_entries, orphans, out_of_domain, union_all
 from starloom.operators.scd2 import OPEN_END
 from starloom.plans.warehouse import Warehouse
 from starloom.sources.catalog import SourceSet
-from starloom.sources.schemas import SOURCE_SCHEMAS
+from starloom.sources.schemas import MAY_REPEAT, SOURCE_SCHEMAS
 
 # --------------------------------------------------------------------------
 # Row counts
@@ -56,9 +56,25 @@ SOURCE_KEYS = {
 
 
 def validate_keys(src: SourceSet) -> DataFrame:
-    """Distinct key values held by two or more different rows, per table and key."""
-    frames = [count_conflicts(src.spark, t, src.raw(t), k) for t, keys in SOURCE_KEYS.items() for k in keys]
-    return union_all(frames)
+    """Distinct key values held by two or more different rows, per table and key.
+
+    Tables that may hold exact repeats are first de-duplicated on whole rows.
+    Every key rule then turns each row into one (table, key, key value)
+    entry, and a single aggregation over the entries of all tables counts
+    the values held by more than one row, so the report costs one shuffle
+    whatever the number of rules. Rules without conflicts report 0.
+    """
+    entries = []
+    for table, keys in SOURCE_KEYS.items():
+        rows = src.raw(table)
+        rows = rows.distinct() if table in MAY_REPEAT else rows
+        entries.append(key_entries(rows, table, keys))
+    conflicts = (union_all(entries).groupBy("table_name", "key", "value").agg(F.count(F.lit(1)).alias("n"))
+                 .filter(F.col("n") > 1).groupBy("table_name", "key").agg(F.count(F.lit(1)).alias("violations")))
+    rules = src.spark.createDataFrame([(t, ",".join(k)) for t, keys in SOURCE_KEYS.items() for k in keys],
+                                      "table_name string, key string")
+    return rules.join(conflicts, ["table_name", "key"], "left").select(
+        "table_name", "key", F.coalesce(F.col("violations"), F.lit(0)).cast("long").alias("violations"))
 
 
 # --------------------------------------------------------------------------

@@ -42,6 +42,15 @@ class Warehouse:
     def from_path(cls, spark: SparkSession, path: str) -> "Warehouse":
         return cls(spark, path=path)
 
+    @classmethod
+    def from_tables(cls, spark: SparkSession, tables: dict[str, DataFrame],
+                    src: SourceSet | None = None) -> "Warehouse":
+        """A warehouse whose named tables are the given DataFrames; the rest are built from ``src``."""
+        wh = cls(spark, src=src)
+        for name, df in tables.items():
+            wh.__dict__[name] = df
+        return wh
+
     def _stored(self, name: str) -> DataFrame | None:
         if self.path is None or name not in self.stored:
             return None

@@ -44,21 +44,27 @@ def with_month(df: DataFrame, date_key_col: str) -> DataFrame:
     return df.withColumn(PARTITION_COL, month_of_key(date_key_col))
 
 
+def clustered(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Range-partition rows by (month, key) so each task writes a contiguous slice.
+
+    Every month folder then gets a few evenly sized files (a big month is
+    split across tasks, small months share one) instead of one small file
+    per task and month; rows are also sorted by key inside each file, which
+    keeps Parquet min/max statistics tight for key lookups.
+    """
+    return df.repartitionByRange(PARTITION_COL, *keys).sortWithinPartitions(PARTITION_COL, *keys)
+
+
 def insert_missing_rows(spark: SparkSession, df: DataFrame, path: str, keys: list[str],
-                        date_key_col: str) -> int:
-    """Append the rows of ``df`` whose key is not yet stored; returns how many were added.
+                        date_key_col: str) -> None:
+    """Append the rows of ``df`` whose key is not yet stored, partitioned by month.
 
-    The stored keys are read before the write and anti-joined with the new
-    rows, so existing rows never change and a rerun appends nothing.
+    The stored keys are anti-joined with the new rows, so existing rows never
+    change and a rerun appends nothing.
     """
     existing = read_table(spark, path)
     fresh = df if existing is None else df.join(existing.select(*keys), keys, "left_anti")
-    fresh = with_month(fresh, date_key_col).cache()
-    added = fresh.count()
-    if added or existing is None:
-        fresh.write.mode("append").partitionBy(PARTITION_COL).parquet(path)
-    fresh.unpersist()
-    return added
+    clustered(with_month(fresh, date_key_col), keys).write.mode("append").partitionBy(PARTITION_COL).parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str) -> None:
