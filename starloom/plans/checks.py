@@ -327,12 +327,14 @@ def scd2_history_check(wh: Warehouse) -> DataFrame:
         row_checks = dim.agg(
             F.count_if(F.col("valid_to") < F.col("valid_from")).alias("empty_interval"),
             F.count_if(~F.col("is_current").eqNullSafe(F.col("valid_to") == F.lit(OPEN_END))).alias("open_mismatch"))
-        overlap = _overlapping_pairs(dim, key).withColumnRenamed("n", "overlap")
-        one = member_checks.crossJoin(row_checks).crossJoin(overlap)
-        frames.append(one.selectExpr(
-            f"stack(5, 'current_not_one', current_not_one, 'overlap', overlap, 'empty_interval', empty_interval, "
-            f"'open_mismatch', open_mismatch, 'version_gap', version_gap) as (check, violations)")
-            .select(F.lit(name).alias("dimension"), "check", F.col("violations").cast("long")))
+        overlap = _overlapping_pairs(dim, key).select(F.lit("overlap").alias("check"), F.col("n").alias("violations"))
+        one = union_all([
+            member_checks.selectExpr("stack(2, 'current_not_one', current_not_one, 'version_gap', version_gap) "
+                                     "as (check, violations)"),
+            row_checks.selectExpr("stack(2, 'empty_interval', empty_interval, 'open_mismatch', open_mismatch) "
+                                  "as (check, violations)"),
+            overlap])
+        frames.append(one.select(F.lit(name).alias("dimension"), "check", F.col("violations").cast("long")))
     return union_all(frames)
 
 

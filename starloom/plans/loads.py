@@ -28,7 +28,8 @@ from starloom.operators.merge import update_where
 from starloom.plans import checks
 from starloom.plans import facts as fx
 from starloom.plans.warehouse import DIMENSIONS, FACTS, Warehouse
-from starloom.sources.catalog import SourceSet
+from starloom.sources.catalog import SourceSet, distinct_rows
+from starloom.sources.schemas import ROW_IDENTITY
 from starloom.sources.sinks import (
     PARTITION_COL, insert_missing_rows, overwrite_partitions, read_table, table_path, with_month,
     write_snapshot,
@@ -84,8 +85,10 @@ def late_order_changes(src: SourceSet, mark: _dt.datetime) -> DataFrame:
     These are the changes an incremental load keyed on order date never sees.
     """
     mark_day = mark.date()
-    rows = src.table("order_headers").filter(
-        (F.col("changed_at") >= F.lit(mark)) & (F.col("order_date") < F.lit(mark_day)))
+    # Copies agree on every column, so filtering before removing them is the
+    # same and lets both predicates reach the Parquet scan.
+    rows = distinct_rows(src.raw("order_headers").filter(
+        (F.col("changed_at") >= F.lit(mark)) & (F.col("order_date") < F.lit(mark_day))), ROW_IDENTITY["order_headers"])
     return rows.select("order_id", "order_date", "status", "changed_at",
                        F.datediff(F.to_date("changed_at"), F.col("order_date")).alias("lag_days"))
 
