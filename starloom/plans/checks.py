@@ -250,7 +250,8 @@ def _current_ids(dim: DataFrame, key: str, flag: str) -> DataFrame:
 def load_rejects(wh: Warehouse) -> DataFrame:
     """Source ids each fact load drops, with the first lookup that failed."""
     src = wh.src
-    orders = src.orders.select("order_id", "customer_id", "employee_id", F.lit(True).alias("_order"))
+    orders = src.orders_with("customer_id", "employee_id").select(
+        "order_id", "customer_id", "employee_id", F.lit(True).alias("_order"))
     prod = _current_ids(wh.dim_product, "product_id", "_product")
     cust = _current_ids(wh.dim_customer, "customer_id", "_customer")
     emp = _current_ids(wh.dim_employee, "employee_id", "_employee")

@@ -42,6 +42,10 @@ def exempt_member() -> dict:
     return {"tax_type": F.lit("EXENTO"), "tax_pct": F.lit(Decimal("0.00")).cast(dec(5))}
 
 
+# Order columns the sales facts carry.
+ORDER_COLS = ["customer_id", "employee_id", "order_date", "status", "channel", "discount_pct"]
+
+
 def order_lines_with_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Distinct lines joined to their order's current state (lines of unknown orders drop)."""
     o = orders.select("order_id", "customer_id", "employee_id", "order_date",

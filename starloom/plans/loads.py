@@ -71,7 +71,7 @@ def line_measures_report(src: SourceSet) -> DataFrame:
     Cost is the unit cost of the product's latest extract (NULL or unknown
     product counts 0).
     """
-    orders = src.orders.select("order_id", "discount_pct")
+    orders = src.orders_with("discount_pct")
     cost = src.latest_extract("product_master", "product_id").select(
         "product_id", F.col("cost.unit_cost").alias("unit_cost"))
     x = src.lines.join(orders, "order_id", "inner").join(cost, "product_id", "left")
@@ -190,7 +190,7 @@ def sales_delta(src: SourceSet, wh_at_mark: Warehouse, mark: _dt.datetime) -> Da
     bind to the version valid on the order date among the extracts known at
     the mark; cost is the product's latest extract cost.
     """
-    orders = src.orders.filter(F.col("order_date") >= F.lit(mark.date()))
+    orders = src.orders_with(*fx.ORDER_COLS).filter(F.col("order_date") >= F.lit(mark.date()))
     x = fx.order_lines_with_orders(src.lines, orders)
     x = lookup_as_of(x, wh_at_mark.dim_product, "product_id", "order_date", "product_version")
     x = lookup_as_of(x, wh_at_mark.dim_customer, "customer_id", "order_date", "customer_version")

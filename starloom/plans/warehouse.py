@@ -114,13 +114,13 @@ class Warehouse:
     @cached_property
     def fact_sales(self) -> DataFrame:
         return self._get("fact_sales", lambda: facts.fact_sales(
-            self.src.lines, self.src.orders, self.dim_product, self.dim_customer, self.dim_employee,
+            self.src.lines, self.src.orders_with(*facts.ORDER_COLS), self.dim_product, self.dim_customer, self.dim_employee,
             self.dim_tax))
 
     @cached_property
     def fact_sales_as_of(self) -> DataFrame:
         return facts.fact_sales_as_of(
-            self.src.lines, self.src.orders, self.dim_product, self.dim_customer, self.dim_employee,
+            self.src.lines, self.src.orders_with(*facts.ORDER_COLS), self.dim_product, self.dim_customer, self.dim_employee,
             self.dim_tax)
 
     @cached_property
@@ -132,7 +132,7 @@ class Warehouse:
     @cached_property
     def fact_shipments(self) -> DataFrame:
         return self._get("fact_shipments", lambda: facts.fact_shipments(
-            self.src.table("shipments"), self.src.orders, self.dim_customer, self.dim_carrier))
+            self.src.table("shipments"), self.src.orders_with("customer_id"), self.dim_customer, self.dim_carrier))
 
     @cached_property
     def fact_payments(self) -> DataFrame:

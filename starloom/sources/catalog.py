@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from starloom.sources.schemas import MAY_REPEAT, ROW_IDENTITY, SOURCE_SCHEMAS
+from starloom.sources.schemas import MAY_REPEAT, MEMBER_KEY, ROW_IDENTITY, SOURCE_SCHEMAS
 
 
 def scan(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -39,13 +39,25 @@ class SourceSet:
 
     def table(self, name: str) -> DataFrame:
         df = self.raw(name)
+        if name in MEMBER_KEY:
+            df = df.repartition(MEMBER_KEY[name])
         return distinct_rows(df, ROW_IDENTITY[name]) if name in MAY_REPEAT else df
 
     @cached_property
     def orders(self) -> DataFrame:
         """Current state of every order: its row with the latest ``changed_at``."""
+        cols = SOURCE_SCHEMAS["order_headers"].fieldNames()
+        return self.orders_with(*[c for c in cols if c not in ("order_id", "changed_at")]).select(*cols)
+
+    def orders_with(self, *cols: str) -> DataFrame:
+        """Current state of every order, carrying only ``cols`` (plus order_id and changed_at).
+
+        Only the listed columns enter the latest-row aggregate, so the scan
+        reads just those (long free-text columns stay on disk).
+        """
         from starloom.operators.latest import latest_per_key
-        return latest_per_key(self.raw("order_headers"), ["order_id"], "changed_at")
+        rows = self.raw("order_headers").select("order_id", "changed_at", *cols)
+        return latest_per_key(rows, ["order_id"], "changed_at")
 
     @cached_property
     def lines(self) -> DataFrame:

@@ -125,3 +125,9 @@ ROW_IDENTITY: dict[str, list[str]] = {
 # so reading them needs no de-duplicating shuffle.
 MAY_REPEAT = {"supplier_master", "customer_master", "product_master", "order_headers",
               "order_lines", "payments"}
+
+# Member key of each extract table. De-duplicating extracts clustered by it
+# leaves them partitioned for the per-member window of the type-2 replay, so
+# both share one shuffle; a member's group holds one row per extract.
+MEMBER_KEY = {"supplier_master": "supplier_id", "carrier_master": "carrier_id", "customer_master": "customer_id",
+              "product_master": "product_id", "employee_master": "employee_id"}

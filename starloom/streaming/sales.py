@@ -95,7 +95,9 @@ class SalesStream:
         all_lines = read_table(spark, self.lines_log).drop(BATCH_COL)
         all_states = read_table(spark, self.orders_log).drop(BATCH_COL)
         lines_of_touched = all_lines.join(touched, "order_id", "left_semi").dropDuplicates(["line_id"])
-        orders = latest_per_key(all_states.join(touched, "order_id", "left_semi"), ["order_id"], "changed_at")
+        states_of_touched = all_states.select("order_id", "changed_at", *fx.ORDER_COLS) \
+            .join(touched, "order_id", "left_semi")
+        orders = latest_per_key(states_of_touched, ["order_id"], "changed_at")
 
         wh = Warehouse(spark, src=self.src)
         rows = fx.fact_sales_as_of(lines_of_touched, orders, wh.dim_product, wh.dim_customer,
