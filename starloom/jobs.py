@@ -250,6 +250,16 @@ def approx_sales_by_province(spark: SparkSession, root: str) -> DataFrame:
     return A.approx_sales_by_province(_wh(spark, root))
 
 
+def payment_delay_by_method(spark: SparkSession, root: str) -> DataFrame:
+    """Payments, amount and mean days to pay per method and month."""
+    return A.payment_delay_by_method(_wh(spark, root))
+
+
+def invoice_collection(spark: SparkSession, root: str) -> DataFrame:
+    """Invoiced against paid totals per invoice status, each invoice once."""
+    return A.invoice_collection(_wh(spark, root))
+
+
 # source-level jobs ----------------------------------------------------------
 def row_count_audit(spark: SparkSession, root: str) -> DataFrame:
     """Stored rows of every source table, by table name."""

@@ -268,3 +268,41 @@ def approx_sales_by_province(wh: Warehouse, lg_config_k: int = 14) -> DataFrame:
     return (agg.select("province", F.hll_sketch_estimate("sketch").cast("long").alias("approx_orders"),
                        "net", "margin")
             .orderBy(_desc_first("net")))
+
+
+# --------------------------------------------------------------------------
+# Collections
+
+
+def payment_delay_by_method(wh: Warehouse) -> DataFrame:
+    """Per payment method and month paid: payments, amount paid and mean days from invoice to payment.
+
+    Days may be negative (payments recorded before their invoice); every
+    payment counts once.
+    """
+    f = wh.fact_payments.select("method", (F.col("paid_key") / 100).cast("int").alias("month"), "amount",
+                                "days_to_pay")
+    agg = f.groupBy("method", "month").agg(
+        F.count(F.lit(1)).alias("payments"), F.sum("amount").cast(D22).alias("paid"),
+        F.sum("days_to_pay").alias("_days"), F.count("days_to_pay").alias("_n"))
+    mean = F.round(F.try_divide(F.col("_days").cast(dec(28, 2)), F.col("_n")), 2).cast(dec(18, 2))
+    return agg.select("method", "month", "payments", "paid", mean.alias("avg_days_to_pay")) \
+        .orderBy("method", "month")
+
+
+def invoice_collection(wh: Warehouse) -> DataFrame:
+    """Per invoice status: invoices, invoiced total, amount paid and outstanding amount.
+
+    Every invoice counts once, paid or not; its paid amount is the sum of its
+    rows in the payment fact (0.00 when none). The payment fact alone would
+    repeat the invoice total on every payment and miss unpaid invoices.
+    """
+    paid = wh.fact_payments.groupBy("invoice_id").agg(F.sum("amount").alias("paid"))
+    inv = wh.src.table("invoices").select("invoice_id", F.col("status").alias("invoice_status"),
+                                          F.col("total").alias("invoiced"))
+    per_invoice = inv.join(paid, "invoice_id", "left")
+    agg = per_invoice.groupBy("invoice_status").agg(
+        F.count(F.lit(1)).alias("invoices"), F.sum("invoiced").cast(D22).alias("invoiced"),
+        F.coalesce(F.sum("paid"), F.lit(0)).cast(D22).alias("paid"))
+    return (agg.withColumn("outstanding", (F.col("invoiced") - F.col("paid")).cast(D22))
+            .orderBy("invoice_status"))

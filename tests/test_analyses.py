@@ -156,3 +156,27 @@ def test_customs_delay_by_weekday(wh, ships):
     got = A.customs_delay_by_weekday(wh).toPandas()
     assert got.shipments.sum() == len(ships)
     assert got.weekday.between(1, 7).all()
+
+
+def test_invoice_collection_counts_each_invoice_once(wh):
+    got = A.invoice_collection(wh).toPandas().set_index("invoice_status")
+    pays = wh.fact_payments.toPandas().groupby("invoice_id").amount.sum()
+    inv = wh.src.table("invoices").toPandas()
+    inv["paid"] = inv.invoice_id.map(pays).fillna(D("0.00"))
+    by_status = inv.groupby("status").agg(n=("total", "size"), total=("total", "sum"), paid=("paid", "sum"))
+    assert set(got.index) == set(by_status.index)
+    for status, row in by_status.iterrows():
+        assert got.loc[status, "invoices"] == row.n
+        assert got.loc[status, "invoiced"] == row.total and got.loc[status, "paid"] == row.paid
+        assert got.loc[status, "outstanding"] == row.total - row.paid
+
+
+def test_payment_delay_by_method(wh):
+    got = A.payment_delay_by_method(wh).toPandas()
+    pays = wh.fact_payments.toPandas()
+    pays["month"] = pays.paid_key // 100
+    g = pays.groupby(["method", "month"])
+    for (method, month), grp in g:
+        row = got[(got.method == method) & (got.month == month)].iloc[0]
+        assert row.payments == len(grp) and row.paid == grp.amount.sum()
+        assert row.avg_days_to_pay == r2(D(int(grp.days_to_pay.sum())) / D(len(grp)))
