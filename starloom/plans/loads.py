@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from starloom.functions.money import line_measures
+from starloom.operators.delta import extract_since
 from starloom.operators.lookups import lookup_as_of
 from starloom.operators.merge import update_where
 from starloom.plans import checks
@@ -190,7 +191,7 @@ def sales_delta(src: SourceSet, wh_at_mark: Warehouse, mark: _dt.datetime) -> Da
     bind to the version valid on the order date among the extracts known at
     the mark; cost is the product's latest extract cost.
     """
-    orders = src.orders_with(*fx.ORDER_COLS).filter(F.col("order_date") >= F.lit(mark.date()))
+    orders = extract_since(src.orders_with(*fx.ORDER_COLS), "order_date", mark)
     x = fx.order_lines_with_orders(src.lines, orders)
     x = lookup_as_of(x, wh_at_mark.dim_product, "product_id", "order_date", "product_version")
     x = lookup_as_of(x, wh_at_mark.dim_customer, "customer_id", "order_date", "customer_version")

@@ -72,3 +72,21 @@ def test_upsert_overwrites_with_null_and_never_deletes(spark):
     target = spark.createDataFrame([(1, "a", "x"), (2, "b", "y")], "k long, v string, w string")
     source = spark.createDataFrame([(1, None, "changed"), (3, "c", "z")], "k long, v string, w string")
     assert _rows(upsert(target, source, ["k"], ["v"])) == [(1, None, "x"), (2, "b", "y"), (3, "c", "z")]
+
+
+def test_surrogate_keys_are_stable_and_bounded(spark):
+    import pytest
+    from starloom.functions.keys import surrogate_key
+    df = spark.createDataFrame([(7, 1), (7, 2), (8, 1)], "nk long, v int")
+    assert [r.k for r in df.select(surrogate_key("nk", "v").alias("k")).collect()] == [700001, 700002, 800001]
+    with pytest.raises(Exception):
+        spark.createDataFrame([(7, 100000)], "nk long, v int").select(surrogate_key("nk", "v")).collect()
+
+
+def test_extract_since_rereads_the_boundary_day(spark):
+    from starloom.operators.delta import extract_since
+    df = spark.createDataFrame([(1, dt.date(2024, 3, 9)), (2, dt.date(2024, 3, 10)), (3, dt.date(2024, 3, 11))],
+                               "id long, d date")
+    mark = dt.datetime(2024, 3, 10, 15, 0)
+    assert [r.id for r in extract_since(df, "d", mark).orderBy("id").collect()] == [2, 3]
+    assert [r.id for r in extract_since(df, "d", mark, lookback_days=1).orderBy("id").collect()] == [1, 2, 3]
