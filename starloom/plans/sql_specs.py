@@ -145,6 +145,53 @@ fact_shipments AS (
          CAST(coalesce(first_decl.hold_hours, 0) AS DECIMAL(6,2)) AS customs_hours,
          CAST(freight + coalesce(first_decl.cost, 0) AS DECIMAL(12,2)) AS total_logistics_cost
   FROM ship_base
+),
+sales_as_of_base AS (
+  SELECT l.line_id, l.order_id, o.order_date, l.product_id, p.version AS product_version, o.customer_id,
+         c.version AS customer_version, o.employee_id, e.version AS employee_version, o.channel,
+         CASE WHEN t.tax_type IS NULL THEN 'EXENTO' ELSE 'IPSI' END AS tax_type,
+         CAST(coalesce(t.tax_pct, 0) AS DECIMAL(5,2)) AS tax_pct, o.status AS order_status, l.quantity,
+         l.unit_price, CAST(coalesce(o.discount_pct, 0) AS DECIMAL(5,2)) AS discount_pct, l.tax_rate_pct,
+         CAST(coalesce(p.unit_cost, 0) AS DECIMAL(10,2)) AS c,
+         CAST(l.quantity * l.unit_price AS DECIMAL(12,2)) AS gross
+  FROM lines l
+  JOIN orders_cur o ON o.order_id = l.order_id
+  JOIN dim_product p ON p.product_id = l.product_id AND o.order_date BETWEEN p.valid_from AND p.valid_to
+  JOIN dim_customer c ON c.customer_id = o.customer_id AND o.order_date BETWEEN c.valid_from AND c.valid_to
+  JOIN dim_employee e ON e.employee_id = o.employee_id AND o.order_date BETWEEN e.valid_from AND e.valid_to
+  LEFT JOIN tax t ON t.tax_type = 'IPSI' AND t.tax_pct = l.tax_rate_pct
+),
+prod_latest AS (
+  SELECT * FROM product_master QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY extracted_on DESC) = 1
+),
+emp_latest AS (
+  SELECT * FROM employee_master QUALIFY row_number() OVER (PARTITION BY employee_id ORDER BY extracted_on DESC) = 1
+),
+dim_supplier AS (
+  SELECT supplier_id, arg_max_null(name, extracted_on) AS name, arg_max_null(country, extracted_on) AS country
+  FROM sup_ext GROUP BY supplier_id
+),
+fact_inventory AS (
+  SELECT m.move_id, CAST(strftime(m.move_date, '%Y%m%d') AS INTEGER) AS date_key, m.product_id,
+         p.version AS product_version, ds.supplier_id, m.location, m.move_type, m.reference, m.quantity,
+         st.quantity AS stock_after, p.unit_cost,
+         CAST(coalesce(m.quantity * p.unit_cost, 0) AS DECIMAL(12,2)) AS total_cost
+  FROM stock_moves m
+  JOIN dim_product p ON p.product_id = m.product_id AND p.is_current
+  LEFT JOIN dim_supplier ds ON ds.supplier_id = p.supplier_id
+  LEFT JOIN (SELECT product_id, s.location AS location, max(s.quantity) AS quantity
+             FROM (SELECT product_id, unnest(stock) AS s FROM prod_latest) GROUP BY 1, 2) st
+    ON st.product_id = m.product_id AND st.location = m.location
+  WHERE m.location IN ('Almacén Ceuta', 'Almacén Algeciras', 'Almacén Málaga')
+),
+fact_commissions AS (
+  SELECT k.commission_id, CAST(strftime(k.commission_date, '%Y%m%d') AS INTEGER) AS date_key, k.employee_id,
+         e.version AS employee_version, k.order_id, k.amount, k.rate_pct, tg.amount AS quarter_target
+  FROM commissions k
+  JOIN dim_employee e ON e.employee_id = k.employee_id AND e.is_current
+  LEFT JOIN (SELECT employee_id, t.year AS year, t.quarter AS quarter, max(t.amount) AS amount
+             FROM (SELECT employee_id, unnest(targets) AS t FROM emp_latest) GROUP BY 1, 2, 3) tg
+    ON tg.employee_id = k.employee_id AND tg.year = year(k.commission_date) AND tg.quarter = quarter(k.commission_date)
 )
 """
 
@@ -392,6 +439,174 @@ SELECT carrier, service_type, CAST(count(*) AS BIGINT) AS shipments,
 FROM pairs GROUP BY 1, 2 ORDER BY 4 DESC NULLS FIRST
 """
 
+FACT_SALES_AS_OF_SQL = _star("""
+SELECT line_id, order_id, CAST(strftime(order_date, '%Y%m%d') AS INTEGER) AS date_key, product_id,
+       product_version, customer_id, customer_version, employee_id, employee_version, channel, tax_type, tax_pct,
+       order_status, quantity, unit_price, discount_pct, gross,
+       CAST(round(gross * discount_pct * 0.01, 2) AS DECIMAL(12,2)) AS discount,
+       CAST(round(gross * (100 - discount_pct) * 0.01, 2) AS DECIMAL(12,2)) AS net,
+       CAST(round(gross * (100 - discount_pct) * 0.01 * tax_rate_pct * 0.01, 2) AS DECIMAL(12,2)) AS tax,
+       CAST(round(gross * (100 - discount_pct) * 0.01 * (100 + tax_rate_pct) * 0.01, 2) AS DECIMAL(12,2)) AS total,
+       CAST(quantity * c AS DECIMAL(12,2)) AS line_cost,
+       CAST(round(gross * (100 - discount_pct) * 0.01 - CAST(quantity * c AS DECIMAL(12,2)), 2) AS DECIMAL(12,2))
+         AS line_margin
+FROM sales_as_of_base
+""")
+
+FACT_INVENTORY_SQL = _star("SELECT * FROM fact_inventory")
+FACT_COMMISSIONS_SQL = _star("SELECT * FROM fact_commissions")
+
+FACT_PAYMENTS_SQL = _star("""
+SELECT p.payment_id, p.invoice_id, i.order_id, i.invoice_no,
+       CAST(strftime(p.paid_on, '%Y%m%d') AS INTEGER) AS paid_key,
+       CAST(strftime(i.issued_on, '%Y%m%d') AS INTEGER) AS issued_key,
+       CAST(strftime(i.due_on, '%Y%m%d') AS INTEGER) AS due_key,
+       i.customer_id, c.version AS customer_version,
+       CASE WHEN t.tax_type IS NULL THEN 'EXENTO' ELSE t.tax_type END AS tax_type,
+       CAST(CASE WHEN t.tax_type IS NULL THEN 0 ELSE t.tax_pct END AS DECIMAL(5,2)) AS tax_pct,
+       p.method, i.status AS invoice_status, p.amount, i.gross AS invoice_gross, i.tax_amount AS invoice_tax,
+       i.total AS invoice_total, CAST(p.paid_on - i.issued_on AS INTEGER) AS days_to_pay
+FROM (SELECT * FROM payments QUALIFY row_number() OVER (PARTITION BY payment_id) = 1) p
+JOIN invoices i ON i.invoice_id = p.invoice_id
+JOIN dim_customer c ON c.customer_id = i.customer_id AND c.is_current
+LEFT JOIN tax t ON t.tax_type = i.tax_type AND t.tax_pct = i.tax_pct
+""")
+
+EMPLOYEE_RANKING_SQL = _star(f"""
+SELECT e.full_name AS employee, e.territory, CAST(count(DISTINCT f.order_id) AS BIGINT) AS orders,
+       CAST(sum(f.net) AS DECIMAL(22,2)) AS net, CAST(sum(k.amount) AS DECIMAL(22,2)) AS commissions,
+       {pct2('sum(k.amount)', 'sum(f.net)')} AS commission_pct
+FROM fact_sales f
+JOIN dim_employee e ON e.employee_id = f.employee_id AND e.version = f.employee_version
+LEFT JOIN fact_commissions k ON k.employee_id = f.employee_id AND k.employee_version = f.employee_version
+                             AND k.order_id = f.order_id
+GROUP BY 1, 2 ORDER BY 4 DESC NULLS FIRST
+""")
+
+INVENTORY_TURNOVER_SQL = _star(f"""
+SELECT * FROM (
+  SELECT p.category, p.name AS product, CAST(sum(f.quantity) AS BIGINT) AS sold,
+         CAST(sum(CASE WHEN m.move_type = 'entrada' THEN m.quantity END) AS BIGINT) AS inbound,
+         CAST(sum(CASE WHEN m.move_type = 'salida' THEN m.quantity END) AS BIGINT) AS outbound,
+         {pct2('sum(f.quantity)', "sum(CASE WHEN m.move_type = 'entrada' THEN m.quantity END)", 'DECIMAL(20,2)')}
+           AS turnover_pct
+  FROM fact_sales f
+  JOIN dim_product p ON p.product_id = f.product_id AND p.version = f.product_version
+  LEFT JOIN fact_inventory m ON m.product_id = f.product_id AND m.product_version = f.product_version
+  GROUP BY 1, 2 HAVING sum(f.quantity) > 0
+) ORDER BY turnover_pct DESC NULLS FIRST, category, product LIMIT 20
+""")
+
+MARGIN_BY_CATEGORY_TAX_NORMALIZED_SQL = """
+WITH orders_cur AS (
+  SELECT * FROM order_headers QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY changed_at DESC) = 1
+), lines AS (
+  SELECT * FROM order_lines QUALIFY row_number() OVER (PARTITION BY line_id) = 1
+), prod AS (
+  SELECT product_id, category.name AS category, cost.unit_cost AS unit_cost FROM product_master
+  QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY extracted_on DESC) = 1
+), x AS (
+  SELECT p.category, i.tax_type,
+         CAST(l.quantity * l.unit_price AS DECIMAL(12,2)) * (100 - coalesce(o.discount_pct, 0)) * 0.01 AS n,
+         l.quantity * coalesce(p.unit_cost, 0) AS c
+  FROM lines l JOIN orders_cur o ON o.order_id = l.order_id JOIN prod p ON p.product_id = l.product_id
+  JOIN invoices i ON i.order_id = l.order_id AND i.tax_type IN ('IVA', 'IPSI', 'IGIC', 'EXENTO')
+)
+SELECT category, tax_type, CAST(sum(n) AS DECIMAL(38,6)) AS net, CAST(sum(c) AS DECIMAL(38,6)) AS cost,
+       CAST(sum(n) - sum(c) AS DECIMAL(38,6)) AS margin
+FROM x GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+SALES_BY_PROVINCE_NORMALIZED_SQL = f"""
+WITH orders_cur AS (
+  SELECT * FROM order_headers QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY changed_at DESC) = 1
+), lines AS (
+  SELECT * FROM order_lines QUALIFY row_number() OVER (PARTITION BY line_id) = 1
+), prod AS (
+  SELECT product_id, cost.unit_cost AS unit_cost FROM product_master
+  QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY extracted_on DESC) = 1
+), cust AS (
+  SELECT customer_id, province FROM customer_master
+  QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY extracted_on DESC) = 1
+), x AS (
+  SELECT c.province, l.order_id,
+         CAST(l.quantity * l.unit_price AS DECIMAL(12,2)) * (100 - coalesce(o.discount_pct, 0)) * 0.01 AS n,
+         l.quantity * coalesce(p.unit_cost, 0) AS cst, coalesce(s.freight, 0) AS freight
+  FROM lines l JOIN orders_cur o ON o.order_id = l.order_id JOIN cust c ON c.customer_id = o.customer_id
+  LEFT JOIN prod p ON p.product_id = l.product_id LEFT JOIN shipments s ON s.order_id = l.order_id
+)
+SELECT province, CAST(count(DISTINCT order_id) AS BIGINT) AS orders, CAST(sum(n) AS DECIMAL(38,6)) AS net,
+       CAST(sum(cst) AS DECIMAL(38,6)) AS cost, CAST(sum(n) - sum(cst) AS DECIMAL(38,6)) AS margin,
+       {mean2('freight')} AS avg_freight
+FROM x GROUP BY 1 ORDER BY 3 DESC NULLS FIRST
+"""
+
+EMPLOYEE_RANKING_NORMALIZED_SQL = f"""
+WITH orders_cur AS (
+  SELECT * FROM order_headers QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY changed_at DESC) = 1
+), lines AS (
+  SELECT * FROM order_lines QUALIFY row_number() OVER (PARTITION BY line_id) = 1
+), emp AS (
+  SELECT employee_id, first_name || ' ' || last_name AS employee, territory FROM employee_master
+  QUALIFY row_number() OVER (PARTITION BY employee_id ORDER BY extracted_on DESC) = 1
+), x AS (
+  SELECT e.employee, e.territory, l.order_id,
+         CAST(l.quantity * l.unit_price AS DECIMAL(12,2)) * (100 - coalesce(o.discount_pct, 0)) * 0.01 AS n,
+         k.amount
+  FROM lines l JOIN orders_cur o ON o.order_id = l.order_id JOIN emp e ON e.employee_id = o.employee_id
+  LEFT JOIN commissions k ON k.employee_id = o.employee_id AND k.order_id = l.order_id
+)
+SELECT employee, territory, CAST(count(DISTINCT order_id) AS BIGINT) AS orders,
+       CAST(sum(n) AS DECIMAL(38,6)) AS net, CAST(sum(amount) AS DECIMAL(22,2)) AS commissions,
+       CAST((CAST(sign(CAST(sum(amount) * 100 AS HUGEINT)) * sign(CAST(sum(n) * 1000000 AS HUGEINT))
+              * ((abs(CAST(sum(amount) * 100 AS HUGEINT)) * 1000000 * 200
+                  + abs(CAST(sum(n) * 1000000 AS HUGEINT)))
+                 // nullif(2 * abs(CAST(sum(n) * 1000000 AS HUGEINT)), 0)) AS DECIMAL(38,0)) * 0.01)
+            AS DECIMAL(10,2)) AS commission_pct
+FROM x GROUP BY 1, 2 ORDER BY 4 DESC NULLS FIRST
+"""
+
+CARRIER_LATENESS_NORMALIZED_SQL = f"""
+WITH car AS (
+  SELECT carrier_id, name, service_type FROM carrier_master
+  QUALIFY row_number() OVER (PARTITION BY carrier_id ORDER BY extracted_on DESC) = 1
+), pairs AS (
+  SELECT k.name AS carrier, k.service_type, s.freight, d.decl.hold_hours AS hours, d.decl.cost AS dcost,
+         CAST(s.delivered_on - s.estimated_on AS INTEGER) AS late
+  FROM shipments s JOIN car k ON k.carrier_id = s.carrier_id
+  LEFT JOIN LATERAL (SELECT unnest(s.customs) AS decl) d ON true
+)
+SELECT carrier, service_type, CAST(count(*) AS BIGINT) AS shipments,
+       {mean2('hours')} AS avg_hold_hours, {mean2('freight + coalesce(dcost, 0)')} AS avg_logistics_cost,
+       {mean2('late')} AS avg_late_days
+FROM pairs GROUP BY 1, 2 ORDER BY 4 DESC NULLS FIRST
+"""
+
+CUSTOMER_ACTIVITY_SQL = _star("""
+SELECT customer_id,
+       CAST(coalesce(s.orders, 0) AS BIGINT) AS orders, CAST(coalesce(s.net, 0) AS DECIMAL(22,2)) AS net,
+       CAST(coalesce(sh.shipments, 0) AS BIGINT) AS shipments, CAST(coalesce(sh.freight, 0) AS DECIMAL(22,2)) AS freight,
+       CAST(coalesce(p.payments, 0) AS BIGINT) AS payments, CAST(coalesce(p.paid, 0) AS DECIMAL(22,2)) AS paid
+FROM (SELECT customer_id, count(DISTINCT order_id) AS orders, sum(net) AS net FROM fact_sales GROUP BY 1) s
+FULL JOIN (SELECT customer_id, count(*) AS shipments, sum(freight) AS freight FROM fact_shipments GROUP BY 1) sh
+  USING (customer_id)
+FULL JOIN (SELECT i.customer_id, count(*) AS payments, sum(p.amount) AS paid
+           FROM (SELECT * FROM payments QUALIFY row_number() OVER (PARTITION BY payment_id) = 1) p
+           JOIN invoices i ON i.invoice_id = p.invoice_id
+           JOIN dim_customer c ON c.customer_id = i.customer_id AND c.is_current GROUP BY 1) p
+  USING (customer_id)
+""")
+
+REVENUE_ROLLUP_CALENDAR_SQL = _star("""
+SELECT CASE grouping(y, q, m) WHEN 0 THEN 'month' WHEN 1 THEN 'quarter' WHEN 3 THEN 'year' ELSE 'total' END
+         AS level,
+       CAST(y AS SMALLINT) AS year, CAST(q AS SMALLINT) AS quarter, CAST(m AS SMALLINT) AS month,
+       CAST(sum(net) AS DECIMAL(22,2)) AS net
+FROM (SELECT date_key // 10000 AS y, (date_key // 100 % 100 - 1) // 3 + 1 AS q, date_key // 100 % 100 AS m, net
+      FROM fact_sales)
+GROUP BY ROLLUP (y, q, m)
+""")
+
 # Query name -> the SQL stating its result.
 QUERY_SQL = {
     "line_measures": LINE_MEASURES_SQL,
@@ -420,4 +635,16 @@ QUERY_SQL = {
     "net_margin_by_province": NET_MARGIN_BY_PROVINCE_SQL,
     "discount_impact": DISCOUNT_IMPACT_SQL,
     "customs_delay_by_carrier_normalized": CUSTOMS_DELAY_BY_CARRIER_NORMALIZED_SQL,
+    "fact_sales_as_of": FACT_SALES_AS_OF_SQL,
+    "fact_inventory": FACT_INVENTORY_SQL,
+    "fact_payments": FACT_PAYMENTS_SQL,
+    "fact_commissions": FACT_COMMISSIONS_SQL,
+    "employee_ranking": EMPLOYEE_RANKING_SQL,
+    "inventory_turnover": INVENTORY_TURNOVER_SQL,
+    "margin_by_category_tax_normalized": MARGIN_BY_CATEGORY_TAX_NORMALIZED_SQL,
+    "sales_by_province_normalized": SALES_BY_PROVINCE_NORMALIZED_SQL,
+    "employee_ranking_normalized": EMPLOYEE_RANKING_NORMALIZED_SQL,
+    "carrier_lateness_normalized": CARRIER_LATENESS_NORMALIZED_SQL,
+    "customer_activity": CUSTOMER_ACTIVITY_SQL,
+    "revenue_rollup_calendar": REVENUE_ROLLUP_CALENDAR_SQL,
 }
