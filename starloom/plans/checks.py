@@ -391,3 +391,82 @@ def warehouse_foreign_keys(wh: Warehouse) -> DataFrame:
             frames.append(bad.select(F.lit(fact).alias("fact"), F.lit(role).alias("role"),
                                      F.col("orphans").cast("long")))
     return union_all(frames)
+
+
+# --------------------------------------------------------------------------
+# Quarantine for strict loads
+
+
+def _list_rule(field: str, predicate: str) -> F.Column:
+    """True when some element of a list column fails ``predicate`` (written on the element's fields)."""
+    lambda_sql = predicate
+    for name in ("quantity", "minimum", "amount", "year", "quarter"):
+        lambda_sql = lambda_sql.replace(name, f"x.{name}")
+    return F.expr(f"exists({field}, x -> NOT coalesce({lambda_sql}, true))")
+
+
+def row_violations(table: str) -> list[tuple[str, F.Column]]:
+    """(rule, condition true on an offending row) for the row-level rules of one source table."""
+    rules = []
+    for (t, col), allowed in DOMAINS.items():
+        if t == table:
+            rules.append((f"{t}.{col} in list", out_of_domain(F.col(col), allowed)))
+    if table == "product_master":
+        rules.append(("product_master.stock.location in list",
+                      F.exists("stock", lambda x: out_of_domain(x["location"], WAREHOUSES))))
+    for rule, (t, field, predicate) in RANGE_RULES.items():
+        if t != table:
+            continue
+        bad = _list_rule(field, predicate) if field else ~F.coalesce(F.expr(predicate), F.lit(True))
+        rules.append((rule, bad))
+    return rules
+
+
+def quarantined_rows(src: SourceSet, table: str) -> DataFrame:
+    """Rows of one source table that break a row rule or carry a conflicting key.
+
+    Returns (table_name, reason, row) with the first failed rule as reason and
+    the row as JSON text, so tables of any shape share one quarantine table.
+    """
+    df = src.raw(table)
+    reason = F.lit(None).cast("string")
+    for rule, bad in reversed(row_violations(table)):
+        reason = F.when(bad, F.lit(rule)).otherwise(reason)
+    flagged = df.withColumn("_reason", reason)
+    for keys in SOURCE_KEYS.get(table, []):
+        distinct_rows = df.distinct() if table in MAY_REPEAT else df
+        conflicts = key_entries(distinct_rows, table, [keys]).groupBy("value").count() \
+            .filter("count > 1").select(F.col("value").alias("_conflict"), F.lit(True).alias("_hit"))
+        nonnull = F.lit(True)
+        for k in keys:
+            nonnull = nonnull & F.col(k).isNotNull()
+        key_json = F.when(nonnull, F.to_json(F.struct(*[F.col(k) for k in keys])))
+        flagged = flagged.withColumn("_conflict", key_json).join(conflicts, "_conflict", "left") \
+            .withColumn("_reason", F.coalesce(F.col("_reason"),
+                                              F.when(F.col("_hit"), F.lit(f"{table} key {','.join(keys)}"))))\
+            .drop("_conflict", "_hit")
+    bad = flagged.filter(F.col("_reason").isNotNull())
+    return bad.select(F.lit(table).alias("table_name"), F.col("_reason").alias("reason"),
+                      F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row"))
+
+
+def quarantine(src: SourceSet) -> DataFrame:
+    """Offending rows of every source table (table_name, reason, row)."""
+    return union_all([quarantined_rows(src, t) for t in SOURCE_SCHEMAS])
+
+
+class StrictSources(SourceSet):
+    """The sources without the rows a strict load quarantines."""
+
+    def raw(self, name: str) -> DataFrame:
+        df = super().raw(name)
+        for _, bad in row_violations(name):
+            df = df.filter(~F.coalesce(bad, F.lit(False)))
+        for keys in SOURCE_KEYS.get(name, []):
+            rows = super().raw(name)
+            rows = rows.distinct() if name in MAY_REPEAT else rows
+            conflicts = key_entries(rows, name, [keys]).groupBy("value").count().filter("count > 1") \
+                .select(F.col("value").alias("_conflict"))
+            df = df.withColumn("_conflict", F.to_json(F.struct(*[F.col(k) for k in keys]))) \
+                .join(conflicts, "_conflict", "left_anti").drop("_conflict")
+        return df

@@ -129,15 +129,21 @@ def record_load(spark: SparkSession, warehouse: str, process: str, mark: _dt.dat
 # Full load
 
 
-def full_load(wh_src: Warehouse, warehouse: str) -> DataFrame:
+def full_load(wh_src: Warehouse, warehouse: str, strict: bool = False) -> DataFrame:
     """Build and write every dimension and fact; returns rows per written table.
 
-    Validation reports are written first (to ``_reports``), then dimensions,
-    then facts (insert-only, partitioned by month), then the control table.
+    Validation reports are written first (to ``_reports``); a strict load also
+    writes the offending source rows to ``_quarantine/source_rows`` and loads
+    only the others. Then dimensions, then facts (insert-only, partitioned by
+    month), the rows the fact lookups dropped (``_quarantine/load_rejects``)
+    and the control table last.
     """
     spark = wh_src.spark
     for name in VALIDATION_REPORTS:
         write_snapshot(getattr(checks, name)(wh_src.src).coalesce(1), table_path(warehouse, f"_reports/{name}"))
+    if strict:
+        write_snapshot(checks.quarantine(wh_src.src), table_path(warehouse, "_quarantine/source_rows"))
+        wh_src = Warehouse(spark, src=checks.StrictSources(spark, wh_src.src.root))
     for name in DIMENSIONS:
         write_snapshot(wh_src.table(name), table_path(warehouse, name))
     # Facts bind to the dimensions just written, so stored facts and dimensions agree.
@@ -145,6 +151,7 @@ def full_load(wh_src: Warehouse, warehouse: str) -> DataFrame:
     for name in FACTS:
         key, dkey = FACT_KEYS[name]
         insert_missing_rows(spark, built.table(name), table_path(warehouse, name), [key], dkey)
+    write_snapshot(checks.load_rejects(built), table_path(warehouse, "_quarantine/load_rejects"))
     control_path = table_path(warehouse, CONTROL)
     if read_table(spark, control_path) is None:
         write_snapshot(initial_control(spark).coalesce(1), control_path)

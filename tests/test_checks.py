@@ -77,3 +77,26 @@ def test_rejects_and_facts_account_for_every_source_id(wh):
 def test_loaded_facts_reference_existing_members(wh):
     orphans = {(r.fact, r.role): r.orphans for r in C.warehouse_foreign_keys(wh).collect()}
     assert all(v == 0 for k, v in orphans.items() if k[1] != "channel")
+
+
+def test_strict_sources_drop_exactly_the_quarantined_rows(spark, sf01):
+    src = SourceSet(spark, sf01)
+    q = C.quarantine(src).toPandas()
+    strict = C.StrictSources(spark, sf01)
+    for table in ["order_lines", "order_headers", "stock_moves", "product_master", "shipments"]:
+        n_bad = (q.table_name == table).sum()
+        assert strict.raw(table).count() == src.raw(table).count() - n_bad, table
+    assert set(q[q.table_name == "stock_moves"].reason) >= {"stock_moves.location in list"}
+    assert "order_lines.quantity > 0" in set(q[q.table_name == "order_lines"].reason)
+
+
+def test_strict_load_writes_quarantine(spark, sf001, tmp_path):
+    from starloom.plans import loads as L
+    target = str(tmp_path / "wh")
+    counts = {r.table_name: r.rows for r in L.full_load(Warehouse.from_sources(spark, sf001), target,
+                                                        strict=True).collect()}
+    quarantined = spark.read.parquet(f"{target}/_quarantine/source_rows")
+    assert quarantined.columns == ["table_name", "reason", "row"]
+    rejects = spark.read.parquet(f"{target}/_quarantine/load_rejects")
+    assert counts["fact_sales"] <= Warehouse.from_sources(spark, sf001).fact_sales.count()
+    assert rejects.columns == ["fact", "source_id", "reason"]
