@@ -137,31 +137,43 @@ def target_attainment(wh: Warehouse) -> DataFrame:
 STOCK_SIGNS = {"entrada": 1, "devolucion": 1, "salida": -1, "ajuste": 0}
 
 
-def running_stock(wh: Warehouse, signs: dict[str, int] = STOCK_SIGNS) -> DataFrame:
+# Consecutive move ids per chunk of the running-balance window: the largest
+# number of rows one window partition can hold, whatever the key skew.
+STOCK_CHUNK_IDS = 4096
+
+
+def running_stock(wh: Warehouse, signs: dict[str, int] = STOCK_SIGNS,
+                  chunk_ids: int = STOCK_CHUNK_IDS) -> DataFrame:
     """Balance after each movement, worked back from the latest listed stock.
 
     ``balance_after`` = current stock minus the signed quantities of all later
     movements of the same product and warehouse, ordered by (date, move_id).
-    The suffix sum is computed in two levels, within a day and across days,
-    so no window ever holds one product's whole history.
+
+    The suffix sum is computed in two levels. Moves are cut into chunks of
+    (date, block of ``chunk_ids`` consecutive move ids), which keeps the
+    (date, move_id) order; a window inside a chunk holds at most ``chunk_ids``
+    rows, and a second window runs over the per-chunk totals of each product
+    and warehouse (one row per chunk). A hot product therefore never puts its
+    whole history, or even a whole busy day, into one window partition.
     """
     stock = dims.latest_stock(wh.src).groupBy("product_id", "location").agg(
         F.max("quantity").alias("stock_now"))
     sign = F.lit(0)
     for t, s in signs.items():
         sign = F.when(F.col("move_type") == t, F.lit(s)).otherwise(sign)
-    moves = wh.src.table("stock_moves").join(stock, ["product_id", "location"], "inner") \
-        .withColumn("signed_quantity", (sign * F.col("quantity")).cast("int"))
     pair = ["product_id", "location"]
-    same_day = Window.partitionBy(*pair, "move_date").orderBy("move_id") \
-        .rowsBetween(1, Window.unboundedFollowing)
-    moves = moves.withColumn("_after_today", F.coalesce(F.sum("signed_quantity").over(same_day), F.lit(0)))
-    days = moves.groupBy(*pair, "move_date").agg(F.sum("signed_quantity").alias("_day_total"))
-    later_days = Window.partitionBy(*pair).orderBy("move_date").rowsBetween(1, Window.unboundedFollowing)
-    days = days.withColumn("_after_day", F.coalesce(F.sum("_day_total").over(later_days), F.lit(0))) \
-        .drop("_day_total")
-    j = moves.join(days, [*pair, "move_date"], "inner")
-    balance = (F.col("stock_now") - F.col("_after_today") - F.col("_after_day")).cast("long")
+    chunk = [*pair, "move_date", "_block"]
+    moves = (wh.src.table("stock_moves").join(stock, pair, "inner")
+             .withColumn("signed_quantity", (sign * F.col("quantity")).cast("int"))
+             .withColumn("_block", F.floor(F.col("move_id") / chunk_ids)))
+    within = Window.partitionBy(*chunk).orderBy("move_id").rowsBetween(1, Window.unboundedFollowing)
+    moves = moves.withColumn("_after_in_chunk", F.coalesce(F.sum("signed_quantity").over(within), F.lit(0)))
+    chunks = moves.groupBy(*chunk).agg(F.sum("signed_quantity").alias("_chunk_total"))
+    later = Window.partitionBy(*pair).orderBy("move_date", "_block").rowsBetween(1, Window.unboundedFollowing)
+    chunks = chunks.withColumn("_after_chunk", F.coalesce(F.sum("_chunk_total").over(later), F.lit(0))) \
+        .drop("_chunk_total")
+    j = moves.join(chunks, chunk, "inner")
+    balance = (F.col("stock_now") - F.col("_after_in_chunk") - F.col("_after_chunk")).cast("long")
     return j.select("move_id", "product_id", "location", "move_date", "signed_quantity",
                     balance.alias("balance_after"))
 

@@ -60,8 +60,9 @@ def test_customer_activity(wh, sales, ships, spark):
     assert set(got.index) == ids
 
 
-def test_running_stock_matches_brute_force(wh, sf01, spark):
-    got = A.running_stock(wh).toPandas().set_index("move_id")
+@pytest.mark.parametrize("chunk_ids", [A.STOCK_CHUNK_IDS, 3])
+def test_running_stock_matches_brute_force(wh, sf01, spark, chunk_ids):
+    got = A.running_stock(wh, chunk_ids=chunk_ids).toPandas().set_index("move_id")
     stock = dims.latest_stock(wh.src).toPandas()
     moves = wh.src.table("stock_moves").toPandas().merge(stock[["product_id", "location", "quantity"]]
                                                          .rename(columns={"quantity": "now"}),
