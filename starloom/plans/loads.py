@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as _dt
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -129,29 +130,48 @@ def record_load(spark: SparkSession, warehouse: str, process: str, mark: _dt.dat
 # Full load
 
 
-def full_load(wh_src: Warehouse, warehouse: str, strict: bool = False) -> DataFrame:
+def _run_all(tasks: list, workers: int) -> None:
+    """Run independent write jobs from ``workers`` threads; Spark schedules their
+    stages side by side. The first failure is raised once all have finished."""
+    if workers <= 1:
+        for task in tasks:
+            task()
+        return
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = [pool.submit(task) for task in tasks]
+    for f in futures:
+        f.result()
+
+
+def full_load(wh_src: Warehouse, warehouse: str, strict: bool = False, parallel_writes: int = 4) -> DataFrame:
     """Build and write every dimension and fact; returns rows per written table.
 
-    Validation reports are written first (to ``_reports``); a strict load also
-    writes the offending source rows to ``_quarantine/source_rows`` and loads
-    only the others. Then dimensions, then facts (insert-only, partitioned by
-    month), the rows the fact lookups dropped (``_quarantine/load_rejects``)
-    and the control table last.
+    Phases run in order — validation reports (to ``_reports``; a strict load
+    also writes the offending source rows to ``_quarantine/source_rows`` and
+    loads only the others), dimensions, facts (insert-only, partitioned by
+    month) with the rows their lookups dropped (``_quarantine/load_rejects``),
+    and the control table last. Writes within a phase are independent and run
+    ``parallel_writes`` at a time.
     """
     spark = wh_src.spark
-    for name in VALIDATION_REPORTS:
-        write_snapshot(getattr(checks, name)(wh_src.src).coalesce(1), table_path(warehouse, f"_reports/{name}"))
+    src = wh_src.src
+    _run_all([lambda n=name: write_snapshot(getattr(checks, n)(src).coalesce(1),
+                                            table_path(warehouse, f"_reports/{n}"))
+              for name in VALIDATION_REPORTS], parallel_writes)
     if strict:
-        write_snapshot(checks.quarantine(wh_src.src), table_path(warehouse, "_quarantine/source_rows"))
-        wh_src = Warehouse(spark, src=checks.StrictSources(spark, wh_src.src.root))
-    for name in DIMENSIONS:
-        write_snapshot(wh_src.table(name), table_path(warehouse, name))
+        write_snapshot(checks.quarantine(src), table_path(warehouse, "_quarantine/source_rows"))
+        wh_src = Warehouse(spark, src=checks.StrictSources(spark, src.root))
+    _run_all([lambda n=name: write_snapshot(wh_src.table(n), table_path(warehouse, n)) for name in DIMENSIONS],
+             parallel_writes)
     # Facts bind to the dimensions just written, so stored facts and dimensions agree.
     built = Warehouse(spark, src=wh_src.src, path=warehouse, stored=set(DIMENSIONS))
-    for name in FACTS:
-        key, dkey = FACT_KEYS[name]
-        insert_missing_rows(spark, built.table(name), table_path(warehouse, name), [key], dkey)
-    write_snapshot(checks.load_rejects(built), table_path(warehouse, "_quarantine/load_rejects"))
+    for name in DIMENSIONS:
+        built.table(name)  # resolve the stored dimensions once, before the threads share them
+    fact_writes = [lambda n=name: insert_missing_rows(spark, built.table(n), table_path(warehouse, n),
+                                                      [FACT_KEYS[n][0]], FACT_KEYS[n][1]) for name in FACTS]
+    fact_writes.append(lambda: write_snapshot(checks.load_rejects(built),
+                                              table_path(warehouse, "_quarantine/load_rejects")))
+    _run_all(fact_writes, parallel_writes)
     control_path = table_path(warehouse, CONTROL)
     if read_table(spark, control_path) is None:
         write_snapshot(initial_control(spark).coalesce(1), control_path)
