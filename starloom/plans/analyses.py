@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.money import dec, exact_mean, percent
 from starloom.plans import dimensions as dims
-from starloom.plans.reports import D22, _calendar, _desc_first, _star_category, discount_band
+from starloom.plans.reports import D22, _calendar, _desc_first, discount_band
 from starloom.plans.warehouse import Warehouse
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.money import dec, exact_mean, percent
+from starloom.functions.money import dec, percent
 from starloom.plans.warehouse import Warehouse
 
 D22 = dec(22, 2)

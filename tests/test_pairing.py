@@ -5,7 +5,6 @@ Small hand-made warehouses with known answers.
 
 from __future__ import annotations
 
-import datetime as dt
 from decimal import Decimal as D
 
 from starloom.plans import analyses as A
