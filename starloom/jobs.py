@@ -302,6 +302,10 @@ def validate_lengths(spark: SparkSession, root: str) -> DataFrame:
     return C.validate_lengths(SourceSet(spark, root))
 
 
+def validate_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return C.validate_not_null(SourceSet(spark, root))
+
+
 def load_rejects(spark: SparkSession, root: str) -> DataFrame:
     return C.load_rejects(_wh(spark, root))
 

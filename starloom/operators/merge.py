@@ -59,6 +59,15 @@ def update_where(df: DataFrame, condition: Column, assignments: dict[str, Column
     return df.withColumns({c: F.when(condition, v).otherwise(F.col(c)) for c, v in assignments.items()})
 
 
+def with_defaults(df: DataFrame, defaults: dict[str, Column]) -> DataFrame:
+    """Add each column of ``defaults`` that ``df`` lacks, set to its default.
+
+    Columns already present are left alone, so an explicit NULL stays NULL;
+    defaults such as today or now are passed in as literals fixed once per run.
+    """
+    return df.withColumns({c: v for c, v in defaults.items() if c not in df.columns})
+
+
 def scd1_from_extracts(extracts: DataFrame, key: str, update_cols: list[str],
                        snapshot_col: str = "extracted_on") -> DataFrame:
     """Type-1 dimension from a series of full extracts, merged in date order.

@@ -185,6 +185,45 @@ def validate_references(src: SourceSet) -> DataFrame:
     return union_all(frames)
 
 
+# --------------------------------------------------------------------------
+# Required columns
+
+# Columns each source table declares as required (never NULL).
+REQUIRED = {
+    "supplier_master": ["supplier_id", "name", "country", "active", "extracted_on"],
+    "carrier_master": ["carrier_id", "name", "service_type", "active", "extracted_on"],
+    "customer_master": ["customer_id", "name", "email", "country", "signup_date", "extracted_on"],
+    "product_master": ["product_id", "name", "sku", "category", "sale_price", "regional_price", "active",
+                       "stock", "extracted_on"],
+    "employee_master": ["employee_id", "first_name", "last_name", "email", "personal_tax_id", "department",
+                        "territory", "job_title", "hire_date", "base_salary", "active", "targets", "extracted_on"],
+    "order_headers": ["order_id", "customer_id", "employee_id", "order_date", "status", "channel", "changed_at"],
+    "order_lines": ["line_id", "order_id", "product_id", "quantity", "unit_price", "tax_rate_pct"],
+    "shipments": ["shipment_id", "order_id", "carrier_id", "dispatched_on", "estimated_on", "freight",
+                  "dest_city", "dest_province", "status", "customs"],
+    "invoices": ["invoice_id", "invoice_no", "order_id", "issued_on", "due_on", "gross", "tax_type", "tax_pct",
+                 "tax_amount", "total", "status"],
+    "payments": ["payment_id", "invoice_id", "paid_on", "amount", "method"],
+    "commissions": ["commission_id", "employee_id", "amount", "rate_pct", "commission_date"],
+    "stock_moves": ["move_id", "product_id", "move_type", "quantity", "location", "move_date"],
+}
+
+
+def validate_not_null(src: SourceSet, tables: list[str] | None = None) -> DataFrame:
+    """Distinct rows with a NULL in each required column; one row per (table, column), zeros included.
+
+    All columns of a table are counted in one aggregate over that table.
+    """
+    frames = []
+    for table in tables or list(REQUIRED):
+        cols = REQUIRED[table]
+        counts = src.table(table).agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
+        stack = ", ".join(f"'{c}', `{c}`" for c in cols)
+        frames.append(counts.selectExpr(f"stack({len(cols)}, {stack}) as (column_name, violations)")
+                      .select(F.lit(table).alias("table_name"), "column_name", F.col("violations").cast("long")))
+    return union_all(frames)
+
+
 # --------------------------------------------------------------------------
 # Lengths
 

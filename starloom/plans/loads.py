@@ -55,7 +55,7 @@ CONTROL_SCHEMA = StructType([
 ])
 INITIAL_MARK = _dt.datetime(1970, 1, 1)
 VALIDATION_REPORTS = ["validate_keys", "validate_domains", "validate_ranges", "validate_references",
-                      "validate_lengths"]
+                      "validate_lengths", "validate_not_null"]
 
 
 # --------------------------------------------------------------------------

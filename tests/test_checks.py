@@ -100,3 +100,21 @@ def test_strict_load_writes_quarantine(spark, sf001, tmp_path):
     rejects = spark.read.parquet(f"{target}/_quarantine/load_rejects")
     assert counts["fact_sales"] <= Warehouse.from_sources(spark, sf001).fact_sales.count()
     assert rejects.columns == ["fact", "source_id", "reason"]
+
+
+def test_not_null_counts_distinct_rows(spark, tmp_path):
+    # made-up payments: a row with NULL date and method, an exact repeat of it, and one with only a NULL date
+    rows = [(1, 10, None, "5.00", None, "r1"), (1, 10, None, "5.00", None, "r1"), (2, 10, None, "6.00", "bizum", None)]
+    df = spark.createDataFrame(rows, "payment_id long, invoice_id long, paid_on date, amount string, "
+                                     "method string, reference string")
+    df.selectExpr("payment_id", "invoice_id", "paid_on", "cast(amount as decimal(12,2)) amount", "method",
+                  "reference").write.parquet(f"{tmp_path}/payments.parquet")
+    report = C.validate_not_null(SourceSet(spark, str(tmp_path)), tables=["payments"])
+    got = {r.column_name: r.violations for r in report.collect()}
+    assert got == {"payment_id": 0, "invoice_id": 0, "paid_on": 2, "amount": 0, "method": 1}
+
+
+def test_not_null_report_has_a_row_per_required_column(spark, sf01):
+    report = C.validate_not_null(SourceSet(spark, sf01))
+    assert report.count() == sum(len(v) for v in C.REQUIRED.values())
+    assert {r.violations for r in report.collect()} == {0}

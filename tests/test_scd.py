@@ -90,3 +90,11 @@ def test_extract_since_rereads_the_boundary_day(spark):
     mark = dt.datetime(2024, 3, 10, 15, 0)
     assert [r.id for r in extract_since(df, "d", mark).orderBy("id").collect()] == [2, 3]
     assert [r.id for r in extract_since(df, "d", mark, lookback_days=1).orderBy("id").collect()] == [1, 2, 3]
+
+
+def test_defaults_fill_only_missing_columns(spark):
+    from pyspark.sql import functions as F
+    from starloom.operators.merge import with_defaults
+    df = spark.createDataFrame([(1, None)], "id long, currency string")
+    out = with_defaults(df, {"currency": F.lit("EUR"), "active": F.lit(True)})
+    assert [tuple(r) for r in out.collect()] == [(1, None, True)]  # explicit NULL stays NULL
