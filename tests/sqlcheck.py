@@ -39,11 +39,29 @@ def rows_of_sql(con, sql: str) -> tuple[list[str], Counter]:
     return cols, Counter(tuple(_norm(v) for v in r) for r in cur.fetchall())
 
 
+SPARK_TO_DUCK = {"bigint": "BIGINT", "int": "INTEGER", "smallint": "SMALLINT", "string": "VARCHAR",
+                 "date": "DATE", "boolean": "BOOLEAN", "timestamp_ntz": "TIMESTAMP"}
+
+
+def types_of_spark(df) -> list[str]:
+    out = []
+    for f in df.schema.fields:
+        t = f.dataType.simpleString()
+        out.append(SPARK_TO_DUCK.get(t, t.upper()))
+    return out
+
+
+def types_of_sql(con, sql: str) -> list[str]:
+    return [str(r[1]).replace(" ", "") for r in con.execute(f"DESCRIBE {sql}").fetchall()]
+
+
 def diff(df, con, sql: str, limit: int = 5) -> str:
-    """Empty when equal as multisets of rows; otherwise a short description."""
+    """Empty when names, types and rows (as a multiset) agree; otherwise a short description."""
     cols, expected = rows_of_sql(con, sql)
     if cols != df.columns:
         return f"columns differ: spark {df.columns} vs sql {cols}"
+    if types_of_spark(df) != types_of_sql(con, sql):
+        return f"types differ: spark {types_of_spark(df)} vs sql {types_of_sql(con, sql)}"
     got = rows_of_spark(df)
     if got == expected:
         return ""
