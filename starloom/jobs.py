@@ -250,6 +250,11 @@ def approx_sales_by_province(spark: SparkSession, root: str) -> DataFrame:
     return A.approx_sales_by_province(_wh(spark, root))
 
 
+def stock_cover_by_location(spark: SparkSession, root: str) -> DataFrame:
+    """Days of stock left per product and warehouse at the recent outbound pace."""
+    return A.stock_cover_by_location(_wh(spark, root))
+
+
 def payment_delay_by_method(spark: SparkSession, root: str) -> DataFrame:
     """Payments, amount and mean days to pay per method and month."""
     return A.payment_delay_by_method(_wh(spark, root))

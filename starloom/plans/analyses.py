@@ -282,6 +282,31 @@ def approx_sales_by_province(wh: Warehouse, lg_config_k: int = 14) -> DataFrame:
             .orderBy(_desc_first("net")))
 
 
+def stock_cover_by_location(wh: Warehouse, window_days: int = 90) -> DataFrame:
+    """Days of stock left per product and warehouse at the current outbound pace.
+
+    For each stock entry of the product's latest extract: ``daily_outbound`` =
+    outbound ('salida') units of the inventory fact over the ``window_days``
+    days ending on the latest movement date in the fact, divided by
+    ``window_days``; ``cover_days`` = quantity / daily_outbound, rounded to 2
+    places, NULL when nothing went out. The window end is a scalar subquery
+    (one aggregate evaluated once), so no join and no driver-side value is needed.
+    """
+    inv = wh.fact_inventory.select("product_id", "location", "move_type", "quantity",
+                                   F.to_date(F.col("date_key").cast("string"), "yyyyMMdd").alias("d"))
+    end = inv.agg(F.max("d")).scalar()
+    recent = inv.filter((F.col("move_type") == "salida") & (F.col("d") > F.date_sub(end, window_days)))
+    out = recent.groupBy("product_id", "location").agg(F.sum("quantity").cast("long").alias("outbound"))
+    stock = dims.latest_stock(wh.src).groupBy("product_id", "location").agg(F.max("quantity").alias("quantity"))
+    j = stock.join(out, ["product_id", "location"], "left").fillna(0, subset=["outbound"])
+    daily = (F.col("outbound").cast(dec(20, 0)) / F.lit(window_days)).cast(dec(20, 6))
+    cover = F.round(F.try_divide(F.col("quantity").cast(dec(20, 0)) * F.lit(window_days),
+                                 F.col("outbound").cast(dec(20, 0))), 2).cast(dec(20, 2))
+    return j.select("product_id", "location", "quantity", "outbound",
+                    daily.alias("daily_outbound"),
+                    F.when(F.col("outbound") > 0, cover).alias("cover_days"))
+
+
 # --------------------------------------------------------------------------
 # Collections
 

@@ -181,3 +181,21 @@ def test_payment_delay_by_method(wh):
         row = got[(got.method == method) & (got.month == month)].iloc[0]
         assert row.payments == len(grp) and row.paid == grp.amount.sum()
         assert row.avg_days_to_pay == r2(D(int(grp.days_to_pay.sum())) / D(len(grp)))
+
+
+def test_stock_cover_by_location(wh):
+    import datetime as dt
+    got = A.stock_cover_by_location(wh, window_days=90).toPandas().set_index(["product_id", "location"])
+    inv = wh.fact_inventory.toPandas()
+    inv["d"] = pd.to_datetime(inv.date_key.astype(str), format="%Y%m%d").dt.date
+    end = inv.d.max()
+    recent = inv[(inv.move_type == "salida") & (inv.d > end - dt.timedelta(days=90))]
+    out = recent.groupby(["product_id", "location"]).quantity.sum()
+    stock = dims.latest_stock(wh.src).toPandas().groupby(["product_id", "location"]).quantity.max()
+    assert set(got.index) == set(stock.index)
+    for key, qty in stock.items():
+        o = int(out.get(key, 0))
+        row = got.loc[key]
+        assert row.outbound == o
+        expected = None if o == 0 else r2(D(int(qty) * 90) / D(o))
+        assert (row.cover_days is None or pd.isna(row.cover_days)) if expected is None else row.cover_days == expected
