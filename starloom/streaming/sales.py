@@ -11,9 +11,12 @@ extracts are read as tables in every micro-batch. Each micro-batch:
 3. stores those rows, and a tombstone for any touched line that no longer
    binds, under ``batch_id=<n>`` of the fact log.
 
-Every write replaces only its own ``batch_id`` partition, so a micro-batch
+Every write replaces only its own ``batch_id`` partitions, so a micro-batch
 replayed after a failure rewrites the same files, and the checkpoint keeps
-the stream's progress across a stop and restart. The fact is read back as
+the stream's progress across a stop and restart. The line and state logs are
+also partitioned by a hash bucket of ``order_id``: a micro-batch lists the
+buckets it touches (at most ``ORDER_BUCKETS`` small integers) and reads only
+those partitions of the logs instead of the whole history. The fact is read back as
 the latest row per ``line_id`` (an upsert log read with ``max_by``), which
 makes late lines and late state changes take effect whenever they arrive.
 """
@@ -32,11 +35,17 @@ from starloom.sources.schemas import ORDER_HEADERS, ORDER_LINES
 from starloom.sources.sinks import read_table, table_path
 
 BATCH_COL = "batch_id"
+BUCKET_COL = "order_bucket"
+ORDER_BUCKETS = 64
 
 
-def _write_batch(df: DataFrame, path: str) -> None:
+def _write_batch(df: DataFrame, path: str, *partitions: str) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH_COL).parquet(path))
+     .partitionBy(*partitions, BATCH_COL).parquet(path))
+
+
+def order_bucket(buckets: int = ORDER_BUCKETS) -> F.Column:
+    return F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int").alias(BUCKET_COL)
 
 
 def _envelope(lines: DataFrame, states: DataFrame) -> DataFrame:
@@ -88,15 +97,20 @@ class SalesStream:
             "line_id", F.col("_line_order").alias("order_id"), "product_id", "quantity", "unit_price",
             "tax_rate_pct").dropDuplicates(["line_id"])
         states = batch.filter(F.col("_kind") == "state").select(*ORDER_HEADERS.fieldNames())
-        _write_batch(lines.select("*", tag), self.lines_log)
-        _write_batch(states.select("*", tag), self.orders_log)
-
-        touched = lines.select("order_id").unionByName(states.select("order_id")).distinct()
-        all_lines = read_table(spark, self.lines_log).drop(BATCH_COL)
-        all_states = read_table(spark, self.orders_log).drop(BATCH_COL)
-        lines_of_touched = all_lines.join(touched, "order_id", "left_semi").dropDuplicates(["line_id"])
-        states_of_touched = all_states.select("order_id", "changed_at", *fx.ORDER_COLS) \
-            .join(touched, "order_id", "left_semi")
+        _write_batch(lines.select("*", order_bucket(), tag), self.lines_log, BUCKET_COL)
+        _write_batch(states.select("*", order_bucket(), tag), self.orders_log, BUCKET_COL)
+
+        touched = lines.select("order_id").unionByName(states.select("order_id")).distinct() \
+            .select("order_id", order_bucket())
+        keys = [BUCKET_COL, "order_id"]
+        buckets = [r[0] for r in touched.select(BUCKET_COL).distinct().collect()]
+        in_buckets = F.col(BUCKET_COL).isin(buckets)
+        all_lines = read_table(spark, self.lines_log).filter(in_buckets).drop(BATCH_COL)
+        all_states = read_table(spark, self.orders_log).filter(in_buckets).drop(BATCH_COL)
+        lines_of_touched = all_lines.join(touched, keys, "left_semi").drop(BUCKET_COL) \
+            .dropDuplicates(["line_id"])
+        states_of_touched = all_states.join(touched, keys, "left_semi") \
+            .select("order_id", "changed_at", *fx.ORDER_COLS)
         orders = latest_per_key(states_of_touched, ["order_id"], "changed_at")
 
         wh = Warehouse(spark, src=self.src)
