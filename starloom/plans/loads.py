@@ -255,18 +255,24 @@ def incremental_sales_load(spark: SparkSession, src: SourceSet, warehouse: str,
     mark = read_mark(spark, warehouse, "fact_sales")
     path = table_path(warehouse, "fact_sales")
     stored = spark.read.parquet(path)
-    fact = stored.drop(PARTITION_COL)
-    inserted, matched = merge_sales(fact, sales_delta(src, wh_at_mark, mark))
-    changes = with_month(inserted, "date_key").unionByName(with_month(matched, "date_key"))
-    touched = changes.select(PARTITION_COL).distinct()
-    kept = stored.join(touched, PARTITION_COL, "left_semi").join(
-        changes.select("line_id"), "line_id", "left_anti")
-    rewritten = kept.unionByName(changes.select(*stored.columns))
-    staging = table_path(warehouse, f"_staging/fact_sales/{uuid.uuid4().hex[:12]}")
-    rewritten.write.mode("overwrite").partitionBy(PARTITION_COL).parquet(staging)
-    staged = spark.read.parquet(staging)
-    counts = changes.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    overwrite_partitions(staged, path)
+    inserted, matched = merge_sales(stored.drop(PARTITION_COL), sales_delta(src, wh_at_mark, mark))
+    run = uuid.uuid4().hex[:12]
+    # The changed rows are written first: that cuts the lineage back to the
+    # stored fact, which the partition rewrite below replaces.
+    changes_path = table_path(warehouse, f"_staging/fact_sales_changes/{run}")
+    (with_month(inserted, "date_key").unionByName(with_month(matched, "date_key"))
+     .write.mode("overwrite").parquet(changes_path))
+    changes = spark.read.parquet(changes_path)
+    # Touched months are bounded by the calendar (a few per year), so they are
+    # listed and applied as a partition filter: only those months are read.
+    months = [r[0] for r in changes.select(PARTITION_COL).distinct().collect()]
+    kept = stored.filter(F.col(PARTITION_COL).isin(months)).join(changes.select("line_id"), "line_id", "left_anti")
+    rewritten_path = table_path(warehouse, f"_staging/fact_sales/{run}")
+    (kept.unionByName(changes.select(*stored.columns))
+     .write.mode("overwrite").partitionBy(PARTITION_COL).parquet(rewritten_path))
+    counts = changes.count()
+    if months:
+        overwrite_partitions(spark.read.parquet(rewritten_path), path)
     record_load(spark, warehouse, "fact_sales", now, int(counts),
                 int((time.monotonic() - started) * 1000))
     return {"mark": now, "rows": int(counts)}
