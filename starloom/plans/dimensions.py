@@ -128,6 +128,7 @@ def date_dimension(spark: SparkSession, start: _dt.date = _dt.date(2020, 1, 1),
 # Columns each type-1 load overwrites; the others keep their first values.
 SUPPLIER_UPDATES = ["name", "country", "active"]
 CARRIER_UPDATES = ["name", "service_type", "active"]
+CATEGORY_UPDATES = ["name", "description", "active"]
 
 # Tracked columns of the type-2 dimensions.
 CUSTOMER_TRACKED = ["address", "city", "province", "email"]
@@ -135,18 +136,49 @@ EMPLOYEE_TRACKED = ["job_title", "department", "territory", "base_salary"]
 PRODUCT_TRACKED = ["sale_price", "unit_cost", "category", "active"]
 
 
+def supplier_extracts(src: SourceSet) -> DataFrame:
+    return src.table("supplier_master").select(
+        "supplier_id", "name", "country", "contact", "email", "phone", "tax_id", "active", "extracted_on")
+
+
+def carrier_extracts(src: SourceSet) -> DataFrame:
+    return src.table("carrier_master").select(
+        "carrier_id", "name", "tax_id", "service_type", "customs_agent", "active", "extracted_on")
+
+
+def category_extracts(src: SourceSet) -> DataFrame:
+    """Per extract, each category's struct as carried by its lowest product_id."""
+    p = src.table("product_master")
+    agg = p.groupBy(F.col("category.category_id").alias("category_id"), "extracted_on") \
+        .agg(F.min_by(F.col("category"), F.col("product_id")).alias("_c"))
+    return agg.select("category_id", F.col("_c.name").alias("name"), F.col("_c.description").alias("description"),
+                      F.col("_c.active").alias("active"), "extracted_on")
+
+
+def customer_extracts(src: SourceSet) -> DataFrame:
+    ext = src.table("customer_master").withColumn(
+        "segment", F.when(F.col("tax_id").isNotNull(), F.lit("B2B")).otherwise(F.lit("B2C")))
+    return ext.select("customer_id", "name", "email", "phone", "address", "city", "province", "postal_code",
+                      "country", "tax_id", "segment", "signup_date", "extracted_on")
+
+
+def employee_extracts(src: SourceSet) -> DataFrame:
+    return src.table("employee_master").select(
+        "employee_id",
+        F.concat(F.col("last_name"), F.lit(", "), F.col("first_name")).alias("full_name"),
+        "first_name", "last_name", "email", "personal_tax_id",
+        F.col("department.name").alias("department"),
+        "job_title", "territory", "base_salary", "active", "hire_date", "extracted_on")
+
+
 def dim_supplier(src: SourceSet) -> DataFrame:
     """Type-1 supplier dimension (name, country and active flag overwritten)."""
-    ext = src.table("supplier_master").select(
-        "supplier_id", "name", "country", "contact", "email", "phone", "tax_id", "active", "extracted_on")
-    return scd1_from_extracts(ext, "supplier_id", SUPPLIER_UPDATES)
+    return scd1_from_extracts(supplier_extracts(src), "supplier_id", SUPPLIER_UPDATES)
 
 
 def dim_carrier(src: SourceSet) -> DataFrame:
     """Type-1 carrier dimension (name, service type and active flag overwritten)."""
-    ext = src.table("carrier_master").select(
-        "carrier_id", "name", "tax_id", "service_type", "customs_agent", "active", "extracted_on")
-    return scd1_from_extracts(ext, "carrier_id", CARRIER_UPDATES)
+    return scd1_from_extracts(carrier_extracts(src), "carrier_id", CARRIER_UPDATES)
 
 
 def dim_category(src: SourceSet) -> DataFrame:
@@ -155,21 +187,12 @@ def dim_category(src: SourceSet) -> DataFrame:
     Within an extract a category takes the struct of its lowest product_id;
     across extracts the latest one wins, NULL description included.
     """
-    p = src.table("product_master")
-    pick = F.struct(F.col("extracted_on"), (-F.col("product_id")).alias("_neg_id"))
-    agg = p.groupBy(F.col("category.category_id").alias("category_id")) \
-        .agg(F.max_by(F.col("category"), pick).alias("_c"))
-    return agg.select("category_id", F.col("_c.name").alias("name"),
-                      F.col("_c.description").alias("description"), F.col("_c.active").alias("active"))
+    return scd1_from_extracts(category_extracts(src), "category_id", CATEGORY_UPDATES)
 
 
 def dim_customer(src: SourceSet) -> DataFrame:
     """Type-2 customer dimension tracking address, city, province and e-mail."""
-    ext = src.table("customer_master").withColumn(
-        "segment", F.when(F.col("tax_id").isNotNull(), F.lit("B2B")).otherwise(F.lit("B2C")))
-    cols = ["customer_id", "name", "email", "phone", "address", "city", "province", "postal_code",
-            "country", "tax_id", "segment", "signup_date", "extracted_on"]
-    return scd2_from_extracts(ext.select(*cols), "customer_id", CUSTOMER_TRACKED)
+    return scd2_from_extracts(customer_extracts(src), "customer_id", CUSTOMER_TRACKED)
 
 
 def dim_employee(src: SourceSet) -> DataFrame:
@@ -178,13 +201,7 @@ def dim_employee(src: SourceSet) -> DataFrame:
     Tracks job title, department, territory and base salary; the full name
     is "last_name, first_name".
     """
-    ext = src.table("employee_master").select(
-        "employee_id",
-        F.concat(F.col("last_name"), F.lit(", "), F.col("first_name")).alias("full_name"),
-        "first_name", "last_name", "email", "personal_tax_id",
-        F.col("department.name").alias("department"),
-        "job_title", "territory", "base_salary", "active", "hire_date", "extracted_on")
-    return scd2_from_extracts(ext, "employee_id", EMPLOYEE_TRACKED)
+    return scd2_from_extracts(employee_extracts(src), "employee_id", EMPLOYEE_TRACKED)
 
 
 def product_extracts(src: SourceSet) -> DataFrame:
@@ -246,3 +263,17 @@ def latest_targets(src: SourceSet) -> DataFrame:
     latest = src.latest_extract("employee_master", "employee_id").select("employee_id", "targets")
     return latest.select("employee_id", F.inline("targets")).select(
         "employee_id", "year", "quarter", "amount")
+
+
+# How each stored dimension is kept: extract builder, member key, and either
+# the columns a type-1 load overwrites or the columns a type-2 load tracks.
+TYPE1 = {
+    "dim_supplier": (supplier_extracts, "supplier_id", SUPPLIER_UPDATES),
+    "dim_carrier": (carrier_extracts, "carrier_id", CARRIER_UPDATES),
+    "dim_category": (category_extracts, "category_id", CATEGORY_UPDATES),
+}
+TYPE2 = {
+    "dim_customer": (customer_extracts, "customer_id", CUSTOMER_TRACKED),
+    "dim_employee": (employee_extracts, "employee_id", EMPLOYEE_TRACKED),
+    "dim_product": (product_extracts, "product_id", PRODUCT_TRACKED),
+}

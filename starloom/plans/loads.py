@@ -26,7 +26,9 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from starloom.functions.money import line_measures
 from starloom.operators.delta import extract_since
 from starloom.operators.lookups import lookup_as_of
-from starloom.operators.merge import update_where
+from starloom.operators.merge import scd1_merge, update_where
+from starloom.operators.scd2 import scd2_merge
+from starloom.plans import dimensions as dims
 from starloom.plans import checks
 from starloom.plans import facts as fx
 from starloom.plans.warehouse import DIMENSIONS, FACTS, Warehouse
@@ -178,6 +180,38 @@ def full_load(wh_src: Warehouse, warehouse: str, strict: bool = False, parallel_
     return table_counts(spark, warehouse)
 
 
+def apply_extract(src: SourceSet, warehouse: str, extracted_on: _dt.date) -> None:
+    """Merge the master extracts of one day into the stored dimensions.
+
+    Type-1 dimensions upsert the extract (listed columns overwritten, new
+    members inserted); type-2 dimensions run one :func:`scd2_merge` against
+    their current rows, closing changed versions the day before. Each new
+    version of a dimension is staged in a new folder before it replaces the
+    stored snapshot, since the merge reads the snapshot it replaces. The
+    snowflake product dimension is rebuilt from the new product and supplier
+    dimensions. Extracts must be applied in date order.
+    """
+    spark = src.spark
+    run = uuid.uuid4().hex[:12]
+
+    def replace(name: str, merged: DataFrame) -> None:
+        staging = table_path(warehouse, f"_staging/{name}/{run}")
+        write_snapshot(merged, staging)
+        write_snapshot(spark.read.parquet(staging), table_path(warehouse, name))
+
+    day = F.col("extracted_on") == F.lit(extracted_on)
+    for name, (extracts, key, updates) in dims.TYPE1.items():
+        stored = spark.read.parquet(table_path(warehouse, name))
+        replace(name, scd1_merge(stored, extracts(src).filter(day).drop("extracted_on"), key, updates))
+    for name, (extracts, key, tracked) in dims.TYPE2.items():
+        stored = spark.read.parquet(table_path(warehouse, name))
+        replace(name, scd2_merge(stored, extracts(src).filter(day).drop("extracted_on"), key, tracked,
+                                 extracted_on))
+    product = spark.read.parquet(table_path(warehouse, "dim_product"))
+    supplier = spark.read.parquet(table_path(warehouse, "dim_supplier"))
+    replace("dim_product_snowflake", dims.dim_product_snowflake(product, supplier))
+
+
 def table_counts(spark: SparkSession, warehouse: str) -> DataFrame:
     """Rows now stored in each warehouse table and the control table."""
     frames = []

@@ -90,3 +90,17 @@ def test_incremental_stores_mark_and_rerun_changes_nothing(spark, sf01, incremen
 def test_late_order_changes_are_outside_the_delta(spark, sf01):
     late = L.late_order_changes(SourceSet(spark, sf01), MARK).toPandas()
     assert (late.order_date < MARK.date()).all() and (late.lag_days >= 0).all()
+
+
+def test_applying_the_next_extract_equals_a_full_replay(spark, sf001, tmp_path):
+    target = str(tmp_path / "wh")
+    first = dt.datetime(2024, 1, 1, 23, 59)
+    L.full_load(Warehouse(spark, src=L.SourcesAsOf(spark, sf001, first)), target)
+    L.apply_extract(SourceSet(spark, sf001), target, dt.date(2025, 1, 1))
+    stored = Warehouse.from_path(spark, target)
+    replay = Warehouse.from_sources(spark, sf001)
+    for name in ["dim_supplier", "dim_carrier", "dim_category", "dim_customer", "dim_employee", "dim_product",
+                 "dim_product_snowflake"]:
+        got = stored.table(name)
+        want = replay.table(name).select(*got.columns)
+        assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr), name
