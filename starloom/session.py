@@ -12,8 +12,13 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Partition sizing: at large scale set ``shuffle_partitions`` well above the
+# cluster's cores (adaptive execution coalesces small partitions back towards
+# the advisory size, and splits skewed ones), and keep scan splits at 128 MB.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
