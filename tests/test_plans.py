@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 import os
+import re
 
 import pytest
 
@@ -20,10 +21,22 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+# A window spec that starts with a sort key (or directly with its frame) has no
+# partition key, so the window runs in a single task.
+UNPARTITIONED_WINDOW = re.compile(r"windowspecdefinition\((?:[^,()]+ (?:ASC|DESC)|specifiedwindowframe)")
+
+
 @pytest.mark.parametrize("name", BATCH_JOBS)
-def test_plan_has_no_cartesian_product_or_python_udf(spark, sf001, name):
+def test_plan_has_no_cartesian_product_python_udf_or_global_window(spark, sf001, name):
     plan = _plan(getattr(jobs, name)(spark, sf001))
     assert not any(op in plan for op in FORBIDDEN), plan
+    assert not UNPARTITIONED_WINDOW.search(plan), plan
+
+
+def test_global_window_is_detected(spark):
+    from pyspark.sql import Window, functions as F
+    df = spark.range(10).withColumn("r", F.row_number().over(Window.orderBy("id")))
+    assert UNPARTITIONED_WINDOW.search(_plan(df))
 
 
 def test_scans_prune_columns_and_push_filters(spark, sf001):
