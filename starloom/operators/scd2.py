@@ -38,7 +38,8 @@ def any_differs(pairs: list[tuple[Column, Column]]) -> Column:
 
 
 def scd2_from_extracts(extracts: DataFrame, key: str, tracked: list[str],
-                       snapshot_col: str = "extracted_on") -> DataFrame:
+                       snapshot_col: str = "extracted_on",
+                       initial_valid_from: _dt.date | None = None) -> DataFrame:
     """Replay full extracts (one row per member and extract) into a type-2 dimension.
 
     The current version's tracked values always equal those of the member's
@@ -46,6 +47,9 @@ def scd2_from_extracts(extracts: DataFrame, key: str, tracked: list[str],
     comparing each extract with the member's previous one finds every version
     start. Returns the extract columns minus ``snapshot_col`` plus
     ``version``, ``valid_from``, ``valid_to`` and ``is_current``.
+
+    ``initial_valid_from`` backdates every version 1 to that date, so events
+    older than a member's first extract still find a version.
     """
     by_member = Window.partitionBy(key).orderBy(snapshot_col)
     starts = extracts.withColumn(
@@ -61,19 +65,23 @@ def scd2_from_extracts(extracts: DataFrame, key: str, tracked: list[str],
         .withColumn("valid_to", F.coalesce(F.date_sub("_next", 1), F.lit(OPEN_END)))
         .withColumn("is_current", F.col("_next").isNull())
     )
+    if initial_valid_from is not None:
+        versions = versions.withColumn(
+            "valid_from", F.when(F.col("version") == 1, F.lit(initial_valid_from)).otherwise(F.col("valid_from")))
     attrs = [c for c in extracts.columns if c not in (key, snapshot_col)]
     return versions.select(key, "version", *attrs, *HISTORY_COLS)
 
 
 def scd2_merge(dim: DataFrame, extract: DataFrame, key: str, tracked: list[str],
-               as_of: _dt.date) -> DataFrame:
+               as_of: _dt.date, initial_valid_from: _dt.date | None = None) -> DataFrame:
     """Apply one extract taken on ``as_of`` to a type-2 dimension.
 
     One full outer join of the extract with the current rows decides, per
     member: insert version 1 (new member), close the current row at
     ``as_of - 1 day`` and insert version + 1 (tracked change), or leave it
     (no change, or member absent). Closed history is carried over untouched.
-    ``as_of`` must not precede the dimension's latest ``valid_from``.
+    ``as_of`` must not precede the dimension's latest ``valid_from``;
+    ``initial_valid_from`` backdates the version 1 of new members.
     """
     attrs = [c for c in dim.columns if c not in (key, "version", *HISTORY_COLS)]
     history = dim.filter(~F.col("is_current"))
@@ -90,7 +98,9 @@ def scd2_merge(dim: DataFrame, extract: DataFrame, key: str, tracked: list[str],
                     (~changed).alias("is_current"))
     fresh = F.struct(F.coalesce(F.col("d.version") + 1, F.lit(1)).cast("int").alias("version"),
                      *[F.col(f"x.{c}").alias(c) for c in attrs],
-                     as_of_lit.alias("valid_from"), F.lit(OPEN_END).alias("valid_to"),
+                     (as_of_lit if initial_valid_from is None
+                      else F.when(in_dim, as_of_lit).otherwise(F.lit(initial_valid_from))).alias("valid_from"),
+                     F.lit(OPEN_END).alias("valid_to"),
                      F.lit(True).alias("is_current"))
     rows = F.array(F.when(in_dim, kept), F.when(~in_dim | changed, fresh))
     merged = (joined.select(F.col(key), F.explode(rows).alias("_r"))

@@ -245,14 +245,14 @@ class SourcesAsOf(SourceSet):
         return df
 
 
-def sales_delta(src: SourceSet, wh_at_mark: Warehouse, mark: _dt.datetime) -> DataFrame:
+def sales_delta(src: SourceSet, wh_at_mark: Warehouse, mark: _dt.datetime, lookback_days: int = 0) -> DataFrame:
     """Fact rows for the lines of orders dated on or after the mark's day.
 
     Orders are taken in their latest state; product, customer and employee
     bind to the version valid on the order date among the extracts known at
     the mark; cost is the product's latest extract cost.
     """
-    orders = extract_since(src.orders_with(*fx.ORDER_COLS), "order_date", mark)
+    orders = extract_since(src.orders_with(*fx.ORDER_COLS), "order_date", mark, lookback_days)
     x = fx.order_lines_with_orders(src.lines, orders)
     x = lookup_as_of(x, wh_at_mark.dim_product, "product_id", "order_date", "product_version")
     x = lookup_as_of(x, wh_at_mark.dim_customer, "customer_id", "order_date", "customer_version")
@@ -277,10 +277,12 @@ def merge_sales(fact: DataFrame, delta: DataFrame) -> tuple[DataFrame, DataFrame
 
 
 def incremental_sales_load(spark: SparkSession, src: SourceSet, warehouse: str,
-                           wh_at_mark: Warehouse) -> dict:
+                           wh_at_mark: Warehouse, lookback_days: int = 0) -> dict:
     """Run one incremental sales load against a stored warehouse.
 
-    Reads the mark, merges the delta, rewrites only the touched month
+    Reads the mark, merges the delta (orders dated on or after the mark's day,
+    or ``lookback_days`` earlier to also catch late state changes of recent
+    orders), rewrites only the touched month
     partitions (staged first, since they are read by the merge) and stores
     the new mark, the inserted plus matched row count and the duration.
     """
@@ -289,7 +291,7 @@ def incremental_sales_load(spark: SparkSession, src: SourceSet, warehouse: str,
     mark = read_mark(spark, warehouse, "fact_sales")
     path = table_path(warehouse, "fact_sales")
     stored = spark.read.parquet(path)
-    inserted, matched = merge_sales(stored.drop(PARTITION_COL), sales_delta(src, wh_at_mark, mark))
+    inserted, matched = merge_sales(stored.drop(PARTITION_COL), sales_delta(src, wh_at_mark, mark, lookback_days))
     run = uuid.uuid4().hex[:12]
     # The changed rows are written first: that cuts the lineage back to the
     # stored fact, which the partition rewrite below replaces.

@@ -98,3 +98,15 @@ def test_defaults_fill_only_missing_columns(spark):
     df = spark.createDataFrame([(1, None)], "id long, currency string")
     out = with_defaults(df, {"currency": F.lit("EUR"), "active": F.lit(True)})
     assert [tuple(r) for r in out.collect()] == [(1, None, True)]  # explicit NULL stays NULL
+
+
+def test_backdated_first_version(spark):
+    early = dt.date(1900, 1, 1)
+    ext = spark.createDataFrame([(1, "A", "a", D1), (1, "B", "a", D2), (2, "X", "p", D2)], SCHEMA)
+    dim = scd2_from_extracts(ext, "id", ["city"], initial_valid_from=early)
+    got = {(r.id, r.version): r.valid_from for r in dim.collect()}
+    assert got == {(1, 1): early, (1, 2): D2, (2, 1): early}
+    merged = scd2_merge(scd2_from_extracts(ext.filter(ext.extracted_on == D1), "id", ["city"], initial_valid_from=early),
+                        ext.filter(ext.extracted_on == D2).drop("extracted_on"), "id", ["city"], D2,
+                        initial_valid_from=early)
+    assert sorted(map(tuple, merged.select(*dim.columns).collect())) == sorted(map(tuple, dim.collect()))
