@@ -1,21 +1,27 @@
-"""Analyses checked against brute-force pandas computations over the facts (sf0.01)."""
+"""Analyses checked against brute-force pandas computations over the facts (sf0.01 and odd tables)."""
 
 from __future__ import annotations
 
 from decimal import Decimal as D, ROUND_HALF_UP
 
+import os
+
 import pandas as pd
 import pytest
 
+from conftest import DATA
 from starloom.plans import analyses as A
 from starloom.plans import dimensions as dims
 from starloom.plans import reports as R
 from starloom.plans.warehouse import Warehouse
 
 
-@pytest.fixture(scope="module")
-def wh(spark, sf01):
-    return Warehouse.from_sources(spark, sf01)
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def wh(spark, request):
+    root = f"{DATA}/{request.param}"
+    if not os.path.isdir(root):
+        pytest.skip(f"{request.param} tables not present")
+    return Warehouse.from_sources(spark, root)
 
 
 @pytest.fixture(scope="module")
