@@ -52,3 +52,17 @@ def test_runs_on_odd_tables(spark, odd_root, name):
     if not os.path.isdir(odd_root):
         pytest.skip("odd tables not present")
     getattr(jobs, name)(spark, odd_root).collect()
+
+
+def test_star_reports_read_only_the_columns_they_use(spark, sf001, tmp_path):
+    from starloom.plans import reports as R
+    from starloom.plans.loads import full_load
+    from starloom.plans.warehouse import Warehouse
+    target = str(tmp_path / "wh")
+    full_load(Warehouse.from_sources(spark, sf001), target)
+    wh = Warehouse.from_path(spark, target)
+    plan = _plan(R.revenue_by_year(wh))
+    assert "ReadSchema: struct<date_key:int,net:decimal(12,2)>" in plan
+    # plan metadata is cut at 100 characters; an unpruned scan would start with shipment_id
+    plan = _plan(R.customs_delay_by_carrier(wh))
+    assert "ReadSchema: struct<carrier_id:bigint,late_days:int,customs_hours:decimal(6,2)" in plan
