@@ -63,6 +63,6 @@ def test_star_reports_read_only_the_columns_they_use(spark, sf001, tmp_path):
     wh = Warehouse.from_path(spark, target)
     plan = _plan(R.revenue_by_year(wh))
     assert "ReadSchema: struct<date_key:int,net:decimal(12,2)>" in plan
-    # plan metadata is cut at 100 characters; an unpruned scan would start with shipment_id
     plan = _plan(R.customs_delay_by_carrier(wh))
-    assert "ReadSchema: struct<carrier_id:bigint,late_days:int,customs_hours:decimal(6,2)" in plan
+    assert "ReadSchema: struct<carrier_id:bigint,customs_hours:decimal(6,2),total_logistics_cost:decimal(12,2)>" \
+        in plan
