@@ -204,3 +204,21 @@ def test_stock_cover_by_location(wh):
         assert row.outbound == o
         expected = None if o == 0 else r2(D(int(qty) * 90) / D(o))
         assert (row.cover_days is None or pd.isna(row.cover_days)) if expected is None else row.cover_days == expected
+
+
+def test_target_attainment_values(wh, sales):
+    got = A.target_attainment(wh).toPandas().set_index(["employee_id", "year", "quarter"])
+    targets = dims.latest_targets(wh.src).toPandas().groupby(["employee_id", "year", "quarter"]).amount.max()
+    s = sales.assign(year=sales.date_key // 10000, quarter=(sales.date_key // 100 % 100 - 1) // 3 + 1) \
+        .groupby(["employee_id", "year", "quarter"]).net.sum()
+    comm = wh.fact_commissions.toPandas()
+    c = comm.assign(year=comm.date_key // 10000, quarter=(comm.date_key // 100 % 100 - 1) // 3 + 1) \
+        .groupby(["employee_id", "year", "quarter"]).amount.sum()
+    assert set(got.index) == set(targets.index)
+    for key, target in targets.items():
+        row = got.loc[key]
+        net = s.get(key, D("0.00"))
+        assert row.target == target and row.net == net and row.commissions == c.get(key, D("0.00"))
+        expected = None if target == 0 else r2(D(100) * net / target)
+        assert (row.attainment_pct is None or pd.isna(row.attainment_pct)) if expected is None \
+            else row.attainment_pct == expected
