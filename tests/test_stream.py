@@ -37,3 +37,12 @@ def test_late_lines_and_late_states(spark, sf001, tmp_path):
     states.filter(F.col("changed_at") >= cut).write.parquet(f"{states_dir}/b")
     stream.start(f"{lines_dir}/*", f"{states_dir}/*").awaitTermination()
     assert _sorted(stream.fact()) == _sorted(Warehouse.from_sources(spark, sf001).fact_sales_as_of)
+
+
+def test_stream_equals_as_of_fact_on_odd_tables(spark, odd_root, tmp_path):
+    import os
+    import pytest
+    if not os.path.isdir(odd_root):
+        pytest.skip("odd tables not present")
+    expected = _sorted(Warehouse.from_sources(spark, odd_root).fact_sales_as_of)
+    assert _sorted(stream_sales_load(spark, odd_root, str(tmp_path / "stream"))) == expected
