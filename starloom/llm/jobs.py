@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.curve_sharding import shard_along_curve
 from starloom.llm.exact_dedup import exact_duplicates
+from starloom.llm.language import language, train_language
+from starloom.llm.lm_scoring import score_texts
 from starloom.llm.mixing import plan_mix
+from starloom.llm.near_dedup import near_duplicates
+from starloom.llm.neighbours import nearest_neighbours
+from starloom.llm.pieces import decode_pieces, encode_pieces, load_pieces
+from starloom.llm.quality import quality_score, train_quality
+
+GOOD = 0.7  # least quality score of a document worth keeping
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -34,3 +44,49 @@ def shard_documents(spark: SparkSession, root: str) -> DataFrame:
 def deduplicate_exactly(spark: SparkSession, root: str) -> DataFrame:
     """For every document, which of its exact copies stays."""
     return exact_duplicates(documents(spark, root))
+
+
+def encode_documents(spark: SparkSession, root: str) -> DataFrame:
+    """SentencePiece ids of every whole text, and whether decoding them returns the text."""
+    pieces = load_pieces(f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+    encoded = documents(spark, root).select("doc_id", "text", encode_pieces(F.col("text"), pieces).alias("piece_ids"))
+    return encoded.select("doc_id", "piece_ids", F.coalesce(F.size("piece_ids"), F.lit(0)).alias("n_pieces"),
+                          decode_pieces(F.col("piece_ids"), pieces).eqNullSafe(F.col("text")).alias("restored"))
+
+
+def search_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The ten vectors nearest to every hundredth one."""
+    vectors = spark.read.parquet(f"{root}/embeddings.parquet")
+    found = nearest_neighbours(vectors, "vec_id", "embedding", F.col("vec_id") % 100 == 0, k=10)
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def fold(parts: int) -> Column:
+    """Fold of a document for held-out tests, from a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def rate_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, learned from the labels of three of four folds."""
+    docs = documents(spark, root)
+    model = train_quality(docs, spark.read.parquet(f"{root}/labels.parquet").where(fold(4) != 2))
+    return docs.select("doc_id", (fold(4) == 2).alias("held_out"), quality_score(F.col("text"), model).alias("score")) \
+        .withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
+
+
+def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate group of every document."""
+    return near_duplicates(documents(spark, root))
+
+
+def identify_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learned from four of five folds."""
+    docs = documents(spark, root)
+    network = train_language(docs.where(fold(5) != 0))
+    return docs.select("doc_id", (fold(5) == 0).alias("held_out"), language(F.col("text"), network).alias("found")) \
+        .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def score_corpus(spark: SparkSession, root: str) -> DataFrame:
+    """How usual every document's wording is, given all others."""
+    return score_texts(documents(spark, root))
