@@ -14,6 +14,7 @@ from starloom.llm.lm_scoring import score_texts
 from starloom.llm.mixing import plan_mix
 from starloom.llm.near_dedup import near_duplicates
 from starloom.llm.neighbours import nearest_neighbours
+from starloom.llm.personal_data import RULES, personal_data
 from starloom.llm.pieces import decode_pieces, encode_pieces, load_pieces
 from starloom.llm.quality import quality_score, train_quality
 
@@ -90,3 +91,17 @@ def identify_languages(spark: SparkSession, root: str) -> DataFrame:
 def score_corpus(spark: SparkSession, root: str) -> DataFrame:
     """How usual every document's wording is, given all others."""
     return score_texts(documents(spark, root))
+
+
+def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts by rule, a digest of the rules' spans, and all spans."""
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    found = personal_data(documents(spark, root))
+    return found.select(
+        "doc_id", *map(count, RULES),
+        F.sha2(listed(F.filter("spans", lambda s: s["by_rule"])), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

@@ -15,6 +15,7 @@ documents, so a source that holds most of the corpus is spread over many tasks.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from math import ceil, gcd, isqrt
 
 import numpy as np
@@ -26,7 +27,7 @@ from starloom.llm.common import WORD, durable, word_count
 BLOCKS_PER_SHARD = 4096
 
 
-def rotating_weights(sources: list[str | None], cycle: tuple[int, ...] = (5, 2, 1)) -> dict[str | None, float]:
+def rotating_weights(sources: Iterable[str | None], cycle: tuple[int, ...] = (5, 2, 1)) -> dict[str | None, float]:
     """Weights that repeat ``cycle`` over the sources in code-point order, null last."""
     ordered = sorted(sources, key=lambda s: (s is None, s or ""))
     return {source: float(cycle[i % len(cycle)]) for i, source in enumerate(ordered)}
@@ -54,6 +55,17 @@ def source_targets(sizes: dict[str | None, int], weights: dict[str | None, float
     return targets
 
 
+def rotating_targets(sizes: dict[str | None, int], share: float = 1.5) -> dict[str | None, float]:
+    """Share ``share`` times the corpus by rotating weights."""
+    return source_targets(sizes, rotating_weights(sizes), share * sum(sizes.values()))
+
+
+def raised_targets(sizes: dict[str | None, int], most_repeats: float = 2.0) -> dict[str | None, float]:
+    """Equal weights as far as whole passes allow: no source loses words, small ones repeat towards the largest."""
+    largest = max(sizes.values(), default=0)
+    return {source: min(most_repeats * size, float(largest)) for source, size in sizes.items()}
+
+
 def split_blocks(quotas: list[int], shards: int, rng: np.random.Generator) -> np.ndarray:
     """Deal each source's blocks out among the shards; returns counts[source, shard]."""
     counts = np.zeros((len(quotas), shards), dtype=np.int64)
@@ -74,37 +86,35 @@ def split_blocks(quotas: list[int], shards: int, rng: np.random.Generator) -> np
     return counts
 
 
-def plan_mix(docs: DataFrame, weights=rotating_weights, share: float = 1.5, most_repeats: float = 2.0,
-             shards: int = 64, seed: int = 7) -> DataFrame:
+def plan_mix(docs: DataFrame, targets: Callable[[dict], dict] = rotating_targets, shards: int = 64,
+             seed: int = 7) -> DataFrame:
     """One row per document with the words that the mix takes from it and where they go.
 
-    ``weights`` is a mapping from source to weight, or a function that makes one from the
-    list of sources. The mix holds ``share`` times the words of the corpus.
+    ``targets`` makes the words wanted from each source out of the words that each has.
 
     Returns doc_id, source, size (words), source_size, target (of the source), taken
     (words, repeats counted) and draws: per repeat its number, shard, place (a random
     number to sort the shard by) and words. The last document of a source's share may be
     taken in part, so that sources meet their targets to the word. Null and empty texts
     have no words and are never drawn. A null source is a source of its own. Equal seeds
-    give equal mixes; rows that repeat a doc_id are drawn on their own. An empty table
-    gives an empty plan.
+    give equal mixes. Rows that repeat a doc_id count as one document. An empty table gives
+    an empty plan.
     """
     spark = docs.sparkSession
     sized = durable(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
-                                F.xxhash64(F.lit(seed), "doc_id").alias("place")))
+                                F.xxhash64(F.lit(seed), "doc_id").alias("place")).dropDuplicates(["doc_id"]))
     found = {r.source: (r.words, r.n) for r in sized.groupBy("source").agg(
         F.sum("size").alias("words"), F.count("*").alias("n")).collect()}
     sizes = {source: words for source, (words, _) in found.items()}
-    weights = weights(list(sizes)) if callable(weights) else weights
-    targets = source_targets(sizes, weights, share * sum(sizes.values()), most_repeats)
-
+    wanted = targets(sizes)
     names = sorted(found, key=lambda s: (s is None, s or ""))
-    words = [round(targets[s]) for s in names]
+    words = [round(wanted[s]) for s in names]
+    passes = max([1, *(ceil(w / sizes[s]) for s, w in zip(names, words) if sizes[s])])
     block = max(1, ceil(sum(words) / (shards * BLOCKS_PER_SHARD)))
     quotas = [ceil(w / block) for w in words]
     ends = split_blocks(quotas, shards, np.random.default_rng(seed)).cumsum(axis=1)
     table = spark.createDataFrame(
-        [(s, sizes[s], targets[s], w, q, _step(q), isqrt(found[s][1]) + 1, [int(x) for x in e])
+        [(s, sizes[s], float(wanted[s]), w, q, _step(q), isqrt(found[s][1]) + 1, [int(x) for x in e])
          for s, w, q, e in zip(names, words, quotas, ends, strict=True)],
         "of string, source_size long, target double, words long, blocks long, step long, runs long, ends array<long>")
 
@@ -128,7 +138,7 @@ def plan_mix(docs: DataFrame, weights=rotating_weights, share: float = 1.5, most
                         F.xxhash64(F.lit(seed), F.col("place"), repeat).alias("place"),
                         F.greatest(F.lit(0), F.least("size", F.col("words") - first)).alias("words"))
 
-    repeats = F.sequence(F.lit(0), F.lit(max(1, ceil(most_repeats)) - 1))
+    repeats = F.sequence(F.lit(0), F.lit(passes - 1))
     draws = F.filter(F.transform(repeats, draw), lambda d: d["words"] > 0)
     taken = F.aggregate("draws", F.lit(0).cast("long"), lambda total, d: total + d["words"])
     return placed.withColumn("draws", draws).select(
@@ -149,9 +159,9 @@ def mix(docs: DataFrame, **options) -> DataFrame:
     A document appears once per draw; where only part of it is drawn, its text holds that
     many words, joined by single spaces. Write the result partitioned by mix_shard and
     sorted by mix_place to shuffle each shard on its own. Options are those of
-    :func:`plan_mix`. Rows that repeat a doc_id count as one document here.
+    :func:`plan_mix`.
     """
-    plan = plan_mix(docs.dropDuplicates(["doc_id"]), **options)
+    plan = plan_mix(docs, **options)
     drawn = plan.select(F.col("doc_id").alias("mix_doc"), "size", F.explode("draws").alias("mix_draw"))
     part = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lit(1),
                                 F.col("mix_draw.words").cast("int")), " ")

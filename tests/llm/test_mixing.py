@@ -3,7 +3,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from starloom.llm.mixing import mix, plan_mix, rotating_weights, source_targets, split_blocks
+from starloom.llm.mixing import mix, plan_mix, raised_targets, rotating_weights, source_targets, split_blocks
 
 SCHEMA = "doc_id long, text string, source string, size int"
 
@@ -42,6 +42,11 @@ def test_each_source_meets_its_target_and_reruns_agree(spark):
     assert again.sort_values("doc_id").taken.tolist() == order
 
 
+def test_raised_targets_keep_every_source_whole():
+    assert raised_targets({"a": 10, "b": 30, "c": 100}) == {"a": 20, "b": 60, "c": 100}
+    assert raised_targets({}) == {}
+
+
 def test_weights_rotate_by_code_point_with_null_last():
     assert rotating_weights([None, "b", "B", "a"]) == {"B": 5, "a": 2, "b": 1, None: 5}
 
