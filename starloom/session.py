@@ -7,7 +7,6 @@ partition coalescing), UTC session time and no web UI.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -62,9 +61,5 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder under the shared checkpoint root for one run."""
-    root = checkpoint_root(spark)
-    path = f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """The name of a new, unique folder under the shared checkpoint root for one run; writers create it."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
