@@ -17,8 +17,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node, so a node with very many neighbours is split like any skewed join key. An edge
     from a node to itself makes it a component of its own.
     """
-    loops = edges.select(F.col("a").alias("node")).unionAll(edges.select(F.col("b").alias("node"))).distinct()
-    edges = durable(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    edges = durable(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    nodes = edges.select(F.col("a").alias("node")).unionAll(edges.select(F.col("b").alias("node"))).distinct()
+    edges = edges.where("a <> b")
     before = None
     while True:
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -33,4 +34,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
         before = now
     low = edges.select(F.col("a").alias("of"), F.col("b").alias("low"))
-    return loops.join(low, F.col("node") == F.col("of"), "left").select("node", F.coalesce("low", "node").alias("component"))
+    return nodes.join(low, F.col("node") == F.col("of"), "left").select("node", F.coalesce("low", "node").alias("component"))

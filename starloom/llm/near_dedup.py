@@ -203,11 +203,12 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     result.
     """
     signed = durable(signatures(docs))
-    classes = signed.where("set_hash is not null").groupBy("set_hash", "n_shingles").agg(F.min("doc_id").alias("class_id"))
-    members = durable(signed.select("doc_id", "n_shingles", "set_hash").join(
-        classes, ["set_hash", "n_shingles"], "left").select("doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id")))
-    heads = members.where("doc_id = class_id and n_shingles > 0").select("doc_id").distinct()
-    unique = signed.join(heads, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    classes = durable(signed.where("set_hash is not null").groupBy("set_hash", "n_shingles", "registers")
+                      .agg(F.min("doc_id").alias("class_id")))
+    members = signed.select("doc_id", "n_shingles", "set_hash") \
+        .join(classes.select("set_hash", "n_shingles", "class_id"), ["set_hash", "n_shingles"], "left") \
+        .select("doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id"))
+    unique = classes.select(F.col("class_id").alias("doc_id"), "n_shingles", "registers")
 
     width = 2 * BAND_REGISTERS
     band = F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1)))
@@ -219,8 +220,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     likely = by_group(meeting.select("doc_id", *keys).join(unique.select("doc_id", "n_shingles", "registers"), "doc_id"), keys,
                       lambda table: likely_links(table, percent / 100, keys), "a long, b long")
 
-    crowds = durable(connected_components(likely.distinct()).withColumnRenamed("node", "doc_id"))
-    weight = crowds.join(members.select("doc_id", "n_shingles"), "doc_id").groupBy("component") \
+    crowds = durable(connected_components(likely).withColumnRenamed("node", "doc_id"))
+    weight = crowds.join(unique.select("doc_id", "n_shingles"), "doc_id").groupBy("component") \
         .agg(F.sum("n_shingles").alias("weight"))
     keys = ["component", "tile"]
     crowded = tiled(crowds.join(weight, "component"), "component", F.floor(F.col("weight") / TILE_SHINGLES) + 1)
