@@ -9,11 +9,9 @@ from pyspark.sql import functions as F
 def latest_per_key(df: DataFrame, keys: list[str], order_col: str) -> DataFrame:
     """One row per key: the row with the greatest ``order_col``.
 
-    Planned as a hash aggregate with ``max_by``, so each map task keeps only
-    its own latest row per key before the shuffle (no sort, no window).
+    One ``max_by`` per column, so a reader of a few columns scans only those,
+    and each map task keeps only its own latest row per key before the shuffle.
     Rows sharing the key and ``order_col`` must be copies of one another.
     """
     others = [c for c in df.columns if c not in keys]
-    packed = F.struct(*[F.col(c) for c in others])
-    latest = df.groupBy(*keys).agg(F.max_by(packed, F.col(order_col)).alias("_latest"))
-    return latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in others]).select(*df.columns)
+    return df.groupBy(*keys).agg(*[F.max_by(c, order_col).alias(c) for c in others]).select(*df.columns)

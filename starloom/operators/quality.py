@@ -20,13 +20,17 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
 def key_entries(rows: DataFrame, table: str, keys: list[list[str]]) -> DataFrame:
     """One (table_name, key, value) entry per row and key rule whose parts are all non-NULL.
 
-    ``value`` is the key's parts as JSON text, so keys of any types share one
-    column and NULL parts never collide (those rows are left out).
+    ``value`` is the key's parts as JSON text, instants to the microsecond, so
+    keys of any types share one column and NULL parts never collide (those
+    rows are left out).
     """
+    instant = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+    exact = {"timestampFormat": instant, "timestampNTZFormat": instant}
+
     def entry(k: list[str]) -> Column:
         nonnull = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in k])
         return F.when(nonnull, F.struct(F.lit(",".join(k)).alias("key"),
-                                        F.to_json(F.struct(*[F.col(c) for c in k])).alias("value")))
+                                        F.to_json(F.struct(*[F.col(c) for c in k]), exact).alias("value")))
 
     exploded = rows.select(F.explode(F.array(*[entry(k) for k in keys])).alias("_e"))
     return exploded.filter(F.col("_e").isNotNull()).select(

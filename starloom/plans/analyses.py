@@ -331,10 +331,11 @@ def invoice_collection(wh: Warehouse) -> DataFrame:
     """Per invoice status: invoices, invoiced total, amount paid and outstanding amount.
 
     Every invoice counts once, paid or not; its paid amount is the sum of its
-    rows in the payment fact (0.00 when none). The payment fact alone would
-    repeat the invoice total on every payment and miss unpaid invoices.
+    payments (0.00 when none), also where the invoice names no customer. The
+    payment fact would repeat the invoice total on every payment, and miss
+    unpaid invoices and those without a customer.
     """
-    paid = wh.fact_payments.groupBy("invoice_id").agg(F.sum("amount").alias("paid"))
+    paid = wh.src.table("payments").groupBy("invoice_id").agg(F.sum("amount").alias("paid"))
     inv = wh.src.table("invoices").select("invoice_id", F.col("status").alias("invoice_status"),
                                           F.col("total").alias("invoiced"))
     per_invoice = inv.join(paid, "invoice_id", "left")

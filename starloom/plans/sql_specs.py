@@ -382,47 +382,6 @@ GROUP BY 1, 2 ORDER BY 4 DESC NULLS FIRST
 """)
 
 # Fact-to-fact pairings stated as the literal joins.
-SALES_BY_PROVINCE_SQL = _star(f"""
-SELECT c.province, CAST(count(DISTINCT f.order_id) AS BIGINT) AS orders,
-       CAST(sum(f.net) AS DECIMAL(22,2)) AS net, CAST(sum(f.line_cost) AS DECIMAL(22,2)) AS cost,
-       CAST(sum(f.line_margin) AS DECIMAL(22,2)) AS margin,
-       {mean2('s.freight')}
-         AS avg_freight
-FROM fact_sales f
-JOIN dim_customer c ON c.customer_id = f.customer_id AND c.version = f.customer_version
-LEFT JOIN fact_shipments s ON s.order_id = f.order_id
-GROUP BY 1 ORDER BY 3 DESC NULLS FIRST
-""")
-
-NET_MARGIN_BY_PROVINCE_SQL = _star(f"""
-SELECT c.province, CAST(count(DISTINCT f.order_id) AS BIGINT) AS orders,
-       CAST(sum(f.net) AS DECIMAL(22,2)) AS net, CAST(sum(f.line_margin) AS DECIMAL(22,2)) AS margin,
-       {mean2('s.freight')}
-         AS avg_freight,
-       CAST(round(sum(f.line_margin) - coalesce(sum(s.freight), 0), 2) AS DECIMAL(22,2)) AS net_margin
-FROM fact_sales f
-JOIN dim_customer c ON c.customer_id = f.customer_id AND c.version = f.customer_version
-LEFT JOIN fact_shipments s ON s.order_id = f.order_id
-GROUP BY 1 ORDER BY 3 DESC NULLS FIRST
-""")
-
-DISCOUNT_IMPACT_SQL = _star(f"""
-SELECT f.channel,
-       CASE WHEN f.discount_pct = 0 THEN 'Sin descuento' WHEN f.discount_pct < 5 THEN '< 5%'
-            WHEN f.discount_pct < 10 THEN '5-10%' ELSE '>= 10%' END AS band,
-       c.province, CAST(count(DISTINCT f.order_id) AS BIGINT) AS orders,
-       {mean2('f.discount_pct')} AS avg_discount,
-       CAST(sum(f.net) AS DECIMAL(22,2)) AS net, CAST(sum(f.line_margin) AS DECIMAL(22,2)) AS margin,
-       {mean2('s.freight')}
-         AS avg_freight,
-       CAST(round(sum(f.line_margin) - coalesce(sum(s.freight), 0), 2) AS DECIMAL(22,2)) AS net_margin
-FROM fact_sales f
-JOIN dim_customer c ON c.customer_id = f.customer_id AND c.version = f.customer_version
-LEFT JOIN fact_shipments s ON s.order_id = f.order_id
-WHERE c.province <> 'Ceuta'
-GROUP BY 1, 2, 3 ORDER BY 3, 2
-""")
-
 CUSTOMS_DELAY_BY_CARRIER_NORMALIZED_SQL = f"""
 WITH car AS (
   SELECT carrier_id, name, service_type FROM carrier_master
@@ -472,31 +431,6 @@ JOIN dim_customer c ON c.customer_id = i.customer_id AND c.is_current
 LEFT JOIN tax t ON t.tax_type = i.tax_type AND t.tax_pct = i.tax_pct
 """)
 
-EMPLOYEE_RANKING_SQL = _star(f"""
-SELECT e.full_name AS employee, e.territory, CAST(count(DISTINCT f.order_id) AS BIGINT) AS orders,
-       CAST(sum(f.net) AS DECIMAL(22,2)) AS net, CAST(sum(k.amount) AS DECIMAL(22,2)) AS commissions,
-       {pct2('sum(k.amount)', 'sum(f.net)')} AS commission_pct
-FROM fact_sales f
-JOIN dim_employee e ON e.employee_id = f.employee_id AND e.version = f.employee_version
-LEFT JOIN fact_commissions k ON k.employee_id = f.employee_id AND k.employee_version = f.employee_version
-                             AND k.order_id = f.order_id
-GROUP BY 1, 2 ORDER BY 4 DESC NULLS FIRST
-""")
-
-INVENTORY_TURNOVER_SQL = _star(f"""
-SELECT * FROM (
-  SELECT p.category, p.name AS product, CAST(sum(f.quantity) AS BIGINT) AS sold,
-         CAST(sum(CASE WHEN m.move_type = 'entrada' THEN m.quantity END) AS BIGINT) AS inbound,
-         CAST(sum(CASE WHEN m.move_type = 'salida' THEN m.quantity END) AS BIGINT) AS outbound,
-         {pct2('sum(f.quantity)', "sum(CASE WHEN m.move_type = 'entrada' THEN m.quantity END)", 'DECIMAL(20,2)')}
-           AS turnover_pct
-  FROM fact_sales f
-  JOIN dim_product p ON p.product_id = f.product_id AND p.version = f.product_version
-  LEFT JOIN fact_inventory m ON m.product_id = f.product_id AND m.product_version = f.product_version
-  GROUP BY 1, 2 HAVING sum(f.quantity) > 0
-) ORDER BY turnover_pct DESC NULLS FIRST, category, product LIMIT 20
-""")
-
 MARGIN_BY_CATEGORY_TAX_NORMALIZED_SQL = """
 WITH orders_cur AS (
   SELECT * FROM order_headers QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY changed_at DESC) = 1
@@ -631,16 +565,11 @@ QUERY_SQL = {
     "units_by_supplier_product": UNITS_BY_SUPPLIER_PRODUCT_SQL,
     "customs_delay_by_carrier": CUSTOMS_DELAY_BY_CARRIER_SQL,
     "carrier_lateness": CARRIER_LATENESS_SQL,
-    "sales_by_province": SALES_BY_PROVINCE_SQL,
-    "net_margin_by_province": NET_MARGIN_BY_PROVINCE_SQL,
-    "discount_impact": DISCOUNT_IMPACT_SQL,
     "customs_delay_by_carrier_normalized": CUSTOMS_DELAY_BY_CARRIER_NORMALIZED_SQL,
     "fact_sales_as_of": FACT_SALES_AS_OF_SQL,
     "fact_inventory": FACT_INVENTORY_SQL,
     "fact_payments": FACT_PAYMENTS_SQL,
     "fact_commissions": FACT_COMMISSIONS_SQL,
-    "employee_ranking": EMPLOYEE_RANKING_SQL,
-    "inventory_turnover": INVENTORY_TURNOVER_SQL,
     "margin_by_category_tax_normalized": MARGIN_BY_CATEGORY_TAX_NORMALIZED_SQL,
     "sales_by_province_normalized": SALES_BY_PROVINCE_NORMALIZED_SQL,
     "employee_ranking_normalized": EMPLOYEE_RANKING_NORMALIZED_SQL,

@@ -56,12 +56,17 @@ def _envelope(lines: DataFrame, states: DataFrame) -> DataFrame:
 
 
 class SalesStream:
-    """The streaming sales-fact load writing under ``target``."""
+    """The streaming sales-fact load writing under ``target``.
 
-    def __init__(self, spark: SparkSession, source_root: str, target: str):
+    A micro-batch takes at most ``files_per_batch`` files of each stream, so
+    the first run over a long history is cut into batches of bounded size.
+    """
+
+    def __init__(self, spark: SparkSession, source_root: str, target: str, files_per_batch: int = 200):
         self.spark = spark
         self.src = SourceSet(spark, source_root)
         self.target = target
+        self.files_per_batch = files_per_batch
 
     @property
     def lines_log(self) -> str:
@@ -76,14 +81,20 @@ class SalesStream:
         return table_path(self.target, "fact_sales")
 
     def _file_stream(self, path: str, schema) -> DataFrame:
-        """A Parquet file stream over a folder, or over the files of a folder
-        whose name matches ``path``'s last part when ``path`` names a file."""
-        reader = self.spark.readStream.schema(schema)
-        if path.endswith(".parquet"):
+        """A Parquet file stream over the files of a folder (or of a pattern of
+        folders), or over one file where ``path`` names a file."""
+        reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch)
+        if self._is_file(path):
             folder, _, name = path.rstrip("/").rpartition("/")
             return reader.option("pathGlobFilter", name).parquet(folder)
         return reader.parquet(path)
 
+    def _is_file(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        place = jvm.org.apache.hadoop.fs.Path(path)
+        found = place.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(place)
+        return bool(found) and len(found) == 1 and found[0].isFile()
+
     def input_stream(self, lines_path: str, states_path: str) -> DataFrame:
         lines = self._file_stream(lines_path, ORDER_LINES)
         states = self._file_stream(states_path, ORDER_HEADERS)

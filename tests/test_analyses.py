@@ -166,7 +166,7 @@ def test_customs_delay_by_weekday(wh, ships):
 
 def test_invoice_collection_counts_each_invoice_once(wh):
     got = A.invoice_collection(wh).toPandas().set_index("invoice_status")
-    pays = wh.fact_payments.toPandas().groupby("invoice_id").amount.sum()
+    pays = wh.src.raw("payments").toPandas().drop_duplicates("payment_id").groupby("invoice_id").amount.sum()
     inv = wh.src.table("invoices").toPandas()
     inv["paid"] = inv.invoice_id.map(pays).fillna(D("0.00"))
     by_status = inv.groupby("status").agg(n=("total", "size"), total=("total", "sum"), paid=("paid", "sum"))

@@ -118,3 +118,10 @@ def test_not_null_report_has_a_row_per_required_column(spark, sf01):
     report = C.validate_not_null(SourceSet(spark, sf01))
     assert report.count() == sum(len(v) for v in C.REQUIRED.values())
     assert {r.violations for r in report.collect()} == {0}
+
+
+def test_keys_differ_by_a_microsecond(spark):
+    from starloom.operators.quality import key_entries
+    rows = spark.sql("select 1L order_id, timestamp_ntz'2024-01-01 00:00:00.000001' changed_at "
+                     "union all select 1L, timestamp_ntz'2024-01-01 00:00:00.000002'")
+    assert key_entries(rows, "order_headers", [["order_id", "changed_at"]]).distinct().count() == 2

@@ -23,6 +23,17 @@ def test_stream_equals_as_of_fact_and_restart_is_a_no_op(spark, sf001, tmp_path)
     assert _sorted(stream_sales_load(spark, sf001, target)) == expected
 
 
+def test_folder_tables_arrive_in_several_batches(spark, sf001, tmp_path):
+    lines, states = f"{tmp_path}/order_lines.parquet", f"{tmp_path}/order_headers.parquet"
+    spark.read.schema(ORDER_LINES).parquet(f"{sf001}/order_lines.parquet").repartition(3).write.parquet(lines)
+    spark.read.schema(ORDER_HEADERS).parquet(f"{sf001}/order_headers.parquet").repartition(2).write.parquet(states)
+    stream = SalesStream(spark, sf001, str(tmp_path / "target"), files_per_batch=1)
+    query = stream.start(lines, states)
+    query.awaitTermination()
+    assert len([p for p in query.recentProgress if p.numInputRows]) == 3
+    assert _sorted(stream.fact()) == _sorted(Warehouse.from_sources(spark, sf001).fact_sales_as_of)
+
+
 def test_late_lines_and_late_states(spark, sf001, tmp_path):
     lines_dir, states_dir = str(tmp_path / "lines"), str(tmp_path / "states")
     lines = spark.read.schema(ORDER_LINES).parquet(f"{sf001}/order_lines.parquet")
