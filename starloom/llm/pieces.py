@@ -26,8 +26,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-REMEMBERED_WORDS = 1 << 18
+REMEMBERED_WORDS = 1 << 17
 LONGEST_REMEMBERED = 64
+SLICE_ROWS = 256
 NEVER = float("-inf")
 
 
@@ -196,11 +197,16 @@ def encode_pieces(text: Column, pieces: Pieces) -> Column:
         gc.disable()  # nothing here makes reference cycles, and the remembered words are slow to search for them
         try:
             for batch in batches:
-                yield pa.array((None if t is None else run(t) for t in batch.to_pylist()), pa.list_(pa.int32()))
+                yield pa.concat_arrays([
+                    pa.array([None if t is None else run(t) for t in batch.slice(at, SLICE_ROWS).to_pylist()], pa.list_(pa.int32()))
+                    for at in range(0, max(1, len(batch)), SLICE_ROWS)])
         finally:
+            run = None
             gc.enable()
+            gc.collect()
 
-    return encode(text)
+    # Spark would run a deterministic function again for every column made from its result.
+    return encode.asNondeterministic()(text)
 
 
 def decode_pieces(ids: Column, pieces: Pieces) -> Column:
@@ -209,8 +215,8 @@ def decode_pieces(ids: Column, pieces: Pieces) -> Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         run = decoder(pieces)
         for batch in batches:
-            ends, flat = batch.offsets.to_pylist(), batch.values.to_pylist()
-            yield pa.array((run(flat[a:b]) if known else None for a, b, known in
+            ends, flat = batch.offsets.to_pylist(), batch.values.to_numpy(zero_copy_only=False)
+            yield pa.array((run(flat[a:b].tolist()) if known else None for a, b, known in
                             zip(ends[:-1], ends[1:], batch.is_valid().to_pylist())), pa.string())
 
     return decode(ids)
