@@ -15,7 +15,7 @@ from starloom.llm.mixing import plan_mix
 from starloom.llm.near_dedup import near_duplicates
 from starloom.llm.neighbours import nearest_neighbours
 from starloom.llm.personal_data import RULES, personal_data
-from starloom.llm.pieces import decode_pieces, encode_pieces, load_pieces
+from starloom.llm.pieces import load_pieces, round_trip
 from starloom.llm.quality import quality_score, train_quality
 
 GOOD = 0.7  # least quality score of a document worth keeping
@@ -50,9 +50,9 @@ def deduplicate_exactly(spark: SparkSession, root: str) -> DataFrame:
 def encode_documents(spark: SparkSession, root: str) -> DataFrame:
     """SentencePiece ids of every whole text, and whether decoding them returns the text."""
     pieces = load_pieces(f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
-    encoded = documents(spark, root).select("doc_id", "text", encode_pieces(F.col("text"), pieces).alias("piece_ids"))
-    return encoded.select("doc_id", "piece_ids", F.coalesce(F.size("piece_ids"), F.lit(0)).alias("n_pieces"),
-                          decode_pieces(F.col("piece_ids"), pieces).eqNullSafe(F.col("text")).alias("restored"))
+    encoded = documents(spark, root).select("doc_id", round_trip(F.col("text"), pieces).alias("found"))
+    ids = F.col("found.piece_ids")
+    return encoded.select("doc_id", ids.alias("piece_ids"), F.coalesce(F.size(ids), F.lit(0)).alias("n_pieces"), "found.restored")
 
 
 def search_embeddings(spark: SparkSession, root: str) -> DataFrame:

@@ -184,6 +184,21 @@ def decoder(pieces: Pieces) -> Callable[[list[int]], str]:
     return decode
 
 
+def encoded_batches(batches: Iterator[pa.Array], pieces: Pieces,
+                    convert: Callable[[list[str | None], list[list[int] | None]], pa.Array]) -> Iterator[pa.Array]:
+    """Encode batches of texts, and convert texts and ids to Arrow a few rows at a time."""
+    run = encoder(pieces)
+    gc.disable()  # nothing here makes reference cycles, and the remembered words are slow to search for them
+    try:
+        for batch in batches:
+            parts = (batch.slice(at, SLICE_ROWS).to_pylist() for at in range(0, max(1, len(batch)), SLICE_ROWS))
+            yield pa.concat_arrays([convert(texts, [None if t is None else run(t) for t in texts]) for texts in parts])
+    finally:
+        run = None
+        gc.enable()
+        gc.collect()
+
+
 def encode_pieces(text: Column, pieces: Pieces) -> Column:
     """The piece ids of a text, as array<int>. Null stays null; an empty text has no pieces.
 
@@ -193,22 +208,32 @@ def encode_pieces(text: Column, pieces: Pieces) -> Column:
     """
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        run = encoder(pieces)
-        gc.disable()  # nothing here makes reference cycles, and the remembered words are slow to search for them
-        try:
-            for batch in batches:
-                yield pa.concat_arrays([
-                    pa.array([None if t is None else run(t) for t in batch.slice(at, SLICE_ROWS).to_pylist()], pa.list_(pa.int32()))
-                    for at in range(0, max(1, len(batch)), SLICE_ROWS)])
-        finally:
-            run = None
-            gc.enable()
-            gc.collect()
+        return encoded_batches(batches, pieces, lambda texts, ids: pa.array(ids, pa.list_(pa.int32())))
 
     # Spark would run a deterministic function again for every column made from its result.
     return encode.asNondeterministic()(text)
 
 
+def round_trip(text: Column, pieces: Pieces) -> Column:
+    """The piece ids of a text, as encode_pieces gives them, and whether decoding them restores the text.
+
+    Both happen in one worker, so that a task needs no second one and the ids travel once.
+    A null text has null ids and counts as restored.
+    """
+    @F.arrow_udf("piece_ids array<int>, restored boolean")
+    def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decode = decoder(pieces)
+
+        def convert(texts: list[str | None], ids: list[list[int] | None]) -> pa.Array:
+            restored = [t is None or decode(found) == t for t, found in zip(texts, ids)]
+            return pa.StructArray.from_arrays([pa.array(ids, pa.list_(pa.int32())), pa.array(restored, pa.bool_())],
+                                              ["piece_ids", "restored"])
+
+        return encoded_batches(batches, pieces, convert)
+
+    return encode_and_decode.asNondeterministic()(text)
+
+
 def decode_pieces(ids: Column, pieces: Pieces) -> Column:
     """The text that an array of piece ids stands for. Null stays null; control ids are left out."""
     @F.arrow_udf("string")

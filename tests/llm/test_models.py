@@ -14,7 +14,7 @@ from starloom.llm.language import language, train_language
 from starloom.llm.lm_scoring import score_texts
 from starloom.llm.neighbours import nearest_neighbours
 from starloom.llm.personal_data import personal_data
-from starloom.llm.pieces import decode_pieces, encode_pieces, load_pieces
+from starloom.llm.pieces import decode_pieces, encode_pieces, load_pieces, round_trip
 from starloom.llm.quality import quality_score, train_quality
 
 
@@ -49,6 +49,11 @@ def test_pieces_match_the_reference_encoder_and_decode_to_the_text(spark):
     for row in docs.withColumn("back", decode_pieces(F.col("ids"), pieces)).collect():
         assert row.ids == (None if row.text is None else model.encode(row.text))
         assert row.back == row.text
+    both = docs.withColumn("both", round_trip(F.col("text"), pieces))
+    assert both.where(~F.col("both.piece_ids").eqNullSafe(F.col("ids")) | ~F.col("both.restored")).count() == 0
+    lost = spark.createDataFrame([("a\u2581b",)], "text string").select(round_trip(F.col("text"), pieces).alias("both"))
+    assert not lost.first().both.restored
+    assert docs.limit(0).select(round_trip(F.col("text"), pieces)).count() == 0
 
 
 def prose(rng, letters, n=80):
