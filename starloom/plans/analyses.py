@@ -72,6 +72,18 @@ def _shipments_per_order(wh: Warehouse) -> DataFrame:
         F.sum("freight").alias("freight"), F.sum("total_logistics_cost").alias("logistics"))
 
 
+def _with_shipments(wh: Warehouse, orders: DataFrame, *bound: str) -> DataFrame:
+    """Sales per order with the costs of its shipments, which stand on one row of each order.
+
+    Lines of one order can be bound to several customer versions, when some were
+    loaded later; the row with the greatest values of ``bound`` then has the costs.
+    """
+    newest = Window.partitionBy("order_id").orderBy(*[F.col(c).desc() for c in ("customer_version", *bound)])
+    costs = _shipments_per_order(wh)
+    joined = orders.withColumn("_nth", F.row_number().over(newest)).join(costs, "order_id", "left")
+    return joined.withColumns({c: F.when(F.col("_nth") == 1, F.col(c)) for c in ("freight", "logistics")}).drop("_nth")
+
+
 def _province(wh: Warehouse, df: DataFrame) -> DataFrame:
     cust = wh.dim_customer.select("customer_id", F.col("version").alias("customer_version"), "province")
     return df.join(cust, ["customer_id", "customer_version"], "inner")
@@ -154,7 +166,8 @@ def running_stock(wh: Warehouse, signs: dict[str, int] = STOCK_SIGNS,
     (date, move_id) order; a window inside a chunk holds at most ``chunk_ids``
     rows, and a second window runs over the per-chunk totals of each product
     and warehouse (one row per chunk). A hot product therefore never puts its
-    whole history, or even a whole busy day, into one window partition.
+    whole history, or even a whole busy day, into one window partition. Stock
+    levels join the chunk totals, so that movements are shuffled by chunk only.
     """
     stock = dims.latest_stock(wh.src).groupBy("product_id", "location").agg(
         F.max("quantity").alias("stock_now"))
@@ -163,12 +176,12 @@ def running_stock(wh: Warehouse, signs: dict[str, int] = STOCK_SIGNS,
         sign = F.when(F.col("move_type") == t, F.lit(s)).otherwise(sign)
     pair = ["product_id", "location"]
     chunk = [*pair, "move_date", "_block"]
-    moves = (wh.src.table("stock_moves").join(stock, pair, "inner")
+    moves = (wh.src.table("stock_moves").select("move_id", *pair, "move_date", "move_type", "quantity")
              .withColumn("signed_quantity", (sign * F.col("quantity")).cast("int"))
              .withColumn("_block", F.floor(F.col("move_id") / chunk_ids)))
     within = Window.partitionBy(*chunk).orderBy("move_id").rowsBetween(1, Window.unboundedFollowing)
     moves = moves.withColumn("_after_in_chunk", F.coalesce(F.sum("signed_quantity").over(within), F.lit(0)))
-    chunks = moves.groupBy(*chunk).agg(F.sum("signed_quantity").alias("_chunk_total"))
+    chunks = moves.groupBy(*chunk).agg(F.sum("signed_quantity").alias("_chunk_total")).join(stock, pair, "inner")
     later = Window.partitionBy(*pair).orderBy("move_date", "_block").rowsBetween(1, Window.unboundedFollowing)
     chunks = chunks.withColumn("_after_chunk", F.coalesce(F.sum("_chunk_total").over(later), F.lit(0))) \
         .drop("_chunk_total")
@@ -180,8 +193,7 @@ def running_stock(wh: Warehouse, signs: dict[str, int] = STOCK_SIGNS,
 
 def free_shipping_provinces(wh: Warehouse) -> DataFrame:
     """Provinces whose sales margin exceeds freight plus customs, at order grain."""
-    o = _province(wh, _orders(wh, "customer_id", "customer_version")).join(
-        _shipments_per_order(wh), "order_id", "left")
+    o = _province(wh, _with_shipments(wh, _orders(wh, "customer_id", "customer_version")))
     agg = o.groupBy("province").agg(
         F.countDistinct("order_id").alias("orders"), F.sum("margin").cast(D22).alias("margin"),
         F.coalesce(F.sum("logistics"), F.lit(0)).cast(D22).alias("logistics"))
@@ -210,8 +222,7 @@ def safety_stock_candidates(wh: Warehouse, k: int = 50) -> DataFrame:
 
 def net_margin_by_province_across(wh: Warehouse) -> DataFrame:
     """Margin after freight per province, every line and every shipment counted once."""
-    o = _province(wh, _orders(wh, "customer_id", "customer_version")).join(
-        _shipments_per_order(wh), "order_id", "left")
+    o = _province(wh, _with_shipments(wh, _orders(wh, "customer_id", "customer_version")))
     agg = o.groupBy("province").agg(
         F.countDistinct("order_id").alias("orders"), F.sum("net").cast(D22).alias("net"),
         F.sum("margin").cast(D22).alias("margin"),
@@ -251,8 +262,9 @@ def inventory_turnover_across(wh: Warehouse, n: int = 20) -> DataFrame:
 
 def discount_impact_across(wh: Warehouse, home_province: str = "Ceuta") -> DataFrame:
     """Discount impact outside the home province at order grain; each shipment once."""
-    o = _province(wh, _orders(wh, "customer_id", "customer_version", "channel", "discount_pct"))
-    o = o.filter(F.col("province") != F.lit(home_province)).join(_shipments_per_order(wh), "order_id", "left")
+    orders = _orders(wh, "customer_id", "customer_version", "channel", "discount_pct")
+    o = _province(wh, _with_shipments(wh, orders, "channel", "discount_pct"))
+    o = o.filter(F.col("province") != F.lit(home_province))
     o = o.withColumn("band", discount_band(F.col("discount_pct")))
     agg = o.groupBy("channel", "band", "province").agg(
         F.countDistinct("order_id").alias("orders"),

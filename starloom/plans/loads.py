@@ -35,7 +35,7 @@ from starloom.plans.warehouse import DIMENSIONS, FACTS, Warehouse
 from starloom.sources.catalog import SourceSet, distinct_rows
 from starloom.sources.schemas import ROW_IDENTITY
 from starloom.sources.sinks import (
-    PARTITION_COL, insert_missing_rows, overwrite_partitions, read_table, table_path, with_month,
+    PARTITION_COL, insert_missing_rows, overwrite_partitions, read_snapshot, table_path, with_month,
     write_snapshot,
 )
 
@@ -108,7 +108,7 @@ def initial_control(spark: SparkSession) -> DataFrame:
 
 def read_mark(spark: SparkSession, warehouse: str, process: str) -> _dt.datetime:
     """The stored mark of one process (its only row in the control table)."""
-    control = read_table(spark, table_path(warehouse, CONTROL))
+    control = read_snapshot(spark, table_path(warehouse, CONTROL))
     row = control.filter(F.col("process") == process).select("mark").first()
     return row["mark"]
 
@@ -117,15 +117,12 @@ def record_load(spark: SparkSession, warehouse: str, process: str, mark: _dt.dat
                 duration_ms: int) -> None:
     """Store a process's new mark, row count, duration and status (written last)."""
     path = table_path(warehouse, CONTROL)
-    current = read_table(spark, path)
+    current = read_snapshot(spark, path)
     current = initial_control(spark) if current is None else current
     updated = update_where(current, F.col("process") == process, {
         "mark": F.lit(mark).cast(TimestampNTZType()), "rows": F.lit(rows).cast("long"),
         "duration_ms": F.lit(duration_ms).cast("long"), "status": F.lit("ok")})
-    # The control table is read and rewritten: stage it before replacing the folder.
-    staging = table_path(warehouse, f"_staging/{CONTROL}/{uuid.uuid4().hex[:12]}")
-    write_snapshot(updated.coalesce(1), staging)
-    write_snapshot(spark.read.parquet(staging), path)
+    write_snapshot(updated.coalesce(1), path)
 
 
 # --------------------------------------------------------------------------
@@ -163,8 +160,10 @@ def full_load(wh_src: Warehouse, warehouse: str, strict: bool = False, parallel_
     if strict:
         write_snapshot(checks.quarantine(src), table_path(warehouse, "_quarantine/source_rows"))
         wh_src = Warehouse(spark, src=checks.StrictSources(spark, src.root))
-    _run_all([lambda n=name: write_snapshot(wh_src.table(n), table_path(warehouse, n)) for name in DIMENSIONS],
-             parallel_writes)
+    own = [name for name in DIMENSIONS if name != "dim_product_snowflake"]
+    _run_all([lambda n=name: write_snapshot(wh_src.table(n), table_path(warehouse, n)) for name in own], parallel_writes)
+    split = Warehouse(spark, path=warehouse, stored=set(own)).dim_product_snowflake
+    write_snapshot(split, table_path(warehouse, "dim_product_snowflake"))
     # Facts bind to the dimensions just written, so stored facts and dimensions agree.
     built = Warehouse(spark, src=wh_src.src, path=warehouse, stored=set(DIMENSIONS))
     for name in DIMENSIONS:
@@ -175,7 +174,7 @@ def full_load(wh_src: Warehouse, warehouse: str, strict: bool = False, parallel_
                                               table_path(warehouse, "_quarantine/load_rejects")))
     _run_all(fact_writes, parallel_writes)
     control_path = table_path(warehouse, CONTROL)
-    if read_table(spark, control_path) is None:
+    if read_snapshot(spark, control_path) is None:
         write_snapshot(initial_control(spark).coalesce(1), control_path)
     return table_counts(spark, warehouse)
 
@@ -185,38 +184,31 @@ def apply_extract(src: SourceSet, warehouse: str, extracted_on: _dt.date) -> Non
 
     Type-1 dimensions upsert the extract (listed columns overwritten, new
     members inserted); type-2 dimensions run one :func:`scd2_merge` against
-    their current rows, closing changed versions the day before. Each new
-    version of a dimension is staged in a new folder before it replaces the
-    stored snapshot, since the merge reads the snapshot it replaces. The
-    snowflake product dimension is rebuilt from the new product and supplier
+    their current rows, closing changed versions the day before. The snowflake product dimension is rebuilt from the new product and supplier
     dimensions. Extracts must be applied in date order.
     """
     spark = src.spark
-    run = uuid.uuid4().hex[:12]
 
-    def replace(name: str, merged: DataFrame) -> None:
-        staging = table_path(warehouse, f"_staging/{name}/{run}")
-        write_snapshot(merged, staging)
-        write_snapshot(spark.read.parquet(staging), table_path(warehouse, name))
+    def stored(name: str) -> DataFrame:
+        return read_snapshot(spark, table_path(warehouse, name))
 
     day = F.col("extracted_on") == F.lit(extracted_on)
     for name, (extracts, key, updates) in dims.TYPE1.items():
-        stored = spark.read.parquet(table_path(warehouse, name))
-        replace(name, scd1_merge(stored, extracts(src).filter(day).drop("extracted_on"), key, updates))
+        merged = scd1_merge(stored(name), extracts(src).filter(day).drop("extracted_on"), key, updates)
+        write_snapshot(merged, table_path(warehouse, name))
     for name, (extracts, key, tracked) in dims.TYPE2.items():
-        stored = spark.read.parquet(table_path(warehouse, name))
-        replace(name, scd2_merge(stored, extracts(src).filter(day).drop("extracted_on"), key, tracked,
-                                 extracted_on))
-    product = spark.read.parquet(table_path(warehouse, "dim_product"))
-    supplier = spark.read.parquet(table_path(warehouse, "dim_supplier"))
-    replace("dim_product_snowflake", dims.dim_product_snowflake(product, supplier))
+        merged = scd2_merge(stored(name), extracts(src).filter(day).drop("extracted_on"), key, tracked, extracted_on)
+        write_snapshot(merged, table_path(warehouse, name))
+    write_snapshot(dims.dim_product_snowflake(stored("dim_product"), stored("dim_supplier")),
+                   table_path(warehouse, "dim_product_snowflake"))
 
 
 def table_counts(spark: SparkSession, warehouse: str) -> DataFrame:
     """Rows now stored in each warehouse table and the control table."""
     frames = []
     for name in DIMENSIONS + FACTS + [CONTROL]:
-        df = spark.read.parquet(table_path(warehouse, name))
+        path = table_path(warehouse, name)
+        df = spark.read.parquet(path) if name in FACTS else read_snapshot(spark, path)
         frames.append(df.agg(F.count(F.lit(1)).cast("long").alias("rows"))
                       .select(F.lit(name).alias("table_name"), "rows"))
     return checks.union_all(frames)

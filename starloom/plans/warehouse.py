@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.plans import dimensions as dims
 from starloom.plans import facts
 from starloom.sources.catalog import SourceSet
+from starloom.sources.sinks import PARTITION_COL, read_snapshot, table_path
 
 DIMENSIONS = ["dim_channel", "dim_location", "dim_tax", "date_dimension", "dim_supplier", "dim_carrier",
               "dim_category", "dim_customer", "dim_employee", "dim_product", "dim_product_snowflake"]
@@ -39,8 +40,10 @@ class Warehouse:
         return cls(spark, src=SourceSet(spark, root))
 
     @classmethod
-    def from_path(cls, spark: SparkSession, path: str) -> "Warehouse":
-        return cls(spark, path=path)
+    def from_path(cls, spark: SparkSession, path: str, root: str | None = None) -> "Warehouse":
+        """A stored warehouse. ``root`` is the folder of the sources, which analyses of
+        stock levels, sales targets and invoices also read."""
+        return cls(spark, src=SourceSet(spark, root) if root else None, path=path)
 
     @classmethod
     def from_tables(cls, spark: SparkSession, tables: dict[str, DataFrame],
@@ -54,13 +57,18 @@ class Warehouse:
     def _stored(self, name: str) -> DataFrame | None:
         if self.path is None or name not in self.stored:
             return None
-        df = self.spark.read.parquet(f"{self.path.rstrip('/')}/{name}")
-        return df.drop("month") if name in FACTS else df
+        path = table_path(self.path, name)
+        return self.spark.read.parquet(path).drop(PARTITION_COL) if name in FACTS else read_snapshot(self.spark, path)
 
     def _get(self, name: str, build) -> DataFrame:
         stored = self._stored(name)
         return stored if stored is not None else build()
 
+    def _versions(self, name: str, key: str, build) -> DataFrame:
+        """A type-2 dimension. One built from its extracts comes shuffled by member, and Spark splits
+        hot keys only in joins that shuffle both sides; spread by version, it is shuffled again there."""
+        return self._get(name, lambda: build(self.src).repartition(key, "version"))
+
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
@@ -95,15 +103,15 @@ class Warehouse:
 
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return self._get("dim_customer", lambda: dims.dim_customer(self.src))
+        return self._versions("dim_customer", "customer_id", dims.dim_customer)
 
     @cached_property
     def dim_employee(self) -> DataFrame:
-        return self._get("dim_employee", lambda: dims.dim_employee(self.src))
+        return self._versions("dim_employee", "employee_id", dims.dim_employee)
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return self._get("dim_product", lambda: dims.dim_product(self.src))
+        return self._versions("dim_product", "product_id", dims.dim_product)
 
     @cached_property
     def dim_product_snowflake(self) -> DataFrame:

@@ -1,25 +1,30 @@
 """Writers for warehouse tables stored as Parquet folders.
 
-* dimensions are written whole (``write_snapshot``): they are rebuilt from
-  the full set of extracts, so rewriting gives the same rows on a rerun;
+* dimensions and the control table are written whole (``write_snapshot``),
+  each time to a new folder; readers take the newest finished one
+  (``read_snapshot``), so a failed write leaves the previous table readable;
 * facts are insert-only and partitioned by month (``insert_missing_rows``):
   only rows whose key is absent are appended, so a rerun, or a restart after
   a crash, adds nothing twice;
 * partial rewrites replace only the months they touch
   (``overwrite_partitions``, dynamic partition overwrite).
 
-Spark's file commit protocol publishes a job's files only when the job
-commits, so a failed write leaves the table as it was.
+Older snapshots are kept: a running reader may still need them. Delete those
+no longer wanted with the storage's own retention rules.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 from starloom.functions.dates import month_of_key
 
 PARTITION_COL = "month"
+# What Spark reports for a folder that is missing, or that no write has finished in.
+NOTHING_WRITTEN = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
 
 
 def table_path(root: str, name: str) -> str:
@@ -30,13 +35,28 @@ def read_table(spark: SparkSession, path: str) -> DataFrame | None:
     """The stored table at ``path``, or None when nothing has been written there."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in NOTHING_WRITTEN:
+            return None
+        raise
 
 
 def write_snapshot(df: DataFrame, path: str) -> None:
-    """Write a table whole, replacing the previous snapshot at ``path``."""
-    df.write.mode("overwrite").parquet(path)
+    """Write a table whole, as a new snapshot that replaces the previous one once it is finished."""
+    df.write.parquet(f"{path}/snapshot-{time.time_ns():020d}")
+
+
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest finished snapshot at ``path``, or None; Spark marks a finished write with a _SUCCESS file."""
+    files = spark._jvm.org.apache.hadoop.fs
+    place = files.Path(path)
+    store = place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if not store.exists(place):
+        return None
+    folders = sorted(entry.getPath().toString() for entry in store.listStatus(place))
+    finished = (f for f in reversed(folders) if store.exists(files.Path(f, "_SUCCESS")))
+    newest = next(finished, None)
+    return newest and spark.read.parquet(newest)
 
 
 def with_month(df: DataFrame, date_key_col: str) -> DataFrame:

@@ -95,9 +95,9 @@ def test_strict_load_writes_quarantine(spark, sf001, tmp_path):
     target = str(tmp_path / "wh")
     counts = {r.table_name: r.rows for r in L.full_load(Warehouse.from_sources(spark, sf001), target,
                                                         strict=True).collect()}
-    quarantined = spark.read.parquet(f"{target}/_quarantine/source_rows")
+    quarantined = read_snapshot(spark, f"{target}/_quarantine/source_rows")
     assert quarantined.columns == ["table_name", "reason", "row"]
-    rejects = spark.read.parquet(f"{target}/_quarantine/load_rejects")
+    rejects = read_snapshot(spark, f"{target}/_quarantine/load_rejects")
     assert counts["fact_sales"] <= Warehouse.from_sources(spark, sf001).fact_sales.count()
     assert rejects.columns == ["fact", "source_id", "reason"]
 

@@ -7,11 +7,12 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.plans import analyses as A
 from starloom.plans import loads as L
 from starloom.plans.facts import SALES_COLUMNS
 from starloom.plans.warehouse import DIMENSIONS, FACTS, Warehouse
 from starloom.sources.catalog import SourceSet
-from starloom.sources.sinks import insert_missing_rows, table_path, write_snapshot
+from starloom.sources.sinks import insert_missing_rows, read_snapshot, table_path, write_snapshot
 
 MARK = dt.datetime(2024, 7, 1, 12, 0, 0)
 
@@ -33,6 +34,22 @@ def test_full_load_rerun_adds_nothing(spark, sf001, tmp_path):
         assert stored.table(name).subtract(built.table(name)).count() == 0
     assert stored.fact_sales.groupBy("line_id").count().filter("count > 1").count() == 0
     assert spark.read.parquet(f"{target}/fact_sales").select("month").distinct().count() > 1
+    with_sources = Warehouse.from_path(spark, target, root=sf001)
+    for analysis in [A.target_attainment, A.running_stock, A.safety_stock_candidates, A.stock_cover_by_location,
+                     A.invoice_collection]:
+        assert sorted(map(str, analysis(with_sources).collect())) == sorted(map(str, analysis(built).collect()))
+
+
+def test_failed_rewrite_leaves_the_table_readable(spark, tmp_path):
+    path = str(tmp_path / "table")
+    assert read_snapshot(spark, path) is None
+    write_snapshot(spark.range(10), path)
+    with pytest.raises(Exception, match="disk full"):
+        write_snapshot(spark.range(20).select(F.when(F.col("id") == 19, F.raise_error(F.lit("disk full"))).otherwise(F.col("id"))
+                                              .alias("id")), path)
+    assert read_snapshot(spark, path).count() == 10
+    write_snapshot(spark.range(20), path)
+    assert read_snapshot(spark, path).count() == 20
 
 
 def test_restart_after_partial_load(spark, sf001, tmp_path):
@@ -78,7 +95,7 @@ def test_incremental_inserts_and_updates_status(spark, sf01, incremental):
 
 def test_incremental_stores_mark_and_rerun_changes_nothing(spark, sf01, incremental):
     target, at_mark, _, after = incremental
-    control = spark.read.parquet(f"{target}/load_control").filter("process = 'fact_sales'").first()
+    control = read_snapshot(spark, f"{target}/load_control").filter("process = 'fact_sales'").first()
     assert control.mark > MARK and control.status == "ok" and control.rows > 0
     L.record_load(spark, target, "fact_sales", MARK, 0, 0)  # rerun from the same mark
     L.incremental_sales_load(spark, SourceSet(spark, sf01), target, at_mark)

@@ -28,8 +28,8 @@ INV_SCHEMA = ("move_id long, date_key int, product_id long, product_version int,
               "unit_cost decimal(10,2), total_cost decimal(12,2)")
 
 
-def sale(line_id, order_id, qty=1, net="100.00", margin="50.00", product=1, discount="0.00", customer=1):
-    return (line_id, order_id, 20240105, product, 1, customer, 1, 1, 1, "web", "IPSI", D("4.00"), "entregado",
+def sale(line_id, order_id, qty=1, net="100.00", margin="50.00", product=1, discount="0.00", customer=1, version=1):
+    return (line_id, order_id, 20240105, product, 1, customer, version, 1, 1, "web", "IPSI", D("4.00"), "entregado",
             qty, D("1.00"), D(discount), D(net), D("0.00"), D(net), D("0.00"), D(net), D("0.00"), D(margin))
 
 
@@ -43,7 +43,7 @@ def move(move_id, qty, kind, product=1):
 
 
 def warehouse(spark, sales=(), ships=(), moves=()):
-    cust = spark.createDataFrame([(1, 1, "Madrid", True), (2, 1, "Ceuta", True)],
+    cust = spark.createDataFrame([(1, 1, "Madrid", False), (1, 2, "Sevilla", True), (2, 1, "Ceuta", True)],
                                  "customer_id long, version int, province string, is_current boolean")
     prod = spark.createDataFrame([(1, 1, "Cables", "Cable", None, None, True), (2, 1, "Cables", "Plug", None, None, True)],
                                  "product_id long, version int, category string, name string, "
@@ -66,6 +66,16 @@ def test_freight_counts_once_per_line_when_paired(spark):
     assert across.net_margin == D("90.00")
 
 
+def test_freight_counts_once_when_an_order_has_two_customer_versions(spark):
+    wh = warehouse(spark, sales=[sale(1, 10), sale(2, 10, version=2)], ships=[ship(1, 10)])
+    across = {r.province: (r.net, r.freight) for r in A.net_margin_by_province_across(wh).collect()}
+    assert across == {"Madrid": (D("100.00"), D("0.00")), "Sevilla": (D("100.00"), D("10.00"))}
+    impact = {r.province: (r.orders, r.freight) for r in A.discount_impact_across(wh).collect()}
+    assert impact == {"Madrid": (1, D("0.00")), "Sevilla": (1, D("10.00"))}
+    free = {r.province: r.surplus for r in A.free_shipping_provinces(wh).collect()}
+    assert free == {"Madrid": D("50.00"), "Sevilla": D("40.00")}
+
+
 def test_two_shipments_double_the_lines(spark):
     wh = warehouse(spark, sales=[sale(1, 10)], ships=[ship(1, 10, "10.00"), ship(2, 10, "20.00")])
     r = R.sales_by_province(wh).first()
