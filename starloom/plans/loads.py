@@ -312,3 +312,46 @@ def prepare_prior_warehouse(spark: SparkSession, root: str, warehouse: str, mark
     full_load(at_mark, warehouse)
     record_load(spark, warehouse, "fact_sales", mark, 0, 0)
     return at_mark
+
+
+# --------------------------------------------------------------------------
+# Incremental loads of the other facts
+
+# The source table whose rows each fact holds, and the column that dates them.
+GROWS_BY = {
+    "fact_inventory": ("stock_moves", "move_date"),
+    "fact_shipments": ("shipments", "dispatched_on"),
+    "fact_payments": ("payments", "paid_on"),
+    "fact_commissions": ("commissions", "commission_date"),
+}
+
+
+class SourcesSince(SourceSet):
+    """The sources, with one table reduced to the rows dated on or after a day."""
+
+    def __init__(self, spark: SparkSession, root: str, table: str, date_col: str, day: _dt.date):
+        super().__init__(spark, root)
+        self.recent = (table, F.col(date_col) >= F.lit(day))
+
+    def raw(self, name: str) -> DataFrame:
+        table, is_recent = self.recent
+        return super().raw(name).filter(is_recent) if name == table else super().raw(name)
+
+
+def incremental_fact_load(spark: SparkSession, root: str, warehouse: str, fact: str) -> dict:
+    """Append to one stored fact its source rows dated on or after the mark's day.
+
+    For all facts but sales, whose known lines also change. Rows bind to the
+    stored dimensions, so apply new extracts first. Only months from the mark
+    on are read to find the rows already stored; a rerun adds nothing. Source
+    rows without a date are left to the full load.
+    """
+    started, now = time.monotonic(), _dt.datetime.now()
+    day = read_mark(spark, warehouse, fact).date()
+    path, (key, date_key_col) = table_path(warehouse, fact), FACT_KEYS[fact]
+    built = Warehouse(spark, src=SourcesSince(spark, root, *GROWS_BY[fact], day), path=warehouse, stored=set(DIMENSIONS))
+    before = spark.read.parquet(path).count()
+    insert_missing_rows(spark, built.table(fact), path, [key], date_key_col, first_month=day.year * 100 + day.month)
+    added = spark.read.parquet(path).count() - before
+    record_load(spark, warehouse, fact, now, added, int((time.monotonic() - started) * 1000))
+    return {"mark": now, "rows": added}

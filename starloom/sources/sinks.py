@@ -18,6 +18,7 @@ from __future__ import annotations
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from starloom.functions.dates import month_of_key
@@ -76,13 +77,16 @@ def clustered(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def insert_missing_rows(spark: SparkSession, df: DataFrame, path: str, keys: list[str],
-                        date_key_col: str) -> None:
+                        date_key_col: str, first_month: int | None = None) -> None:
     """Append the rows of ``df`` whose key is not yet stored, partitioned by month.
 
     The stored keys are anti-joined with the new rows, so existing rows never
-    change and a rerun appends nothing.
+    change and a rerun appends nothing. Where no row of ``df`` is dated before
+    ``first_month`` (``yyyyMM``), earlier months need not be read.
     """
     existing = read_table(spark, path)
+    if existing is not None and first_month is not None:
+        existing = existing.filter(F.col(PARTITION_COL) >= first_month)
     fresh = df if existing is None else df.join(existing.select(*keys), keys, "left_anti")
     clustered(with_month(fresh, date_key_col), keys).write.mode("append").partitionBy(PARTITION_COL).parquet(path)
 

@@ -121,3 +121,22 @@ def test_applying_the_next_extract_equals_a_full_replay(spark, sf001, tmp_path):
         got = stored.table(name)
         want = replay.table(name).select(*got.columns)
         assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr), name
+
+
+def test_other_facts_grow_from_their_own_marks(spark, sf001, tmp_path):
+    target = str(tmp_path / "wh")
+    wh = Warehouse.from_sources(spark, sf001)
+    for name in DIMENSIONS:
+        write_snapshot(wh.table(name), table_path(target, name))
+    for name in L.GROWS_BY:
+        key, date_key = L.FACT_KEYS[name]
+        whole = wh.table(name)
+        insert_missing_rows(spark, whole.filter(F.col(date_key) < 20240701), table_path(target, name), [key], date_key)
+        L.record_load(spark, target, name, MARK, 0, 0)
+        stored, expected = Warehouse.from_path(spark, target).table(name).count(), whole.count()
+        assert stored < expected
+        assert L.incremental_fact_load(spark, sf001, target, name)["rows"] == expected - stored
+        assert L.read_mark(spark, target, name) > MARK
+        L.record_load(spark, target, name, MARK, 0, 0)  # rerun from the same mark
+        assert L.incremental_fact_load(spark, sf001, target, name)["rows"] == 0
+        assert Warehouse.from_path(spark, target).table(name).exceptAll(whole).count() == 0
