@@ -7,6 +7,7 @@ import pytest
 from starloom.plans import checks as C
 from starloom.plans.warehouse import Warehouse
 from starloom.sources.catalog import SourceSet
+from starloom.sources.sinks import read_snapshot
 
 
 @pytest.fixture(scope="module")
