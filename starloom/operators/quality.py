@@ -42,8 +42,38 @@ def out_of_domain(values: Column, allowed: list[str]) -> Column:
     return values.isNotNull() & ~values.isin(allowed)
 
 
-def orphans(child: DataFrame, key: Column, parent_keys: DataFrame) -> DataFrame:
-    """Child rows with a non-NULL key that no parent row carries (left anti join)."""
-    c = child.withColumn("_ref", key).filter(F.col("_ref").isNotNull())
-    p = parent_keys.select(F.col(parent_keys.columns[0]).alias("_ref")).distinct()
-    return c.join(p, "_ref", "left_anti").drop("_ref")
+def counted(rows: DataFrame, label: str, counts: dict[str, Column]) -> DataFrame:
+    """One row (``label``, violations) per named aggregate, all computed in one pass over ``rows``."""
+    entries = [F.struct(F.lit(name).alias(label), F.coalesce(count, F.lit(0)).cast("long").alias("violations"))
+               for name, count in counts.items()]
+    return rows.agg(F.array(*entries).alias("_counts")).select(F.inline("_counts"))
+
+
+def count_orphans(children: dict[str, tuple[DataFrame, list[tuple[str, str, list[str]]]]],
+                  parents: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
+    """Rows whose reference has no parent row: table_name, column_name, parent and orphans, zeros included.
+
+    ``children`` has each table's rows and its references (name, parent, columns), and
+    ``parents`` each parent's rows and key columns. A reference whose first column is NULL
+    passes. Each table is read once: its rows are counted per referenced key, and these
+    counts, not the rows, are compared with the parents' keys. A key that many rows refer
+    to thus weighs no more than any other.
+    """
+    def key(columns: list[str]) -> Column:
+        return F.array(*[F.col(c).cast("string") for c in columns]).alias("key")
+
+    def entries(table: str) -> DataFrame:
+        rows, references = children[table]
+        each = [F.struct(F.lit(name).alias("column_name"), F.lit(parent).alias("parent"), key(columns))
+                for name, parent, columns in references]
+        return rows.select(F.inline(F.array(*each))).withColumn("table_name", F.lit(table))
+
+    rule = ["table_name", "column_name", "parent"]
+    used = union_all([entries(table) for table in children]).filter(F.get("key", F.lit(0)).isNotNull()) \
+        .groupBy(*rule, "key").agg(F.count(F.lit(1)).alias("n"))
+    known = union_all([rows.select(F.lit(parent).alias("parent"), key(columns)) for parent, (rows, columns) in parents.items()])
+    missing = used.join(known, ["parent", "key"], "left_anti").groupBy(*rule).agg(F.sum("n").alias("n"))
+    rules = used.sparkSession.createDataFrame(
+        [(table, name, parent) for table, (_, references) in children.items() for name, parent, _ in references],
+        "table_name string, column_name string, parent string")
+    return rules.join(missing, rule, "left").select(*rule, F.coalesce("n", F.lit(0)).cast("long").alias("orphans"))

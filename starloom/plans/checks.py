@@ -1,18 +1,17 @@
 """Source validation reports, load rejects and warehouse integrity checks.
 
-Every report returns one row per declared rule, zero counts included, and
-is built as a union of per-rule aggregates so a single action computes all
-of them. Counting rules read each table once per rule; all rules are pure
-aggregations (no rows are collected to the driver).
+Every report returns one row per declared rule, zero counts included. All
+rules on a table are counted in one pass over it, and no rows are collected
+to the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from starloom.operators.quality import key_entries, orphans, out_of_domain, union_all
+from starloom.operators.quality import count_orphans, counted, key_entries, out_of_domain, union_all
 from starloom.operators.scd2 import OPEN_END
 from starloom.plans.warehouse import Warehouse
 from starloom.sources.catalog import SourceSet
@@ -117,20 +116,20 @@ def validate_domains(src: SourceSet) -> DataFrame:
 # --------------------------------------------------------------------------
 # Ranges
 
-# Declared numeric rules: name -> (table, list field or None, predicate SQL on the row or element).
+# Declared numeric rules: name -> (table, list field or None, predicate SQL on the row or on an element x).
 RANGE_RULES = {
     "product_master.sale_price > 0": ("product_master", None, "sale_price > 0"),
     "product_master.regional_price > 0": ("product_master", None, "regional_price > 0"),
     "product_master.cost.unit_cost > 0": ("product_master", None, "cost.unit_cost > 0"),
-    "product_master.stock.quantity >= 0": ("product_master", "stock", "quantity >= 0"),
-    "product_master.stock.minimum >= 0": ("product_master", "stock", "minimum >= 0"),
+    "product_master.stock.quantity >= 0": ("product_master", "stock", "x.quantity >= 0"),
+    "product_master.stock.minimum >= 0": ("product_master", "stock", "x.minimum >= 0"),
     "order_lines.quantity > 0": ("order_lines", None, "quantity > 0"),
     "order_lines.unit_price > 0": ("order_lines", None, "unit_price > 0"),
     "order_headers.discount_pct between 0 and 100": ("order_headers", None, "discount_pct BETWEEN 0 AND 100"),
     "employee_master.base_salary > 0": ("employee_master", None, "base_salary > 0"),
-    "employee_master.targets.amount > 0": ("employee_master", "targets", "amount > 0"),
-    "employee_master.targets.year >= 2020": ("employee_master", "targets", "year >= 2020"),
-    "employee_master.targets.quarter between 1 and 4": ("employee_master", "targets", "quarter BETWEEN 1 AND 4"),
+    "employee_master.targets.amount > 0": ("employee_master", "targets", "x.amount > 0"),
+    "employee_master.targets.year >= 2020": ("employee_master", "targets", "x.year >= 2020"),
+    "employee_master.targets.quarter between 1 and 4": ("employee_master", "targets", "x.quarter BETWEEN 1 AND 4"),
     "stock_moves.quantity > 0": ("stock_moves", None, "quantity > 0"),
     "shipments.weight_kg > 0": ("shipments", None, "weight_kg > 0"),
     "shipments.freight >= 0": ("shipments", None, "freight >= 0"),
@@ -143,15 +142,16 @@ RANGE_RULES = {
 
 def validate_ranges(src: SourceSet) -> DataFrame:
     """Distinct rows (or list elements) failing each numeric rule; a NULL value passes."""
-    frames = []
+    def failing(field: str | None, predicate: str) -> Column:
+        # NOT (p) is NULL when the value is NULL, so NULLs are not counted.
+        if field is None:
+            return F.count_if(~F.expr(predicate))
+        return F.sum(F.array_size(F.expr(f"filter({field}, x -> NOT ({predicate}))")))
+
+    rules: dict[str, dict[str, Column]] = {}
     for rule, (table, field, predicate) in RANGE_RULES.items():
-        df = src.table(table)
-        if field:
-            df = df.select(F.inline(field))
-        # NOT (p) is NULL when the value is NULL, so NULLs pass the filter below.
-        n = df.filter(~F.expr(predicate)).agg(F.count(F.lit(1)).alias("violations"))
-        frames.append(n.select(F.lit(rule).alias("rule"), F.col("violations").cast("long")))
-    return union_all(frames)
+        rules.setdefault(table, {})[rule] = failing(field, predicate)
+    return union_all([counted(src.table(table), "rule", counts) for table, counts in rules.items()])
 
 
 # --------------------------------------------------------------------------
@@ -177,12 +177,12 @@ REFERENCES = [
 
 def validate_references(src: SourceSet) -> DataFrame:
     """Distinct child rows whose non-NULL reference matches no parent row in any extract."""
-    frames = []
-    for child, col, parent, pid in REFERENCES:
-        bad = orphans(src.table(child), F.col(col), src.raw(parent).select(pid))
-        frames.append(bad.agg(F.count(F.lit(1)).alias("orphans")).select(
-            F.lit(f"{child}.{col}").alias("child"), F.lit(parent).alias("parent"), F.col("orphans").cast("long")))
-    return union_all(frames)
+    children: dict[str, list[tuple[str, str, list[str]]]] = {}
+    for child, col, parent, _ in REFERENCES:
+        children.setdefault(child, []).append((col, parent, [col]))
+    found = count_orphans({child: (src.table(child), refs) for child, refs in children.items()},
+                          {parent: (src.raw(parent), [pid]) for _, _, parent, pid in REFERENCES})
+    return found.select(F.concat_ws(".", "table_name", "column_name").alias("child"), "parent", "orphans")
 
 
 # --------------------------------------------------------------------------
@@ -214,14 +214,9 @@ def validate_not_null(src: SourceSet, tables: list[str] | None = None) -> DataFr
 
     All columns of a table are counted in one aggregate over that table.
     """
-    frames = []
-    for table in tables or list(REQUIRED):
-        cols = REQUIRED[table]
-        counts = src.table(table).agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-        stack = ", ".join(f"'{c}', `{c}`" for c in cols)
-        frames.append(counts.selectExpr(f"stack({len(cols)}, {stack}) as (column_name, violations)")
-                      .select(F.lit(table).alias("table_name"), "column_name", F.col("violations").cast("long")))
-    return union_all(frames)
+    return union_all([
+        counted(src.table(table), "column_name", {c: F.count_if(F.col(c).isNull()) for c in REQUIRED[table]})
+        .select(F.lit(table).alias("table_name"), "column_name", "violations") for table in tables or REQUIRED])
 
 
 # --------------------------------------------------------------------------
@@ -252,22 +247,14 @@ def validate_lengths(src: SourceSet) -> DataFrame:
     ``char_length`` counts Unicode code points, so accents count once. All
     columns of a table are checked in one aggregate over that table.
     """
-    frames = []
-    for table, limits in LENGTH_LIMITS.items():
-        df = src.table(table)
-        plain = {c: n for c, n in limits.items() if not c.startswith("customs.")}
-        counts = df.agg(*[F.count_if(F.char_length(F.col(c)) > n).alias(c.replace(".", "__"))
-                          for c, n in plain.items()])
-        stack = ", ".join(f"'{c}', `{c.replace('.', '__')}`" for c in plain)
-        frames.append(counts.selectExpr(f"stack({len(plain)}, {stack}) as (column_name, violations)")
-                      .select(F.lit(table).alias("table_name"), "column_name", F.col("violations").cast("long")))
-        if "customs.declaration_no" in limits:
-            decl = df.select(F.inline("customs")).agg(
-                F.count_if(F.char_length("declaration_no") > limits["customs.declaration_no"]).alias("violations"))
-            frames.append(decl.select(F.lit(table).alias("table_name"),
-                                      F.lit("customs.declaration_no").alias("column_name"),
-                                      F.col("violations").cast("long")))
-    return union_all(frames)
+    def too_long(column: str, limit: int) -> Column:
+        if column.startswith("customs."):
+            return F.sum(F.array_size(F.filter(column, lambda text: F.char_length(text) > limit)))
+        return F.count_if(F.char_length(column) > limit)
+
+    return union_all([
+        counted(src.table(table), "column_name", {c: too_long(c, n) for c, n in limits.items()})
+        .select(F.lit(table).alias("table_name"), "column_name", "violations") for table, limits in LENGTH_LIMITS.items()])
 
 
 # --------------------------------------------------------------------------
@@ -381,69 +368,62 @@ def scd2_history_check(wh: Warehouse) -> DataFrame:
 # --------------------------------------------------------------------------
 # Warehouse foreign keys
 
-# Fact references: fact -> [(role column, dimension, fact columns, dimension columns)].
+DIMENSION_KEYS = {
+    "date_dimension": ["date_key"], "dim_product": ["product_id", "version"], "dim_customer": ["customer_id", "version"],
+    "dim_employee": ["employee_id", "version"], "dim_supplier": ["supplier_id"], "dim_carrier": ["carrier_id"],
+    "dim_channel": ["channel"], "dim_location": ["location"], "dim_tax": ["tax_type", "tax_pct"],
+}
+
+# Fact references: fact -> [(role, dimension, fact columns)].
 FACT_REFERENCES = {
     "fact_sales": [
-        ("date_key", "date_dimension", ["date_key"], ["date_key"]),
-        ("product_id", "dim_product", ["product_id", "product_version"], ["product_id", "version"]),
-        ("customer_id", "dim_customer", ["customer_id", "customer_version"], ["customer_id", "version"]),
-        ("employee_id", "dim_employee", ["employee_id", "employee_version"], ["employee_id", "version"]),
-        ("channel", "dim_channel", ["channel"], ["channel"]),
-        ("tax_type", "dim_tax", ["tax_type", "tax_pct"], ["tax_type", "tax_pct"]),
+        ("date_key", "date_dimension", ["date_key"]),
+        ("product_id", "dim_product", ["product_id", "product_version"]),
+        ("customer_id", "dim_customer", ["customer_id", "customer_version"]),
+        ("employee_id", "dim_employee", ["employee_id", "employee_version"]),
+        ("channel", "dim_channel", ["channel"]),
+        ("tax_type", "dim_tax", ["tax_type", "tax_pct"]),
     ],
     "fact_inventory": [
-        ("date_key", "date_dimension", ["date_key"], ["date_key"]),
-        ("product_id", "dim_product", ["product_id", "product_version"], ["product_id", "version"]),
-        ("supplier_id", "dim_supplier", ["supplier_id"], ["supplier_id"]),
-        ("location", "dim_location", ["location"], ["location"]),
+        ("date_key", "date_dimension", ["date_key"]),
+        ("product_id", "dim_product", ["product_id", "product_version"]),
+        ("supplier_id", "dim_supplier", ["supplier_id"]),
+        ("location", "dim_location", ["location"]),
     ],
     "fact_shipments": [
-        ("dispatch_key", "date_dimension", ["dispatch_key"], ["date_key"]),
-        ("estimated_key", "date_dimension", ["estimated_key"], ["date_key"]),
-        ("delivered_key", "date_dimension", ["delivered_key"], ["date_key"]),
-        ("customer_id", "dim_customer", ["customer_id", "customer_version"], ["customer_id", "version"]),
-        ("carrier_id", "dim_carrier", ["carrier_id"], ["carrier_id"]),
+        ("dispatch_key", "date_dimension", ["dispatch_key"]),
+        ("estimated_key", "date_dimension", ["estimated_key"]),
+        ("delivered_key", "date_dimension", ["delivered_key"]),
+        ("customer_id", "dim_customer", ["customer_id", "customer_version"]),
+        ("carrier_id", "dim_carrier", ["carrier_id"]),
     ],
     "fact_payments": [
-        ("paid_key", "date_dimension", ["paid_key"], ["date_key"]),
-        ("issued_key", "date_dimension", ["issued_key"], ["date_key"]),
-        ("due_key", "date_dimension", ["due_key"], ["date_key"]),
-        ("customer_id", "dim_customer", ["customer_id", "customer_version"], ["customer_id", "version"]),
-        ("tax_type", "dim_tax", ["tax_type", "tax_pct"], ["tax_type", "tax_pct"]),
+        ("paid_key", "date_dimension", ["paid_key"]),
+        ("issued_key", "date_dimension", ["issued_key"]),
+        ("due_key", "date_dimension", ["due_key"]),
+        ("customer_id", "dim_customer", ["customer_id", "customer_version"]),
+        ("tax_type", "dim_tax", ["tax_type", "tax_pct"]),
     ],
     "fact_commissions": [
-        ("date_key", "date_dimension", ["date_key"], ["date_key"]),
-        ("employee_id", "dim_employee", ["employee_id", "employee_version"], ["employee_id", "version"]),
+        ("date_key", "date_dimension", ["date_key"]),
+        ("employee_id", "dim_employee", ["employee_id", "employee_version"]),
     ],
 }
 
 
-def warehouse_foreign_keys(wh: Warehouse) -> DataFrame:
+def warehouse_foreign_keys(wh: Warehouse, facts: list[str] | None = None) -> DataFrame:
     """Fact rows whose non-NULL dimension reference has no dimension row, per fact and role."""
-    frames = []
-    for fact, refs in FACT_REFERENCES.items():
-        f = wh.table(fact)
-        for role, dim, fcols, dcols in refs:
-            d = wh.table(dim).select(*[F.col(dc).alias(fc) for fc, dc in zip(fcols, dcols)]).distinct()
-            rows = f.select(*fcols).filter(F.col(role).isNotNull())
-            bad = rows.join(d, fcols, "left_anti").agg(F.count(F.lit(1)).alias("orphans"))
-            frames.append(bad.select(F.lit(fact).alias("fact"), F.lit(role).alias("role"),
-                                     F.col("orphans").cast("long")))
-    return union_all(frames)
+    references = {fact: FACT_REFERENCES[fact] for fact in facts or FACT_REFERENCES}
+    used = {dim for refs in references.values() for _, dim, _ in refs}
+    found = count_orphans({fact: (wh.table(fact), refs) for fact, refs in references.items()},
+                          {dim: (wh.table(dim), key) for dim, key in DIMENSION_KEYS.items() if dim in used})
+    return found.select(F.col("table_name").alias("fact"), F.col("column_name").alias("role"), "orphans")
 
 
 # --------------------------------------------------------------------------
 # Quarantine for strict loads
 
 
-def _list_rule(field: str, predicate: str) -> F.Column:
-    """True when some element of a list column fails ``predicate`` (written on the element's fields)."""
-    lambda_sql = predicate
-    for name in ("quantity", "minimum", "amount", "year", "quarter"):
-        lambda_sql = lambda_sql.replace(name, f"x.{name}")
-    return F.expr(f"exists({field}, x -> NOT coalesce({lambda_sql}, true))")
-
-
 def row_violations(table: str) -> list[tuple[str, F.Column]]:
     """(rule, condition true on an offending row) for the row-level rules of one source table."""
     rules = []
@@ -456,7 +436,8 @@ def row_violations(table: str) -> list[tuple[str, F.Column]]:
     for rule, (t, field, predicate) in RANGE_RULES.items():
         if t != table:
             continue
-        bad = _list_rule(field, predicate) if field else ~F.coalesce(F.expr(predicate), F.lit(True))
+        bad = (F.expr(f"exists({field}, x -> NOT coalesce({predicate}, true))") if field
+               else ~F.coalesce(F.expr(predicate), F.lit(True)))
         rules.append((rule, bad))
     return rules
 

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal as D
+
 import pytest
 
 from starloom.plans import checks as C
+from starloom.plans import dimensions as dims
 from starloom.plans.warehouse import Warehouse
 from starloom.sources.catalog import SourceSet
+from starloom.sources.schemas import SOURCE_SCHEMAS
 from starloom.sources.sinks import read_snapshot
 
 
@@ -29,18 +34,99 @@ def test_domains_find_case_and_accent_variants(spark, sf01):
     assert all(v not in ("entrada", "Almacén Ceuta") for _, _, v in bad)
 
 
-def test_range_rules_on_hand_made_rows(spark, tmp_path):
-    # made-up order lines: one bad quantity, one NULL-free repeat, one bad price
-    root = str(tmp_path)
-    rows = [(1, 1, 1, 0, "1.00", "4.00"), (1, 1, 1, 0, "1.00", "4.00"), (2, 1, 1, 3, "-1.00", "4.00")]
-    spark.createDataFrame(rows, "line_id long, order_id long, product_id long, quantity int, unit_price string, "
-                                "tax_rate_pct string").selectExpr(
-        "line_id", "order_id", "product_id", "quantity", "cast(unit_price as decimal(10,2)) unit_price",
-        "cast(tax_rate_pct as decimal(5,2)) tax_rate_pct").write.parquet(f"{root}/order_lines.parquet")
-    src = SourceSet(spark, root)
-    lines = src.table("order_lines")
-    assert lines.count() == 2
-    assert lines.filter("NOT (quantity > 0)").count() == 1
+class HandMade(SourceSet):
+    """Source tables with the rows given as dicts; columns left out are NULL, tables left out empty."""
+
+    def __init__(self, spark, **tables):
+        super().__init__(spark, "")
+        self.tables = tables
+
+    def raw(self, name):
+        return self.spark.createDataFrame(self.tables.get(name, []), SOURCE_SCHEMAS[name])
+
+
+def failing(report, value):
+    """The report's non-zero counts by their rule's names."""
+    return {tuple(row)[:-1]: row[value] for row in report.collect() if row[value]}
+
+
+def test_range_rules_count_rows_and_list_elements(spark):
+    line = {"line_id": 1, "quantity": 0, "unit_price": D("1.00")}
+    src = HandMade(
+        spark,
+        order_lines=[line, line, {"line_id": 2, "quantity": None, "unit_price": D("-1.00")}, {"line_id": 3, "quantity": -4}],
+        product_master=[{"product_id": 1, "stock": [{"quantity": -1, "minimum": -1}, {"quantity": -2, "minimum": None}, None]},
+                        {"product_id": 2, "stock": None, "cost": {"unit_cost": D("0.00")}}],
+        employee_master=[{"employee_id": 1, "targets": [{"year": 2019, "quarter": 5, "amount": D("1.00")}]}])
+    assert failing(C.validate_ranges(src), "violations") == {
+        ("order_lines.quantity > 0",): 2, ("order_lines.unit_price > 0",): 1, ("product_master.stock.quantity >= 0",): 2,
+        ("product_master.stock.minimum >= 0",): 1, ("product_master.cost.unit_cost > 0",): 1,
+        ("employee_master.targets.year >= 2020",): 1, ("employee_master.targets.quarter between 1 and 4",): 1}
+
+
+def test_lengths_count_characters_not_bytes(spark):
+    src = HandMade(spark, customer_master=[{"customer_id": 1, "phone": "é" * 20}, {"customer_id": 2, "phone": "é" * 21}],
+                   shipments=[{"shipment_id": 1, "customs": [{"declaration_no": "x" * 51}, {"declaration_no": "x" * 99},
+                                                             {"declaration_no": "x" * 50}, None]},
+                              {"shipment_id": 2, "customs": None}])
+    assert failing(C.validate_lengths(src), "violations") == {
+        ("customer_master", "phone"): 1, ("shipments", "customs.declaration_no"): 2}
+
+
+def test_references_count_distinct_rows_without_parent(spark):
+    payment = {"payment_id": 1, "invoice_id": 8}
+    src = HandMade(spark, invoices=[{"invoice_id": 7}, {"invoice_id": 9, "customer_id": 1}],
+                   payments=[payment, payment, {"payment_id": 2, "invoice_id": 7}, {"payment_id": 3}, {"payment_id": 4, "invoice_id": 8}],
+                   product_master=[{"product_id": 1, "cost": {"supplier_id": 5}}, {"product_id": 2, "cost": None}])
+    assert failing(C.validate_references(src), "orphans") == {
+        ("payments.invoice_id", "invoices"): 2, ("invoices.customer_id", "customer_master"): 1,
+        ("product_master.cost.supplier_id", "supplier_master"): 1}
+
+
+def test_keys_count_values_of_several_rows(spark):
+    day = dt.date(2024, 1, 1)
+    copy = {"customer_id": 1, "email": "a", "tax_id": None, "extracted_on": day}
+    src = HandMade(spark, customer_master=[copy, copy, {"customer_id": 2, "email": "a", "tax_id": None, "extracted_on": day}],
+                   shipments=[{"shipment_id": 1, "order_id": 5}, {"shipment_id": 1, "order_id": 5}, {"shipment_id": 2, "order_id": 5}])
+    assert failing(C.validate_keys(src), "violations") == {
+        ("customer_master", "email,extracted_on"): 1, ("shipments", "shipment_id"): 1, ("shipments", "order_id"): 1}
+
+
+def test_foreign_keys_find_orphans_of_every_kind(spark):
+    fact = spark.createDataFrame([(20240101, 1, 1, None, "Almacén Ceuta"), (20240101, 1, 2, 9, "Almacén Ceuta"),
+                                  (1, 1, None, 9, None), (None, None, 1, 4, "elsewhere")],
+                                 "date_key int, product_id long, product_version int, supplier_id long, location string")
+    wh = Warehouse.from_tables(spark, {
+        "fact_inventory": fact, "date_dimension": dims.date_dimension(spark), "dim_location": dims.dim_location(spark),
+        "dim_product": spark.createDataFrame([(1, 1)], "product_id long, version int"),
+        "dim_supplier": spark.createDataFrame([(4,)], "supplier_id int")})
+    got = {r.role: r.orphans for r in C.warehouse_foreign_keys(wh, ["fact_inventory"]).collect()}
+    assert got == {"date_key": 1, "product_id": 2, "supplier_id": 2, "location": 1}
+
+
+def test_rejects_name_the_first_lookup_that_failed(spark):
+    day, at = dt.date(2024, 1, 1), dt.datetime(2024, 1, 1)
+    src = HandMade(
+        spark,
+        product_master=[{"product_id": 1, "extracted_on": day}], customer_master=[{"customer_id": 1, "extracted_on": day}],
+        employee_master=[{"employee_id": 1, "extracted_on": day}],
+        order_headers=[{"order_id": 1, "customer_id": 1, "employee_id": 1, "changed_at": at},
+                       {"order_id": 2, "customer_id": 2, "employee_id": 2, "changed_at": at},
+                       {"order_id": 3, "customer_id": 1, "employee_id": None, "changed_at": at}],
+        order_lines=[{"line_id": i, "order_id": order, "product_id": product}
+                     for i, (order, product) in enumerate([(1, 1), (9, 9), (2, 9), (2, 1), (3, 1)])],
+        stock_moves=[{"move_id": 1, "product_id": 1, "location": "Almacén Ceuta"}, {"move_id": 2, "product_id": 1, "location": "x"},
+                     {"move_id": 3, "product_id": 2, "location": "x"}],
+        shipments=[{"shipment_id": 1, "order_id": 1, "carrier_id": 3}, {"shipment_id": 2, "order_id": 2}, {"shipment_id": 3, "order_id": 9}],
+        invoices=[{"invoice_id": 1, "customer_id": 1}, {"invoice_id": 2}],
+        payments=[{"payment_id": i, "invoice_id": i} for i in (1, 2, 3)],
+        commissions=[{"commission_id": 1, "employee_id": 1}, {"commission_id": 2, "employee_id": 2}])
+    got = {tuple(r) for r in C.load_rejects(Warehouse(spark, src=src)).collect()}
+    assert got == {
+        ("fact_sales", 1, "order"), ("fact_sales", 2, "product"), ("fact_sales", 3, "customer"), ("fact_sales", 4, "employee"),
+        ("fact_inventory", 2, "location"), ("fact_inventory", 3, "product"),
+        ("fact_shipments", 1, "carrier"), ("fact_shipments", 2, "customer"), ("fact_shipments", 3, "order"),
+        ("fact_payments", 2, "customer"), ("fact_payments", 3, "invoice"), ("fact_commissions", 2, "employee")}
 
 
 def test_type2_history_is_consistent(wh):
@@ -48,7 +134,6 @@ def test_type2_history_is_consistent(wh):
 
 
 def test_history_check_detects_overlaps(spark):
-    import datetime as dt
     dim = spark.createDataFrame([
         (1, 1, dt.date(2023, 1, 1), dt.date(2023, 12, 31), False),
         (1, 2, dt.date(2023, 6, 1), dt.date(9999, 12, 31), True),      # overlaps version 1

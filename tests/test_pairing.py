@@ -48,12 +48,16 @@ def warehouse(spark, sales=(), ships=(), moves=()):
     prod = spark.createDataFrame([(1, 1, "Cables", "Cable", None, None, True), (2, 1, "Cables", "Plug", None, None, True)],
                                  "product_id long, version int, category string, name string, "
                                  "supplier_name string, supplier_country string, is_current boolean")
+    snow = spark.createDataFrame([(1, 1, 7, 3, "Cable"), (2, 1, 7, None, "Plug")],
+                                 "product_id long, version int, category_id long, supplier_id long, name string")
     carrier = spark.createDataFrame([(1, "Rapid", "express")], "carrier_id long, name string, service_type string")
     return Warehouse.from_tables(spark, {
         "fact_sales": spark.createDataFrame(list(sales), SALES_SCHEMA).select(*SALES_COLUMNS),
         "fact_shipments": spark.createDataFrame(list(ships), SHIP_SCHEMA).select(*SHIPMENT_COLUMNS),
         "fact_inventory": spark.createDataFrame(list(moves), INV_SCHEMA).select(*INVENTORY_COLUMNS),
         "dim_customer": cust, "dim_product": prod, "dim_carrier": carrier,
+        "dim_product_snowflake": snow, "dim_category": spark.createDataFrame([(7, "Wires")], "category_id long, name string"),
+        "dim_supplier": spark.createDataFrame([(3, "Acme", "Spain")], "supplier_id long, name string, country string"),
         "date_dimension": dims.date_dimension(spark), "dim_tax": dims.dim_tax(spark),
     })
 
@@ -114,3 +118,29 @@ def test_home_province_is_left_out(spark):
     wh = warehouse(spark, sales=[sale(1, 10, customer=1), sale(2, 11, customer=2)])
     assert {r.province for r in R.discount_impact(wh).collect()} == {"Madrid"}
     assert {r.province for r in A.discount_impact_across(wh).collect()} == {"Madrid"}
+
+
+def test_snowflake_reports_take_names_from_the_sub_dimensions(spark):
+    wh = warehouse(spark, sales=[sale(1, 10, qty=2), sale(2, 11, qty=3, net="50.00", margin="-10.00", product=2)])
+    margin = ("Wires", "IPSI", D("150.00"), D("0.00"), D("40.00"))
+    assert [tuple(r) for r in R.margin_by_category_tax_snowflake(wh).collect()] == [margin]
+    row = R.margin_pct_by_category_tax_snowflake(wh).first()
+    assert (row.category, row.net, row.margin, row.margin_pct) == ("Wires", D("150.00"), D("40.00"), D("26.67"))
+    assert [tuple(r) for r in R.sales_by_category_snowflake(wh).collect()] == [("Wires", D("150.00"))]
+    assert [tuple(r) for r in R.units_by_supplier_product_snowflake(wh).collect()] == [("Acme", "Spain", "Cable", 2)]
+    star = {tuple(r) for r in R.units_by_supplier_product(wh).collect()}
+    assert star == {(None, None, "Cable", 2), (None, None, "Plug", 3)}
+
+
+def test_customs_delay_by_weekday_is_the_mean_over_shipments(spark):
+    wh = warehouse(spark, ships=[ship(1, 10, hours="4.00"), ship(2, 11, hours="1.00"), ship(3, 12, hours="0.00")])
+    # 6 January 2024 was a Saturday.
+    assert [tuple(r) for r in A.customs_delay_by_weekday(wh).collect()] == [("Rapid", 6, 3, D("1.67"))]
+
+
+def test_discount_impact_averages_lines_and_counts_shipments_once(spark):
+    wh = warehouse(spark, sales=[sale(1, 10, discount="5.00"), sale(2, 11, discount="8.00"), sale(3, 11, discount="8.00")],
+                   ships=[ship(1, 11)])
+    row = A.discount_impact_across(wh).first()
+    assert (row.orders, row.avg_discount, row.net, row.margin, row.freight, row.net_margin) == (
+        2, D("6.50"), D("300.00"), D("150.00"), D("10.00"), D("140.00"))
