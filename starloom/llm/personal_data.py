@@ -40,27 +40,43 @@ PART = r"^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])$"
 CUES = r"(?i)(?:tel|phone|mobile|fax|call|mail|contact|card|visa|ip|host|address)\W*$"
 # Number of values of each feature of a proposed span.
 FEATURES = {"at": 2, "digits": 21, "groups": 6, "dots": 5, "plus": 2, "brackets": 2, "before": 4, "after": 4, "cue": 2}
+BLOCK = 256
 TREES, DEPTH, RATE = 30, 3, 0.3
 CONFIRMED = 0.98  # least share of selected spans that the rules confirm on held-out documents
 
 
+def totals_before(sizes: Column) -> Column:
+    """For each of an array's numbers, the sum of those before it.
+
+    An array grows by being copied, so totals are made in blocks first; a text with very many
+    matches thus takes time in proportion to them.
+    """
+    def sums(numbers: Column) -> Column:
+        start = F.struct(F.lit(0).alias("total"), F.expr("cast(array() as array<int>)").alias("before"))
+        return F.aggregate(numbers, start, lambda done, size: F.struct(
+            (done["total"] + size).alias("total"), F.concat(done["before"], F.array(done["total"])).alias("before")))
+
+    blocks = F.transform(F.sequence(F.lit(0), F.floor(F.size(sizes) / BLOCK).cast("int")),
+                         lambda nth: sums(F.slice(sizes, nth * BLOCK + 1, F.lit(BLOCK))))
+    firsts = sums(F.transform(blocks, lambda block: block["total"]))["before"]
+    return F.flatten(F.zip_with(blocks, firsts, lambda block, first: F.transform(block["before"], lambda total: total + first)))
+
+
 def found_spans(found: Column, gaps: Column) -> Column:
     """Matches with start, end (code points), text and the characters around them.
 
     ``found`` holds a pattern's matches and ``gaps`` the texts between them.
     """
-    zipped = F.arrays_zip(found.alias("match"), F.slice(gaps, F.lit(1), F.size(found)).alias("gap"),
-                          F.slice(gaps, F.lit(2), F.size(found)).alias("next"))
-
-    def add(done, one):
-        start = done["at"] + F.length(one["gap"])
-        end = start + F.length(one["match"])
-        span = F.struct(start.alias("start"), end.alias("end"), one["match"].alias("text"),
-                        F.right(one["gap"], F.lit(16)).alias("before"), F.left(one["next"], F.lit(1)).alias("after"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
-
-    none = F.expr("cast(array() as array<struct<start: int, end: int, text: string, before: string, after: string>>)")
-    return F.aggregate(zipped, F.struct(F.lit(0).alias("at"), none.alias("spans")), add)["spans"]
+    behind = F.slice(gaps, F.lit(1), F.size(found))
+    sizes = F.zip_with(found, behind, lambda match, gap: F.length(match) + F.length(gap))
+    # As the entry of an array, the sizes are worked out once and not once per block.
+    before = F.get(F.transform(F.array(sizes), totals_before), F.lit(0))
+    zipped = F.arrays_zip(found.alias("match"), behind.alias("gap"), F.slice(gaps, F.lit(2), F.size(found)).alias("next"),
+                          before.alias("at"))
+    return F.transform(zipped, lambda one: F.struct(
+        (one["at"] + F.length(one["gap"])).alias("start"),
+        (one["at"] + F.length(one["gap"]) + F.length(one["match"])).alias("end"), one["match"].alias("text"),
+        F.right(one["gap"], F.lit(16)).alias("before"), F.left(one["next"], F.lit(1)).alias("after")))
 
 
 def holds(kind: str, text: Column) -> Column:
