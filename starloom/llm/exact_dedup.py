@@ -36,19 +36,20 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
     Returns one row per row of ``docs``: doc_id, keep_id, group_size, kept and text_sha256
     (of the normalised text). Rows that repeat a doc_id count as copies and are all marked
-    kept if their doc_id stays. An empty table gives an empty result.
+    kept if their doc_id stays. A null doc_id is an id like any other, and the smallest. An
+    empty table gives an empty result.
     """
     text = lower_ascii(F.col("text"))
     rows = docs.select("doc_id", text.alias("text")) \
         .select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"), F.xxhash64("text").alias("check"))
     return rows.join(duplicate_groups(docs), ["digest", "check"]).select(
-        "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"),
+        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"))
 
 
 def keep_ids(docs: DataFrame, ids: DataFrame, column: str) -> DataFrame:
     """The documents whose doc_id is in ``ids``, each once, with all their columns."""
-    wanted: Column = F.col("doc_id") == F.col("wanted_doc_id")
+    wanted: Column = F.col("doc_id").eqNullSafe(F.col("wanted_doc_id"))
     return docs.join(ids.select(F.col(column).alias("wanted_doc_id")), wanted, "left_semi").dropDuplicates(["doc_id"])
 
 

@@ -167,6 +167,6 @@ def mix(docs: DataFrame, **options) -> DataFrame:
                                 F.col("mix_draw.words").cast("int")), " ")
     text = F.when(F.col("mix_draw.words") < F.col("mix_size"), part).otherwise(F.col("text"))
     return docs.dropDuplicates(["doc_id"]).join(
-        drawn.withColumnRenamed("size", "mix_size"), F.col("doc_id") == F.col("mix_doc")) \
+        drawn.withColumnRenamed("size", "mix_size"), F.col("doc_id").eqNullSafe(F.col("mix_doc"))) \
         .withColumn("text", text) \
         .select(*docs.columns, F.col("mix_draw.shard").alias("mix_shard"), F.col("mix_draw.place").alias("mix_place"))

@@ -199,8 +199,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     linked at a Jaccard similarity of ``percent`` hundredths or more. Returns per row of
     ``docs``: doc_id, n_shingles, component_id (smallest doc_id reachable over links) and
     kept (doc_id is the component_id). Texts that are null or hold no word link with
-    nothing. Rows that repeat a doc_id should hold one text. An empty table gives an empty
-    result.
+    nothing. Rows that repeat a doc_id should hold one text; one without a doc_id links only
+    with equal texts. An empty table gives an empty result.
     """
     signed = durable(signatures(docs))
     classes = durable(signed.where("set_hash is not null").groupBy("set_hash", "n_shingles", "registers")
@@ -232,7 +232,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     linked = connected_components(links).select(F.col("node").alias("class_id"), "component")
     component = F.coalesce("component", "class_id")
     return members.join(linked, "class_id", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
+        "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:

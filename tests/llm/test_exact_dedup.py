@@ -34,3 +34,11 @@ def test_survivors_keep_their_columns(spark):
 
 def test_empty_table(spark):
     assert exact_duplicates(rows(spark).limit(0)).count() == 0
+
+
+def test_a_document_without_id_stays_unless_it_is_a_copy(spark):
+    docs = spark.createDataFrame([(None, "a"), (1, "b")], "doc_id long, text string")
+    assert {(r.doc_id, r.keep_id, r.kept) for r in exact_duplicates(docs).collect()} == {(None, None, True), (1, 1, True)}
+    assert drop_duplicates(docs).count() == 2
+    copy = spark.createDataFrame([(1, "A")], "doc_id long, text string")
+    assert {r.doc_id for r in drop_duplicates(docs.unionAll(copy).where("text <> 'b'")).collect()} == {1}

@@ -62,3 +62,8 @@ def test_mixed_texts_hold_the_planned_words_and_columns(spark):
 def test_empty_table(spark):
     assert plan_mix(spark.createDataFrame([], SCHEMA)).count() == 0
     assert mix(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_a_document_without_id_is_mixed_in(spark):
+    docs = spark.createDataFrame([(None, "a b", "s", 1), (1, "c", "s", 1)], SCHEMA)
+    assert {r.text for r in mix(docs, targets=raised_targets).collect()} == {"a b", "c"}

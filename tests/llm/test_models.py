@@ -136,3 +136,10 @@ def test_rules_for_personal_data_match_plain_searches(spark):
                        for m in re.finditer(p, texts[row.doc_id] or "") if holds(kind, m[0]))
         assert [(s.kind, s.start, s.end) for s in row.spans if s.by_rule] == [(k, a, b) for a, _, k, b in found], texts[row.doc_id]
     assert personal_data(docs.limit(0)).count() == 0
+
+
+def test_places_in_a_text_with_very_many_numbers(spark):
+    text = " ".join(f"n{i}" for i in range(20_000)) + " 1.2.3.4"
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    spans = [s for s in personal_data(docs).first().spans if s.by_rule]
+    assert [(s.kind, text[s.start:s.end]) for s in spans] == [("ip", "1.2.3.4")]

@@ -57,6 +57,8 @@ def test_one_document_of_each_group_stays_and_an_empty_table_is_empty(spark):
     docs = spark.createDataFrame([(1, "a b c"), (2, "A b c"), (3, None), (4, "")], "doc_id long, text string")
     assert sorted(r.doc_id for r in drop_near_duplicates(docs).collect()) == [1, 3, 4]
     assert near_duplicates(docs.limit(0)).count() == 0
+    nameless = spark.createDataFrame([(None, "x y z"), (5, "p q")], "doc_id long, text string")
+    assert drop_near_duplicates(nameless).count() == 2
 
 
 def test_components_of_a_long_path_a_star_and_a_loop(spark):
