@@ -3,8 +3,10 @@
 The n-grams of all texts are exploded, counted in tables that are partitioned by hash, and
 joined back to the texts, whose scores are sums over their n-grams. To keep this narrow,
 texts are handled in blocks of bounded size: a block asks for each of its different
-n-grams once, as a run of sorted hashes per partition, and gets back a run of counts.
-However common an n-gram is, a partition sees it once per block.
+n-grams once, as a run of sorted hashes per partition, and gets back a run with their
+counts in all other blocks. However common an n-gram is, a partition sees it once per block.
+Most n-grams of several words stand in one block only, so runs travel as compressed
+differences and counts, which takes about two thirds of their plain size.
 
 A text's own n-grams are taken off the counts before it is scored, so that it is judged by
 the rest of the corpus and not by itself.
@@ -36,6 +38,17 @@ def ngrams(found: Words, order: int) -> list[tuple[np.ndarray, np.ndarray]]:
     return [(gram, place >= length) for length, gram in enumerate(grams)]
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers, compressed byte by byte of equal rank, as their high bytes are mostly zero."""
+    ranks = np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes()
+    return len(ranks).to_bytes(8, "little") + pa.compress(ranks, codec="zstd", asbytes=True)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    ranks = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(ranks, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+
+
 def _asked(texts: pa.ChunkedArray, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The different n-grams of a block with their counts, and the number of its words."""
     parts = [np.zeros(0, np.uint64)]
@@ -71,7 +84,7 @@ def score_block(docs: pa.Table, grams: np.ndarray, counts: np.ndarray, order: in
     return pa.table({"doc_id": docs["doc_id"], "n_words": pa.array(sizes, pa.int64()), "log_score": pa.array(scores, pa.float64())})
 
 
-def score_texts(docs: DataFrame, order: int = 2) -> DataFrame:
+def score_texts(docs: DataFrame, order: int = 3) -> DataFrame:
     """Stupid-backoff score of every text under the n-grams of all other texts.
 
     Returns per row of ``docs``: doc_id, n_words, log_score (sum of natural logs, 0 without
@@ -92,23 +105,24 @@ def score_texts(docs: DataFrame, order: int = 2) -> DataFrame:
         cuts = np.flatnonzero(np.diff(parts)) + 1
         starts = np.append(0, cuts)
         return pa.table({"block": pa.array([key[0].as_py()] * len(starts), pa.int32()), "part": parts[starts],
-                         "grams": [g.tobytes() for g in np.split(grams, cuts)],
-                         "counts": [c.astype("<u4").tobytes() for c in np.split(counts, cuts)]})
+                         "grams": [packed(np.diff(g, prepend=np.uint64(0))) for g in np.split(grams, cuts)],
+                         "counts": [packed(c) for c in np.split(counts, cuts)]})
 
     def tally(table: pa.Table) -> pa.Table:
-        runs = table["grams"].to_pylist()
-        _, same = np.unique(np.frombuffer(b"".join(runs), np.uint64), return_inverse=True)
-        totals = np.bincount(same, np.frombuffer(b"".join(table["counts"].to_pylist()), "<u4"))[same].astype("<u8")
-        ends = np.cumsum([len(run) // 8 for run in runs])[:-1]
-        return pa.table({"block": table["block"], "part": table["part"], "totals": [t.tobytes() for t in np.split(totals, ends)]})
-
-    def answer(table: pa.Table, totals: pa.Table) -> pa.Table:
-        grams, _ = _asked(table["text"], order)
-        runs = totals.sort_by("part")["totals"].to_pylist()
-        return score_block(table, grams, np.frombuffer(b"".join(runs), "<u8").astype(np.int64), order)
+        runs = [np.cumsum(unpacked(run.as_py()), dtype=np.uint64) for run in table["grams"]]
+        counts = np.concatenate([unpacked(run.as_py()) for run in table["counts"]]).astype(np.int64)
+        ends = np.cumsum([len(run) for run in runs])[:-1]
+        _, same = np.unique(np.concatenate(runs), return_inverse=True)
+        others = np.bincount(same, counts)[same].astype(np.int64) - counts
+        return pa.table({"block": table["block"], "part": table["part"], "others": [packed(o) for o in np.split(others, ends)]})
+
+    def answer(table: pa.Table, tallied: pa.Table) -> pa.Table:
+        grams, counts = _asked(table["text"], order)
+        others = np.concatenate([unpacked(run.as_py()) for run in tallied.sort_by("part")["others"]]).astype(np.int64)
+        return score_block(table, grams, counts + others, order)
 
     asked = dealt.groupBy("block").applyInArrow(ask, "block int, part long, grams binary, counts binary")
-    tallied = asked.groupBy("part").applyInArrow(tally, "block int, part long, totals binary")
+    tallied = asked.groupBy("part").applyInArrow(tally, "block int, part long, others binary")
     scored = dealt.groupBy("block").cogroup(tallied.groupBy("block")).applyInArrow(
         answer, "doc_id long, n_words long, log_score double")
     return scored.withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))

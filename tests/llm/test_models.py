@@ -86,8 +86,10 @@ def test_language_on_held_out_rows(spark):
     assert all(0 <= r.found.score <= 1 for r in found)
 
 
-def test_backoff_scores_match_a_plain_count(spark):
-    texts = ["a b a b c", "a b", "", None, "q", "b c a b z"]
+@pytest.mark.parametrize("options", [{}, {"order": 2}, {"order": 4}])
+def test_backoff_scores_match_a_plain_count(spark, options):
+    texts = ["a b a b c", "a b", "", None, "q", "b c a b z", "c a b a b"]
+    order = options.get("order", 3)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     words = [(t or "").split() for t in texts]
 
@@ -98,15 +100,14 @@ def test_backoff_scores_match_a_plain_count(spark):
                 grams[tuple(ws[j:j + n])] = grams.get(tuple(ws[j:j + n]), 0) + 1
         return grams
 
-    for row in score_texts(docs).collect():
-        one, two = counts(row.doc_id, 1), counts(row.doc_id, 2)
-        total, want = sum(one.values()), 0.0
+    for row in score_texts(docs, **options).collect():
+        grams = [counts(row.doc_id, n) for n in range(1, order + 1)]
+        total, want = sum(grams[0].values()), 0.0
         for j, word in enumerate(words[row.doc_id]):
-            pair = tuple(words[row.doc_id][j - 1:j + 1]) if j else None
-            if pair in two:
-                want += np.log(two[pair] / one[pair[:1]])
-            else:
-                want += np.log(0.4 * one.get((word,), 1) / total)
+            ending = [tuple(words[row.doc_id][j - n + 1:j + 1]) for n in range(1, min(order, j + 1) + 1)]
+            n = max((n for n, gram in enumerate(ending, 1) if gram in grams[n - 1]), default=1)
+            context = grams[n - 2][ending[n - 1][:-1]] if n > 1 else total
+            want += np.log(0.4 ** (order - n) * grams[n - 1].get(ending[n - 1], 1) / context)
         assert row.log_score == pytest.approx(want), row
         assert row.n_words == len(words[row.doc_id])
     assert score_texts(docs.limit(0)).count() == 0
