@@ -21,6 +21,14 @@ def durable(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def row_key(text: Column, *more: str) -> Column:
+    """doc_id, the columns ``more`` and a digest of ``text``: tells rows apart whose doc_id is null or repeated.
+
+    As a struct it is never null itself, and nulls in it equal each other.
+    """
+    return F.struct("doc_id", *more, F.unhex(F.sha2(text, 256)).alias("digest"))
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A-Z only; a null text counts as empty."""
     text = F.coalesce(text, F.lit(""))

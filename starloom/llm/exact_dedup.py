@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.common import lower_ascii
+from starloom.llm.common import lower_ascii, row_key
 
 SALTS = 16
 
@@ -47,12 +47,13 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
         F.lower(F.hex("digest")).alias("text_sha256"))
 
 
-def keep_ids(docs: DataFrame, ids: DataFrame, column: str) -> DataFrame:
-    """The documents whose doc_id is in ``ids``, each once, with all their columns."""
-    wanted: Column = F.col("doc_id").eqNullSafe(F.col("wanted_doc_id"))
-    return docs.join(ids.select(F.col(column).alias("wanted_doc_id")), wanted, "left_semi").dropDuplicates(["doc_id"])
+def keep_rows(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """The documents whose ``key`` is in the column key of ``wanted``, one of each key, with all their columns."""
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), key.alias("key"))
+    return keyed.join(wanted.select("key"), "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` without exact duplicates: of equal texts the one with the largest doc_id stays."""
-    return keep_ids(docs, duplicate_groups(docs), "keep_id")
+    wanted = duplicate_groups(docs).select(F.struct(F.col("keep_id").alias("doc_id"), "digest").alias("key"))
+    return keep_rows(docs, row_key(lower_ascii(F.col("text"))), wanted)

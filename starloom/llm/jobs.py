@@ -27,7 +27,7 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document a mix of 1.5 times the corpus takes, and into which shards."""
-    return plan_mix(documents(spark, root))
+    return plan_mix(documents(spark, root)).drop("key")
 
 
 def shard_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -22,7 +22,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.common import WORD, durable, word_count
+from starloom.llm.common import WORD, durable, row_key, word_count
 
 BLOCKS_PER_SHARD = 4096
 
@@ -94,15 +94,16 @@ def plan_mix(docs: DataFrame, targets: Callable[[dict], dict] = rotating_targets
 
     Returns doc_id, source, size (words), source_size, target (of the source), taken
     (words, repeats counted) and draws: per repeat its number, shard, place (a random
-    number to sort the shard by) and words. The last document of a source's share may be
+    number to sort the shard by) and words, and key (of the row: doc_id, source and a digest
+    of the text). The last document of a source's share may be
     taken in part, so that sources meet their targets to the word. Null and empty texts
     have no words and are never drawn. A null source is a source of its own. Equal seeds
-    give equal mixes. Rows that repeat a doc_id count as one document. An empty table gives
-    an empty plan.
+    give equal mixes. Rows that repeat doc_id, source and text count as one document;
+    different texts may share a doc_id or have none. An empty table gives an empty plan.
     """
     spark = docs.sparkSession
-    sized = durable(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
-                                F.xxhash64(F.lit(seed), "doc_id").alias("place")).dropDuplicates(["doc_id"]))
+    sized = durable(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), row_key(F.col("text"), "source").alias("key"))
+                    .dropDuplicates(["key"]).withColumn("place", F.xxhash64(F.lit(seed), "key")))
     found = {r.source: (r.words, r.n) for r in sized.groupBy("source").agg(
         F.sum("size").alias("words"), F.count("*").alias("n")).collect()}
     sizes = {source: words for source, (words, _) in found.items()}
@@ -124,7 +125,7 @@ def plan_mix(docs: DataFrame, targets: Callable[[dict], dict] = rotating_targets
     runs = placed.groupBy("source", "run").agg(F.sum("size").alias("run_size")) \
         .select(F.col("source").alias("of"), F.col("run").alias("nth"),
                 F.coalesce(F.sum("run_size").over(before), F.lit(0)).alias("run_start"))
-    inside = Window.partitionBy("source", "run").orderBy("place", "doc_id", "size") \
+    inside = Window.partitionBy("source", "run").orderBy("place", "key") \
         .rowsBetween(Window.unboundedPreceding, -1)
     placed = placed.withColumn("start", F.coalesce(F.sum("size").over(inside), F.lit(0))) \
         .join(runs, F.col("source").eqNullSafe(F.col("of")) & (F.col("run") == F.col("nth"))) \
@@ -142,7 +143,7 @@ def plan_mix(docs: DataFrame, targets: Callable[[dict], dict] = rotating_targets
     draws = F.filter(F.transform(repeats, draw), lambda d: d["words"] > 0)
     taken = F.aggregate("draws", F.lit(0).cast("long"), lambda total, d: total + d["words"])
     return placed.withColumn("draws", draws).select(
-        "doc_id", "source", "size", "source_size", "target", taken.alias("taken"), "draws")
+        "doc_id", "source", "size", "source_size", "target", taken.alias("taken"), "draws", "key")
 
 
 def _step(blocks: int) -> int:
@@ -162,11 +163,10 @@ def mix(docs: DataFrame, **options) -> DataFrame:
     :func:`plan_mix`.
     """
     plan = plan_mix(docs, **options)
-    drawn = plan.select(F.col("doc_id").alias("mix_doc"), "size", F.explode("draws").alias("mix_draw"))
+    drawn = plan.select(F.col("key").alias("mix_key"), F.col("size").alias("mix_size"), F.explode("draws").alias("mix_draw"))
     part = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lit(1),
                                 F.col("mix_draw.words").cast("int")), " ")
     text = F.when(F.col("mix_draw.words") < F.col("mix_size"), part).otherwise(F.col("text"))
-    return docs.dropDuplicates(["doc_id"]).join(
-        drawn.withColumnRenamed("size", "mix_size"), F.col("doc_id").eqNullSafe(F.col("mix_doc"))) \
+    return docs.withColumn("mix_key", row_key(F.col("text"), "source")).dropDuplicates(["mix_key"]).join(drawn, "mix_key") \
         .withColumn("text", text) \
         .select(*docs.columns, F.col("mix_draw.shard").alias("mix_shard"), F.col("mix_draw.place").alias("mix_place"))

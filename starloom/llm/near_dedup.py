@@ -24,9 +24,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.common import durable
+from starloom.llm.common import durable, row_key
 from starloom.llm.components import connected_components
-from starloom.llm.exact_dedup import keep_ids
+from starloom.llm.exact_dedup import keep_rows
 from starloom.llm.words import distinct, shingles, words
 
 SHINGLE_WORDS = 5
@@ -236,5 +236,13 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, all columns as they were."""
-    return keep_ids(docs, near_duplicates(docs, percent).where("kept"), "doc_id")
+    """``docs`` with one document of each near-duplicate group, the one with the smallest doc_id, all columns as they were.
+
+    Texts are grouped under a hash of doc_id and text, so that different ones may share a
+    doc_id or have none. Rows that repeat both count as one.
+    """
+    key, name = row_key(F.col("text")), F.xxhash64("doc_id", "text")
+    groups = near_duplicates(docs.select(name.alias("doc_id"), "text"), percent).select(F.col("doc_id").alias("name"), "component_id")
+    wanted = docs.select(name.alias("name"), key.alias("key")).distinct().join(groups.distinct(), "name") \
+        .groupBy("component_id").agg(F.min("key").alias("key"))
+    return keep_rows(docs, key, wanted)

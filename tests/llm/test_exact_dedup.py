@@ -42,3 +42,9 @@ def test_a_document_without_id_stays_unless_it_is_a_copy(spark):
     assert drop_duplicates(docs).count() == 2
     copy = spark.createDataFrame([(1, "A")], "doc_id long, text string")
     assert {r.doc_id for r in drop_duplicates(docs.unionAll(copy).where("text <> 'b'")).collect()} == {1}
+
+
+def test_different_texts_stay_under_one_null_or_repeated_id(spark):
+    docs = spark.createDataFrame([(None, "a b"), (None, "c d"), (None, None), (5, "e f"), (5, "g h"), (9, "e f"), (5, "g h")], "doc_id long, text string")
+    assert sorted(str(tuple(r)) for r in drop_duplicates(docs).collect()) == [
+        "(5, 'g h')", "(9, 'e f')", "(None, 'a b')", "(None, 'c d')", "(None, None)"]

@@ -67,3 +67,8 @@ def test_empty_table(spark):
 def test_a_document_without_id_is_mixed_in(spark):
     docs = spark.createDataFrame([(None, "a b", "s", 1), (1, "c", "s", 1)], SCHEMA)
     assert {r.text for r in mix(docs, targets=raised_targets).collect()} == {"a b", "c"}
+
+
+def test_different_texts_under_one_null_or_repeated_id_are_all_mixed_in(spark):
+    docs = spark.createDataFrame([(None, "a b", "s", 1), (None, "c", "s", 1), (5, "d", "s", 1), (5, "e", "s", 1), (5, "e", None, 1)], SCHEMA)
+    assert {(r.text, r.source) for r in mix(docs, targets=raised_targets).collect()} == {(r.text, r.source) for r in docs.collect()}

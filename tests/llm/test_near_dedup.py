@@ -66,3 +66,9 @@ def test_components_of_a_long_path_a_star_and_a_loop(spark):
     random.Random(1).shuffle(edges)
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {i: 10 for i in range(10, 41)} | {i: 100 for i in range(100, 130)} | {7: 7}
+
+
+def test_different_texts_stay_under_one_null_or_repeated_id(spark):
+    docs = spark.createDataFrame([(None, "a b"), (None, "c d"), (None, None), (5, "e f"), (5, "g h"), (9, "e f"), (5, "g h")], "doc_id long, text string")
+    assert sorted(str(tuple(r)) for r in drop_near_duplicates(docs).collect()) == [
+        "(5, 'e f')", "(5, 'g h')", "(None, 'a b')", "(None, 'c d')", "(None, None)"]
