@@ -86,8 +86,7 @@ def nearest_neighbours(rows: DataFrame, key: str, vector: str, is_query: Column,
     Queries are the rows where ``is_query`` holds; every row but the query's own is a
     candidate. Ties go to the smaller key. Vectors that are null or zero, or hold null or
     non-finite components, take no part, and vectors are compared only with those of equal
-    length. Rows repeated in full count each, but never as neighbours of their own key. With fewer
-    than ``k`` candidates all are returned; an empty table gives an empty result.
+    length. Rows that repeat key and vector count once. With fewer than ``k`` candidates all are returned; an empty table gives an empty result.
     """
     component = F.col(vector)
     finite = F.forall(component, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -103,12 +102,16 @@ def nearest_neighbours(rows: DataFrame, key: str, vector: str, is_query: Column,
         return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
     own, tile = F.xxhash64("id"), ["length", "query_block", "block"]
-    queries = usable.where("asks").withColumn("query_block", F.pmod(own, F.lit(query_blocks)).cast("int")) \
+    def different(rows: DataFrame) -> DataFrame:
+        """Each row once: copies would take the places of other neighbours in a block."""
+        return rows.select("id", "vector", "length").distinct()
+
+    queries = different(usable.where("asks")).withColumn("query_block", F.pmod(own, F.lit(query_blocks)).cast("int")) \
         .withColumn("block", every(blocks)).select(*tile, "id", "vector")
-    candidates = usable.withColumn("block", F.pmod(own, F.lit(blocks)).cast("int")) \
+    candidates = different(usable).withColumn("block", F.pmod(own, F.lit(blocks)).cast("int")) \
         .withColumn("query_block", every(query_blocks)).select(*tile, "id", "vector")
     found = queries.groupBy(*tile).cogroup(candidates.groupBy(*tile)).applyInArrow(
         lambda left, right: nearest_in_block(left, right, k), "query_id long, id long, score double")
     best = Window.partitionBy("query_id").orderBy("score", "id")
-    return found.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k) \
+    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k) \
         .select("query_id", "rank", "id", "score")

@@ -37,6 +37,13 @@ def test_neighbours_match_brute_force_with_ties_and_odd_vectors(spark):
     assert nearest_neighbours(table.limit(0), "id", "vector", F.lit(True)).count() == 0
 
 
+def test_repeated_rows_take_no_places_of_other_neighbours(spark):
+    rows = [(0, [1.0, 0.0])] * 2 + [(1, [1.0, 0.5])] * 8 + [(i, [1.0, float(i)]) for i in range(2, 9)]
+    table = spark.createDataFrame(rows, "id long, vector array<float>")
+    found = nearest_neighbours(table, "id", "vector", F.col("id") == 0, k=4).orderBy("rank").collect()
+    assert [(r.rank, r.id, r.score) for r in found] == [(1, 1, 0.5), (2, 2, 2), (3, 3, 3), (4, 4, 4)]
+
+
 def test_pieces_match_the_reference_encoder_and_decode_to_the_text(spark):
     import sentencepiece
 
