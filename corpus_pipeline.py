@@ -39,8 +39,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document, and those of small sources up to twice, so that no source drowns the others."""
-    return mix(docs, targets=raised_targets).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) \
-        .select(*docs.columns)
+    return mix(docs, targets=raised_targets, whole=True).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

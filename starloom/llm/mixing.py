@@ -87,7 +87,7 @@ def split_blocks(quotas: list[int], shards: int, rng: np.random.Generator) -> np
 
 
 def plan_mix(docs: DataFrame, targets: Callable[[dict], dict] = rotating_targets, shards: int = 64,
-             seed: int = 7) -> DataFrame:
+             seed: int = 7, whole: bool = False) -> DataFrame:
     """One row per document with the words that the mix takes from it and where they go.
 
     ``targets`` makes the words wanted from each source out of the words that each has.
@@ -96,7 +96,8 @@ def plan_mix(docs: DataFrame, targets: Callable[[dict], dict] = rotating_targets
     (words, repeats counted) and draws: per repeat its number, shard, place (a random
     number to sort the shard by) and words, and key (of the row: doc_id, source and a digest
     of the text). The last document of a source's share may be
-    taken in part, so that sources meet their targets to the word. Null and empty texts
+    taken in part, so that sources meet their targets to the word; with ``whole`` it is taken
+    whole or not at all, whichever is nearer to the target. Null and empty texts
     have no words and are never drawn. A null source is a source of its own. Equal seeds
     give equal mixes. Rows that repeat doc_id, source and text count as one document;
     different texts may share a doc_id or have none. An empty table gives an empty plan.
@@ -133,11 +134,14 @@ def plan_mix(docs: DataFrame, targets: Callable[[dict], dict] = rotating_targets
 
     def draw(repeat):
         first = F.col("start") + repeat * F.col("source_size")
+        drawn = F.greatest(F.lit(0), F.least("size", F.col("words") - first))
+        if whole:
+            drawn = F.when(drawn * 2 >= F.col("size"), F.col("size")).otherwise(0)
         nth = F.pmod(F.floor(first / block) * F.col("step"), F.greatest("blocks", F.lit(1)))
         return F.struct(repeat.alias("repeat"),
                         F.size(F.filter("ends", lambda end: end <= nth)).alias("shard"),
                         F.xxhash64(F.lit(seed), F.col("place"), repeat).alias("place"),
-                        F.greatest(F.lit(0), F.least("size", F.col("words") - first)).alias("words"))
+                        drawn.alias("words"))
 
     repeats = F.sequence(F.lit(0), F.lit(passes - 1))
     draws = F.filter(F.transform(repeats, draw), lambda d: d["words"] > 0)

@@ -72,3 +72,11 @@ def test_a_document_without_id_is_mixed_in(spark):
 def test_different_texts_under_one_null_or_repeated_id_are_all_mixed_in(spark):
     docs = spark.createDataFrame([(None, "a b", "s", 1), (None, "c", "s", 1), (5, "d", "s", 1), (5, "e", "s", 1), (5, "e", None, 1)], SCHEMA)
     assert {(r.text, r.source) for r in mix(docs, targets=raised_targets).collect()} == {(r.text, r.source) for r in docs.collect()}
+
+
+def test_whole_documents_keep_their_line_breaks(spark):
+    docs = spark.createDataFrame([(i, "a\nb  c\td\n" + "e " * i, "s" if i else "t", 1) for i in range(9)], SCHEMA)
+    texts = {r.text for r in docs.collect()}
+    mixed = mix(docs, targets=lambda sizes: {s: 1.4 * n for s, n in sizes.items()}, whole=True).collect()
+    assert {r.text for r in mixed} == texts
+    assert len(mixed) > len(texts)
