@@ -7,6 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.llm.alignment import align_tokens, load_vocabularies
+from starloom.llm.collocations import collocations
 from starloom.llm.curve_sharding import shard_along_curve
 from starloom.llm.exact_dedup import exact_duplicates
 from starloom.llm.language import language, train_language
@@ -17,6 +19,7 @@ from starloom.llm.neighbours import nearest_neighbours
 from starloom.llm.personal_data import RULES, personal_data
 from starloom.llm.pieces import load_pieces, round_trip
 from starloom.llm.quality import quality_score, train_quality
+from starloom.llm.word_bpe import encode_words, load_words
 
 GOOD = 0.7  # least quality score of a document worth keeping
 
@@ -105,3 +108,24 @@ def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         "doc_id", *map(count, RULES),
         F.sha2(listed(F.filter("spans", lambda s: s["by_rule"])), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def align_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer cut every document, with a digest of the groups."""
+    folder = os.environ["TOKENIZER_DIR"]
+    vocabularies = load_vocabularies(f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    groups = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return align_tokens(documents(spark, root), vocabularies).withColumn("groups_sha256", groups).drop("groups")
+
+
+def mine_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 strongest phrases of every language."""
+    return collocations(documents(spark, root))
+
+
+def encode_lower_case_words(spark: SparkSession, root: str) -> DataFrame:
+    """Word-end BPE ids of every whole text and what they decode to, as digests."""
+    words = encode_words(F.col("text"), load_words(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"))
+    return documents(spark, root).select("doc_id", words.alias("words")).select(
+        "doc_id", F.expr("octet_length(words.ids) div 4").alias("n_tokens"), F.sha2("words.ids", 256).alias("ids_sha256"),
+        F.sha2("words.decoded", 256).alias("decoded_sha256"))
