@@ -15,17 +15,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans import analyses as A
 from starloom.plans import checks as C
+from starloom.plans import increments as I
 from starloom.plans import loads as L
 from starloom.plans import normalized as N
 from starloom.plans import reports as R
-from starloom.plans.facts import SALES_COLUMNS
-from starloom.plans.warehouse import Warehouse
+from starloom.plans.facts import (
+    COMMISSION_COLUMNS, INVENTORY_COLUMNS, PAYMENT_COLUMNS, SALES_COLUMNS, SHIPMENT_COLUMNS,
+)
+from starloom.plans.warehouse import FACTS, Warehouse
 from starloom.session import fresh_folder
 from starloom.sources.catalog import SourceSet
 from starloom.streaming import sales as S
 
-# Default mark of the incremental load and of the late-change report.
+# Default mark of the incremental sales load and of the late-change report, and that of the other facts' loads.
 DEFAULT_MARK = _dt.datetime(2024, 7, 1, 12, 0, 0)
+FACTS_MARK = _dt.datetime(2023, 7, 1, 12, 0, 0)
 
 
 def _wh(spark: SparkSession, root: str) -> Warehouse:
@@ -335,11 +339,53 @@ def incremental_sales_load(spark: SparkSession, root: str, mark: _dt.datetime =
                            warehouse: str | None = None) -> DataFrame:
     """Load the warehouse as of ``mark``, run the incremental sales load, return the merged fact."""
     target = warehouse or fresh_folder(spark, "warehouse")
-    at_mark = L.prepare_prior_warehouse(spark, root, target, mark)
-    L.incremental_sales_load(spark, SourceSet(spark, root), target, at_mark)
+    at_mark = I.prepare_prior_warehouse(spark, root, target, mark)
+    I.incremental_sales_load(spark, SourceSet(spark, root), target, at_mark)
     return Warehouse.from_path(spark, target).fact_sales.select(*SALES_COLUMNS)
 
 
+def _incremental_fact(spark: SparkSession, root: str, fact: str, mark: _dt.datetime, warehouse: str | None) -> DataFrame:
+    """Load one fact as of ``mark``, run its incremental load, return the merged fact."""
+    target = warehouse or fresh_folder(spark, "warehouse")
+    I.store_prior_fact(spark, root, target, fact, mark)
+    I.incremental_load(spark, SourceSet(spark, root), target, [fact])
+    return Warehouse.from_path(spark, target).table(fact)
+
+
+def incremental_inventory_load(spark: SparkSession, root: str, mark: _dt.datetime = FACTS_MARK,
+                               warehouse: str | None = None) -> DataFrame:
+    """The inventory fact of ``mark`` with all movements since, bound to the product version of their date."""
+    return _incremental_fact(spark, root, "fact_inventory", mark, warehouse).select(*INVENTORY_COLUMNS)
+
+
+def incremental_shipments_load(spark: SparkSession, root: str, mark: _dt.datetime = FACTS_MARK,
+                               warehouse: str | None = None) -> DataFrame:
+    """The shipment fact of ``mark`` with all shipments and deliveries since."""
+    return _incremental_fact(spark, root, "fact_shipments", mark, warehouse).select(*SHIPMENT_COLUMNS)
+
+
+def incremental_payments_load(spark: SparkSession, root: str, mark: _dt.datetime = FACTS_MARK,
+                              warehouse: str | None = None) -> DataFrame:
+    """The payment fact of ``mark`` with all payments since, bound to the customer version of their date."""
+    return _incremental_fact(spark, root, "fact_payments", mark, warehouse).select(*PAYMENT_COLUMNS)
+
+
+def incremental_commissions_load(spark: SparkSession, root: str, mark: _dt.datetime = FACTS_MARK,
+                                 warehouse: str | None = None) -> DataFrame:
+    """The commission fact of ``mark`` with all commissions since, bound to the employee version of their date."""
+    return _incremental_fact(spark, root, "fact_commissions", mark, warehouse).select(*COMMISSION_COLUMNS)
+
+
+def incremental_warehouse_load(spark: SparkSession, root: str, sales_mark: _dt.datetime = DEFAULT_MARK,
+                               mark: _dt.datetime = FACTS_MARK, warehouse: str | None = None) -> DataFrame:
+    """Bring all five facts up to date from their marks; returns what each load did."""
+    target = warehouse or fresh_folder(spark, "warehouse")
+    for fact in FACTS:
+        I.store_prior_fact(spark, root, target, fact, sales_mark if fact == "fact_sales" else mark)
+    done = I.incremental_load(spark, SourceSet(spark, root), target)
+    return spark.createDataFrame(done, "fact_name string, prior_rows long, inserted long, matched long, total_rows long")
+
+
 def stream_sales_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Stream the order lines and order states into the sales fact; return the fact."""
     return S.stream_sales_load(spark, root, target or fresh_folder(spark, "sales-stream"))

@@ -28,6 +28,7 @@ from starloom.llm.words import mixed
 BLOCK_WORDS = 2_000_000
 PART_BYTES = 24 << 20  # text whose runs meet in one part
 SPAN_BYTES = 1 << 20
+SHARES = 256  # shares of a language's phrases that are ranked on their own first
 UNKNOWN_LANGUAGE = "und"
 NOTHING, BREAK = 0, 1  # numbers of the empty word and of a border between pieces
 BORDERS = bytes.maketrans(b".,;:!?\x0a\x0b\x0c\x0d\x09", b"\n" * 10 + b" ")
@@ -103,7 +104,7 @@ class Block:
                                 packed(local[2 * len(counts):])], "counts": packed(counts)}
 
 
-def phrase_counts(docs: DataFrame, least: int, longest: int = 3) -> DataFrame:
+def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     """lang, phrase (up to three words) and n, its occurrences, if at least ``least``; the row without phrase counts all words."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + size // PART_BYTES
@@ -187,7 +188,11 @@ def collocations(docs: DataFrame, least: int = 10, most: int = 2000, covered: in
         return F.struct(score.alias("score"), F.lit(after).alias("after"), F.col(left).alias("l"), F.col(right).alias("r"))
 
     lowest = F.least(cut(1, "n_first", "n_tail"), cut(2, "n_head", "n_last"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return phrases.withColumn("cut", lowest).select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score") \
-        .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most).join(words, "lang") \
+    scored = phrases.withColumn("cut", lowest).select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score") \
+        .withColumn("share", F.pmod(F.xxhash64("phrase"), F.lit(SHARES)))
+    # The best of each share first, so that no task ranks all phrases of a language.
+    for group in (["lang", "share"], ["lang"]):
+        order = Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        scored = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+    return scored.join(words, "lang") \
         .select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

@@ -28,10 +28,10 @@ REMEMBERED_WORDS = 1 << 18
 SLICE_ROWS = 256
 
 
-def load_words(tokenizer_file: str) -> str:
+def load_words(tokenizer_file: str) -> dict:
     """Read a tokenizer file (JSON) with byte-pair merges."""
     with open(tokenizer_file, encoding="utf-8") as file:
-        return file.read()
+        return json.load(file)
 
 
 def byte_letters() -> list[str]:
@@ -49,7 +49,8 @@ def merge_symbols(symbols: list[str], ranks: dict[tuple[str, str], int], merges:
     number, rank times the word's length plus place, as numbers compare faster than tuples.
     """
     end = len(symbols)
-    queue = [ranks[pair] * end + at for at, pair in enumerate(zip(symbols, symbols[1:])) if pair in ranks]
+    found = map(ranks.get, zip(symbols, symbols[1:]))
+    queue = [rank * end + at for at, rank in enumerate(found) if rank is not None]
     heapify(queue)
     before, after = list(range(-1, end - 1)), list(range(1, end + 1))
     while queue:
@@ -74,21 +75,22 @@ def merge_symbols(symbols: list[str], ranks: dict[tuple[str, str], int], merges:
     return [symbol for symbol in symbols if symbol]
 
 
-def word_encoder(model: str) -> Callable[[str], list[int]]:
+def word_encoder(model: dict) -> Callable[[str], list[int]]:
     """A function from a text to its ids, without special tokens around it; their names inside the text count as they are."""
     import regex
     from tokenizers import Tokenizer
 
-    parsed, library = json.loads(model), Tokenizer.from_str(model)
-    bpe = parsed["model"]
+    bpe = model["model"]
+    # The library is asked for white space and letter classes only, for which it needs no vocabulary.
+    library = Tokenizer.from_str(json.dumps(model | {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}))
     vocabulary, word_end = bpe["vocab"], bpe["end_of_word_suffix"] or ""
     merges = [tuple(pair) for pair in bpe["merges"]]
     ranks = {pair: rank for rank, pair in enumerate(merges)}
-    special = {token["content"]: token["id"] for token in parsed["added_tokens"]}
+    special = {token["content"]: token["id"] for token in model["added_tokens"]}
     names = re.compile(f"({'|'.join(map(re.escape, special))})") if special else None
-    pattern = next(step["pattern"]["Regex"] for step in parsed["pre_tokenizer"]["pretokenizers"] if step["type"] == "Split")
+    pattern = next(step["pattern"]["Regex"] for step in model["pre_tokenizer"]["pretokenizers"] if step["type"] == "Split")
     words = regex.compile(pattern)
-    lowers = [step["type"] for step in parsed["normalizer"]["normalizers"]] == ["NFC", "Replace", "Lowercase"]
+    lowers = [step["type"] for step in model["normalizer"]["normalizers"]] == ["NFC", "Replace", "Lowercase"]
     letters = byte_letters()
 
     @lru_cache(REMEMBERED_WORDS)
@@ -125,15 +127,14 @@ def word_encoder(model: str) -> Callable[[str], list[int]]:
     return encode
 
 
-def word_decoder(model: str) -> Callable[[list[int]], str]:
+def word_decoder(model: dict) -> Callable[[list[int]], str]:
     """A function from ids to their strings in the vocabulary, put together with spaces; special tokens stay."""
-    parsed = json.loads(model)
-    strings = {i: text for text, i in parsed["model"]["vocab"].items()}
-    strings |= {token["id"]: token["content"] for token in parsed["added_tokens"]}
+    strings = {i: text for text, i in model["model"]["vocab"].items()}
+    strings |= {token["id"]: token["content"] for token in model["added_tokens"]}
     return lambda ids: " ".join([strings[i] for i in ids])
 
 
-def encode_words(text: Column, model: str) -> Column:
+def encode_words(text: Column, model: dict) -> Column:
     """A text's ids and what they decode to, as struct<ids binary, decoded string>.
 
     The ids are packed as little-endian 4-byte numbers, the form that training reads from
@@ -154,7 +155,7 @@ def encode_words(text: Column, model: str) -> Column:
     return encode_and_decode.asNondeterministic()(text)
 
 
-def decode_words(ids: Column, model: str) -> Column:
+def decode_words(ids: Column, model: dict) -> Column:
     """The strings of packed ids, as ``encode_words`` gives them. Null stays null."""
     @F.arrow_udf("string")
     def decode_packed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

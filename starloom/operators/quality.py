@@ -17,24 +17,21 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def key_entries(rows: DataFrame, table: str, keys: list[list[str]]) -> DataFrame:
-    """One (table_name, key, value) entry per row and key rule whose parts are all non-NULL.
+def key_text(columns: list[str]) -> Column:
+    """A key's parts as JSON text, instants to the microsecond; NULL where any part is NULL.
 
-    ``value`` is the key's parts as JSON text, instants to the microsecond, so
-    keys of any types share one column and NULL parts never collide (those
-    rows are left out).
+    Keys of any types thus share one column, and NULL parts never collide.
     """
     instant = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
     exact = {"timestampFormat": instant, "timestampNTZFormat": instant}
+    known = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])
+    return F.when(known, F.to_json(F.struct(*[F.col(c) for c in columns]), exact))
 
-    def entry(k: list[str]) -> Column:
-        nonnull = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in k])
-        return F.when(nonnull, F.struct(F.lit(",".join(k)).alias("key"),
-                                        F.to_json(F.struct(*[F.col(c) for c in k]), exact).alias("value")))
 
-    exploded = rows.select(F.explode(F.array(*[entry(k) for k in keys])).alias("_e"))
-    return exploded.filter(F.col("_e").isNotNull()).select(
-        F.lit(table).alias("table_name"), F.col("_e.key").alias("key"), F.col("_e.value").alias("value"))
+def key_entries(rows: DataFrame, table: str, keys: list[list[str]]) -> DataFrame:
+    """One (table_name, key, value) entry per row and key rule whose parts are all non-NULL."""
+    entries = F.array(*[F.struct(F.lit(",".join(k)).alias("key"), key_text(k).alias("value")) for k in keys])
+    return rows.select(F.lit(table).alias("table_name"), F.inline(entries)).filter(F.col("value").isNotNull())
 
 
 def out_of_domain(values: Column, allowed: list[str]) -> Column:

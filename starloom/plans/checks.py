@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from starloom.operators.quality import count_orphans, counted, key_entries, out_of_domain, union_all
+from starloom.operators.quality import count_orphans, counted, key_entries, key_text, out_of_domain, union_all
 from starloom.operators.scd2 import OPEN_END
 from starloom.plans.warehouse import Warehouse
 from starloom.sources.catalog import SourceSet
 from starloom.sources.schemas import MAY_REPEAT, SOURCE_SCHEMAS
+from starloom.sources.sinks import NOTHING_WRITTEN
 
 # --------------------------------------------------------------------------
 # Row counts
@@ -27,8 +28,10 @@ def row_count_audit(src: SourceSet) -> DataFrame:
     for name in sorted(SOURCE_SCHEMAS):
         try:
             df = src.raw(name)
-        except AnalysisException:
-            continue
+        except AnalysisException as error:
+            if error.getCondition() in NOTHING_WRITTEN:
+                continue
+            raise
         frames.append(df.agg(F.count(F.lit(1)).alias("rows"))
                       .select(F.lit(name).alias("table_name"), F.col("rows").cast("long")))
     return union_all(frames).orderBy("table_name")
@@ -97,20 +100,21 @@ DOMAINS = {
 
 
 def validate_domains(src: SourceSet) -> DataFrame:
-    """Values outside each enumeration with the number of distinct rows (or list elements) holding them."""
-    frames = []
-    for (table, col), allowed in DOMAINS.items():
-        df = src.table(table)
-        bad = df.filter(out_of_domain(F.col(col), allowed)).groupBy(F.col(col).alias("value")) \
-            .agg(F.count(F.lit(1)).alias("rows"))
-        frames.append(bad.select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
-                                 "value", F.col("rows").cast("long")))
-    stock = src.table("product_master").select(F.inline("stock")).select("location")
-    bad = stock.filter(out_of_domain(F.col("location"), WAREHOUSES)).groupBy(F.col("location").alias("value")) \
-        .agg(F.count(F.lit(1)).alias("rows"))
-    frames.append(bad.select(F.lit("product_master").alias("table_name"), F.lit("stock.location").alias("column_name"),
-                             "value", F.col("rows").cast("long")))
-    return union_all(frames)
+    """Values outside each enumeration with the number of distinct rows (or list elements) holding them.
+
+    Each table is read once, and only its offending rows are compared for repeats.
+    """
+    def outside(table: str) -> DataFrame:
+        found = [F.when(out_of_domain(F.col(col), allowed), F.struct(F.lit(col).alias("column_name"), F.col(col).alias("value")))
+                 for (t, col), allowed in DOMAINS.items() if t == table]
+        listed = F.array_compact(F.array(*found)) if found else F.transform(
+            F.filter("stock", lambda x: out_of_domain(x["location"], WAREHOUSES)),
+            lambda x: F.struct(F.lit("stock.location").alias("column_name"), x["location"].alias("value")))
+        rows = src.table(table, where=F.size(listed) > 0)
+        return rows.select(F.lit(table).alias("table_name"), F.inline(listed))
+
+    found = union_all([outside(table) for table in dict.fromkeys([t for t, _ in DOMAINS] + ["product_master"])])
+    return found.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
 
 
 # --------------------------------------------------------------------------
@@ -457,11 +461,7 @@ def quarantined_rows(src: SourceSet, table: str) -> DataFrame:
         distinct_rows = df.distinct() if table in MAY_REPEAT else df
         conflicts = key_entries(distinct_rows, table, [keys]).groupBy("value").count() \
             .filter("count > 1").select(F.col("value").alias("_conflict"), F.lit(True).alias("_hit"))
-        nonnull = F.lit(True)
-        for k in keys:
-            nonnull = nonnull & F.col(k).isNotNull()
-        key_json = F.when(nonnull, F.to_json(F.struct(*[F.col(k) for k in keys])))
-        flagged = flagged.withColumn("_conflict", key_json).join(conflicts, "_conflict", "left") \
+        flagged = flagged.withColumn("_conflict", key_text(keys)).join(conflicts, "_conflict", "left") \
             .withColumn("_reason", F.coalesce(F.col("_reason"),
                                               F.when(F.col("_hit"), F.lit(f"{table} key {','.join(keys)}"))))\
             .drop("_conflict", "_hit")
@@ -487,6 +487,6 @@ class StrictSources(SourceSet):
             rows = rows.distinct() if name in MAY_REPEAT else rows
             conflicts = key_entries(rows, name, [keys]).groupBy("value").count().filter("count > 1") \
                 .select(F.col("value").alias("_conflict"))
-            df = df.withColumn("_conflict", F.to_json(F.struct(*[F.col(k) for k in keys]))) \
+            df = df.withColumn("_conflict", key_text(keys)) \
                 .join(conflicts, "_conflict", "left_anti").drop("_conflict")
         return df

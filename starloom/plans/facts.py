@@ -8,6 +8,7 @@ reports them as rejects with the first failed lookup.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -37,6 +38,10 @@ COMMISSION_COLUMNS = ["commission_id", "date_key", "employee_id", "employee_vers
 
 
 
+# Attaches a member's version to rows, as lookup_current does: (rows, dimension, key, name of the version, extra columns).
+Binding = Callable[..., DataFrame]
+
+
 def exempt_member() -> dict:
     """The fallback tax member ('EXENTO', 0.00)."""
     return {"tax_type": F.lit("EXENTO"), "tax_pct": F.lit(Decimal("0.00")).cast(dec(5))}
@@ -96,14 +101,14 @@ def fact_sales_as_of(lines: DataFrame, orders: DataFrame, product: DataFrame, cu
 
 
 def fact_inventory(moves: DataFrame, product: DataFrame, supplier: DataFrame, location: DataFrame,
-                   stock: DataFrame) -> DataFrame:
+                   stock: DataFrame, bind: Binding = lookup_current) -> DataFrame:
     """Inventory fact: one row per movement of a known product at a listed warehouse.
 
     ``stock_after`` is the product's stock at that warehouse in its latest
     extract (stock at extract time, not after the movement).
     """
-    x = lookup_current(moves, product, "product_id", "product_version",
-                       {"unit_cost": "unit_cost", "supplier_id": "_cost_supplier"})
+    x = bind(moves, product, "product_id", "product_version",
+             {"unit_cost": "unit_cost", "supplier_id": "_cost_supplier"})
     x = x.join(F.broadcast(location.select("location")), on="location", how="inner")
     known = supplier.select(F.col("supplier_id").alias("_known_supplier"))
     x = x.join(known, x["_cost_supplier"] == known["_known_supplier"], "left")
@@ -119,7 +124,7 @@ def fact_inventory(moves: DataFrame, product: DataFrame, supplier: DataFrame, lo
 
 
 def fact_shipments(shipments: DataFrame, orders: DataFrame, customer: DataFrame,
-                   carrier: DataFrame) -> DataFrame:
+                   carrier: DataFrame, bind: Binding = lookup_current) -> DataFrame:
     """Shipment fact with dispatch, estimated and delivery date roles.
 
     Only the customs declaration with the lowest id counts (``array_min`` on
@@ -128,7 +133,7 @@ def fact_shipments(shipments: DataFrame, orders: DataFrame, customer: DataFrame,
     """
     o = orders.select("order_id", "customer_id")
     x = shipments.join(o, on="order_id", how="inner")
-    x = lookup_current(x, customer, "customer_id", "customer_version")
+    x = bind(x, customer, "customer_id", "customer_version")
     x = x.join(carrier.select("carrier_id"), on="carrier_id", how="inner")
     first = F.array_min("customs")
     customs_cost = F.coalesce(first.getField("cost"), zero_money()).cast(dec(10))
@@ -148,7 +153,7 @@ def fact_shipments(shipments: DataFrame, orders: DataFrame, customer: DataFrame,
 
 
 def fact_payments(payments: DataFrame, invoices: DataFrame, customer: DataFrame,
-                  tax: DataFrame) -> DataFrame:
+                  tax: DataFrame, bind: Binding = lookup_current) -> DataFrame:
     """Payment fact: each payment with its invoice, the invoice's customer and tax member.
 
     Invoice amounts repeat on every payment of the invoice; never sum them.
@@ -158,7 +163,7 @@ def fact_payments(payments: DataFrame, invoices: DataFrame, customer: DataFrame,
                           F.col("status").alias("invoice_status"), F.col("gross").alias("invoice_gross"),
                           F.col("tax_amount").alias("invoice_tax"), F.col("total").alias("invoice_total"))
     x = payments.join(inv, on="invoice_id", how="inner")
-    x = lookup_current(x, customer, "customer_id", "customer_version")
+    x = bind(x, customer, "customer_id", "customer_version")
     x = lookup_with_fallback(x, tax, {"tax_type": F.col("_inv_type"), "tax_pct": F.col("_inv_pct")}, exempt_member())
     return x.select(
         "payment_id", "invoice_id", "order_id", "invoice_no",
@@ -169,13 +174,14 @@ def fact_payments(payments: DataFrame, invoices: DataFrame, customer: DataFrame,
     )
 
 
-def fact_commissions(commissions: DataFrame, employee: DataFrame, targets: DataFrame) -> DataFrame:
+def fact_commissions(commissions: DataFrame, employee: DataFrame, targets: DataFrame,
+                     bind: Binding = lookup_current) -> DataFrame:
     """Commission fact with the current employee version and its quarter's target.
 
     Amount and rate are copied as recorded. The target repeats on every
     commission of the quarter; never sum it.
     """
-    x = lookup_current(commissions, employee, "employee_id", "employee_version")
+    x = bind(commissions, employee, "employee_id", "employee_version")
     per_quarter = targets.groupBy("employee_id", "year", "quarter").agg(F.max("amount").alias("amount"))
     x = lookup_period(x, per_quarter, "employee_id", "commission_date", "amount", "quarter_target")
     return x.select(

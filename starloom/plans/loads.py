@@ -1,22 +1,15 @@
-"""Warehouse loads: the full build, the incremental sales load and their control table.
+"""Warehouse loads: the full build, the merge of new extracts, and the control table of all loads.
 
 Order of a full load: validation reports, static and type-1 dimensions,
 type-2 dimensions, the snowflake tables, the five facts, then the control
 table last. Facts are insert-only by natural key, so a rerun or a restart
 after a crash adds no rows.
-
-The incremental sales load reads its mark from the control table, picks
-the orders dated on or after the mark's day, binds them to the dimension
-versions valid on the order date, inserts new lines, refreshes the status
-of known ones, rewrites only the touched month partitions and stores the
-new mark after the fact.
+:mod:`starloom.plans.increments` keeps the facts up to date afterwards.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import time
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,20 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from starloom.functions.money import line_measures
-from starloom.operators.delta import extract_since
-from starloom.operators.lookups import lookup_as_of
 from starloom.operators.merge import scd1_merge, update_where
 from starloom.operators.scd2 import scd2_merge
 from starloom.plans import dimensions as dims
 from starloom.plans import checks
-from starloom.plans import facts as fx
 from starloom.plans.warehouse import DIMENSIONS, FACTS, Warehouse
 from starloom.sources.catalog import SourceSet, distinct_rows
 from starloom.sources.schemas import ROW_IDENTITY
-from starloom.sources.sinks import (
-    PARTITION_COL, insert_missing_rows, overwrite_partitions, read_snapshot, table_path, with_month,
-    write_snapshot,
-)
+from starloom.sources.sinks import insert_missing_rows, read_snapshot, table_path, write_snapshot
 
 FACT_KEYS = {
     "fact_sales": ("line_id", "date_key"),
@@ -113,15 +100,15 @@ def read_mark(spark: SparkSession, warehouse: str, process: str) -> _dt.datetime
     return row["mark"]
 
 
-def record_load(spark: SparkSession, warehouse: str, process: str, mark: _dt.datetime, rows: int,
-                duration_ms: int) -> None:
-    """Store a process's new mark, row count, duration and status (written last)."""
+def record_load(spark: SparkSession, warehouse: str, process: str, mark: _dt.datetime | None, rows: int,
+                duration_ms: int, status: str = "ok") -> None:
+    """Store a process's new mark (None: keep the old one), row count, duration and status, after its data."""
     path = table_path(warehouse, CONTROL)
     current = read_snapshot(spark, path)
     current = initial_control(spark) if current is None else current
     updated = update_where(current, F.col("process") == process, {
-        "mark": F.lit(mark).cast(TimestampNTZType()), "rows": F.lit(rows).cast("long"),
-        "duration_ms": F.lit(duration_ms).cast("long"), "status": F.lit("ok")})
+        "mark": F.coalesce(F.lit(mark).cast(TimestampNTZType()), F.col("mark")), "rows": F.lit(rows).cast("long"),
+        "duration_ms": F.lit(duration_ms).cast("long"), "status": F.lit(status)})
     write_snapshot(updated.coalesce(1), path)
 
 
@@ -212,146 +199,3 @@ def table_counts(spark: SparkSession, warehouse: str) -> DataFrame:
         frames.append(df.agg(F.count(F.lit(1)).cast("long").alias("rows"))
                       .select(F.lit(name).alias("table_name"), "rows"))
     return checks.union_all(frames)
-
-
-# --------------------------------------------------------------------------
-# Incremental sales load
-
-
-class SourcesAsOf(SourceSet):
-    """The sources as they stood at an instant: order rows recorded before it and
-    extracts dated on or before its day."""
-
-    EXTRACTS = {"supplier_master", "carrier_master", "customer_master", "product_master", "employee_master"}
-
-    def __init__(self, spark: SparkSession, root: str, instant: _dt.datetime):
-        super().__init__(spark, root)
-        self.instant = instant
-
-    def raw(self, name: str) -> DataFrame:
-        df = super().raw(name)
-        if name in self.EXTRACTS:
-            return df.filter(F.col("extracted_on") <= F.lit(self.instant.date()))
-        if name == "order_headers":
-            return df.filter(F.col("changed_at") < F.lit(self.instant))
-        return df
-
-
-def sales_delta(src: SourceSet, wh_at_mark: Warehouse, mark: _dt.datetime, lookback_days: int = 0) -> DataFrame:
-    """Fact rows for the lines of orders dated on or after the mark's day.
-
-    Orders are taken in their latest state; product, customer and employee
-    bind to the version valid on the order date among the extracts known at
-    the mark; cost is the product's latest extract cost.
-    """
-    orders = extract_since(src.orders_with(*fx.ORDER_COLS), "order_date", mark, lookback_days)
-    x = fx.order_lines_with_orders(src.lines, orders)
-    x = lookup_as_of(x, wh_at_mark.dim_product, "product_id", "order_date", "product_version")
-    x = lookup_as_of(x, wh_at_mark.dim_customer, "customer_id", "order_date", "customer_version")
-    x = lookup_as_of(x, wh_at_mark.dim_employee, "employee_id", "order_date", "employee_version")
-    cost = src.latest_extract("product_master", "product_id").select(
-        "product_id", F.col("cost.unit_cost").alias("unit_cost"))
-    x = x.join(cost, "product_id", "left")
-    return fx.sales_measures(fx.sales_tax_member(x, wh_at_mark.dim_tax)).select(*fx.SALES_COLUMNS)
-
-
-def merge_sales(fact: DataFrame, delta: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Insert new delta lines; for known lines replace only ``order_status``.
-
-    Returns (rows to write, touched keys): the inserted rows plus the known
-    rows with their refreshed status.
-    """
-    status = delta.select("line_id", F.col("order_status").alias("_new_status"))
-    matched = fact.join(status, "line_id", "inner").withColumn("order_status", F.col("_new_status")) \
-        .drop("_new_status")
-    inserted = delta.join(fact.select("line_id"), "line_id", "left_anti")
-    return inserted, matched
-
-
-def incremental_sales_load(spark: SparkSession, src: SourceSet, warehouse: str,
-                           wh_at_mark: Warehouse, lookback_days: int = 0) -> dict:
-    """Run one incremental sales load against a stored warehouse.
-
-    Reads the mark, merges the delta (orders dated on or after the mark's day,
-    or ``lookback_days`` earlier to also catch late state changes of recent
-    orders), rewrites only the touched month
-    partitions (staged first, since they are read by the merge) and stores
-    the new mark, the inserted plus matched row count and the duration.
-    """
-    started = time.monotonic()
-    now = _dt.datetime.now()
-    mark = read_mark(spark, warehouse, "fact_sales")
-    path = table_path(warehouse, "fact_sales")
-    stored = spark.read.parquet(path)
-    inserted, matched = merge_sales(stored.drop(PARTITION_COL), sales_delta(src, wh_at_mark, mark, lookback_days))
-    run = uuid.uuid4().hex[:12]
-    # The changed rows are written first: that cuts the lineage back to the
-    # stored fact, which the partition rewrite below replaces.
-    changes_path = table_path(warehouse, f"_staging/fact_sales_changes/{run}")
-    (with_month(inserted, "date_key").unionByName(with_month(matched, "date_key"))
-     .write.mode("overwrite").parquet(changes_path))
-    changes = spark.read.parquet(changes_path)
-    # Touched months are bounded by the calendar (a few per year), so they are
-    # listed and applied as a partition filter: only those months are read.
-    months = [r[0] for r in changes.select(PARTITION_COL).distinct().collect()]
-    kept = stored.filter(F.col(PARTITION_COL).isin(months)).join(changes.select("line_id"), "line_id", "left_anti")
-    rewritten_path = table_path(warehouse, f"_staging/fact_sales/{run}")
-    (kept.unionByName(changes.select(*stored.columns))
-     .write.mode("overwrite").partitionBy(PARTITION_COL).parquet(rewritten_path))
-    counts = changes.count()
-    if months:
-        overwrite_partitions(spark.read.parquet(rewritten_path), path)
-    record_load(spark, warehouse, "fact_sales", now, int(counts),
-                int((time.monotonic() - started) * 1000))
-    return {"mark": now, "rows": int(counts)}
-
-
-def prepare_prior_warehouse(spark: SparkSession, root: str, warehouse: str, mark: _dt.datetime) -> Warehouse:
-    """Load the warehouse as it stood at ``mark`` and store that mark for the sales fact."""
-    at_mark = Warehouse(spark, src=SourcesAsOf(spark, root, mark))
-    full_load(at_mark, warehouse)
-    record_load(spark, warehouse, "fact_sales", mark, 0, 0)
-    return at_mark
-
-
-# --------------------------------------------------------------------------
-# Incremental loads of the other facts
-
-# The source table whose rows each fact holds, and the column that dates them.
-GROWS_BY = {
-    "fact_inventory": ("stock_moves", "move_date"),
-    "fact_shipments": ("shipments", "dispatched_on"),
-    "fact_payments": ("payments", "paid_on"),
-    "fact_commissions": ("commissions", "commission_date"),
-}
-
-
-class SourcesSince(SourceSet):
-    """The sources, with one table reduced to the rows dated on or after a day."""
-
-    def __init__(self, spark: SparkSession, root: str, table: str, date_col: str, day: _dt.date):
-        super().__init__(spark, root)
-        self.recent = (table, F.col(date_col) >= F.lit(day))
-
-    def raw(self, name: str) -> DataFrame:
-        table, is_recent = self.recent
-        return super().raw(name).filter(is_recent) if name == table else super().raw(name)
-
-
-def incremental_fact_load(spark: SparkSession, root: str, warehouse: str, fact: str) -> dict:
-    """Append to one stored fact its source rows dated on or after the mark's day.
-
-    For all facts but sales, whose known lines also change. Rows bind to the
-    stored dimensions, so apply new extracts first. Only months from the mark
-    on are read to find the rows already stored; a rerun adds nothing. Source
-    rows without a date are left to the full load.
-    """
-    started, now = time.monotonic(), _dt.datetime.now()
-    day = read_mark(spark, warehouse, fact).date()
-    path, (key, date_key_col) = table_path(warehouse, fact), FACT_KEYS[fact]
-    built = Warehouse(spark, src=SourcesSince(spark, root, *GROWS_BY[fact], day), path=warehouse, stored=set(DIMENSIONS))
-    before = spark.read.parquet(path).count()
-    insert_missing_rows(spark, built.table(fact), path, [key], date_key_col, first_month=day.year * 100 + day.month)
-    added = spark.read.parquet(path).count() - before
-    record_load(spark, warehouse, fact, now, added, int((time.monotonic() - started) * 1000))
-    return {"mark": now, "rows": added}

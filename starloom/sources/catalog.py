@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from starloom.operators.latest import latest_per_key
 from starloom.sources.schemas import MAY_REPEAT, MEMBER_KEY, ROW_IDENTITY, SOURCE_SCHEMAS
@@ -39,8 +39,9 @@ class SourceSet:
     def raw(self, name: str) -> DataFrame:
         return scan(self.spark, self.root, name)
 
-    def table(self, name: str) -> DataFrame:
-        df = self.raw(name)
+    def table(self, name: str, where: Column | None = None) -> DataFrame:
+        """The table without exact repeats; ``where`` is applied before they are removed, so that it reaches the scan."""
+        df = self.raw(name) if where is None else self.raw(name).filter(where)
         if name in MEMBER_KEY:
             df = df.repartition(MEMBER_KEY[name])
         return distinct_rows(df, ROW_IDENTITY[name]) if name in MAY_REPEAT else df

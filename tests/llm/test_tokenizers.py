@@ -83,7 +83,7 @@ def test_word_ids_match_the_library_and_decode(spark):
     from tokenizers import Tokenizer
 
     model = load_words(f"{FOLDER}/word_bpe_49k.json")
-    library, texts = Tokenizer.from_str(model), made_up(6, 1500)
+    library, texts = Tokenizer.from_file(f"{FOLDER}/word_bpe_49k.json"), made_up(6, 1500)
     texts += ["͸ ꟢", "İΣ ΑΣ", "it's THE'LL", "<|startoftext|>a<|endoftext|> b"]
     want = [library.encode(text or "", add_special_tokens=False).ids for text in texts]
     found = table(spark, texts).withColumn("nth", F.coalesce("doc_id", F.lit(7))) \

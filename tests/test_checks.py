@@ -7,6 +7,8 @@ from decimal import Decimal as D
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from starloom.plans import checks as C
 from starloom.plans import dimensions as dims
 from starloom.plans.warehouse import Warehouse
@@ -211,3 +213,21 @@ def test_keys_differ_by_a_microsecond(spark):
     rows = spark.sql("select 1L order_id, timestamp_ntz'2024-01-01 00:00:00.000001' changed_at "
                      "union all select 1L, timestamp_ntz'2024-01-01 00:00:00.000002'")
     assert key_entries(rows, "order_headers", [["order_id", "changed_at"]]).distinct().count() == 2
+
+
+def test_strict_sources_leave_out_both_rows_of_a_conflicting_key(spark, tmp_path):
+    # made-up orders: two different rows of one order and instant, an exact repeat, and one a microsecond later
+    columns = "order_id long, customer_id long, employee_id long, order_date string, status string, channel string, " \
+              "discount_pct string, notes string, changed_at string"
+    rows = [(1, 1, 1, "2024-01-01", "pendiente", "web", None, None, "2024-01-01 10:00:00.000001"),
+            (1, 1, 1, "2024-01-01", "enviado", "web", None, None, "2024-01-01 10:00:00.000001"),
+            (1, 1, 1, "2024-01-01", "enviado", "web", None, None, "2024-01-01 10:00:00.000002"),
+            (2, 1, 1, "2024-01-01", "enviado", "web", None, None, "2024-01-01 10:00:00"),
+            (2, 1, 1, "2024-01-01", "enviado", "web", None, None, "2024-01-01 10:00:00")]
+    spark.createDataFrame(rows, columns).withColumns({
+        "order_date": F.to_date("order_date"), "discount_pct": F.col("discount_pct").cast("decimal(5,2)"),
+        "changed_at": F.col("changed_at").cast("timestamp_ntz")}).write.parquet(f"{tmp_path}/order_headers.parquet")
+    held = C.quarantined_rows(SourceSet(spark, str(tmp_path)), "order_headers").collect()
+    assert [r.reason for r in held] == ["order_headers key order_id,changed_at"] * 2
+    kept = C.StrictSources(spark, str(tmp_path)).raw("order_headers").collect()
+    assert sorted((r.order_id, r.changed_at.microsecond) for r in kept) == [(1, 2), (2, 0), (2, 0)]

@@ -1,4 +1,4 @@
-"""Warehouse loads: idempotent full load, restart after a partial load, incremental merge."""
+"""Warehouse loads: idempotent full load, restart after a partial load, merge of new extracts."""
 
 from __future__ import annotations
 
@@ -9,13 +9,11 @@ from pyspark.sql import functions as F
 
 from starloom.plans import analyses as A
 from starloom.plans import loads as L
-from starloom.plans.facts import SALES_COLUMNS
+from starloom.plans.increments import SourcesAsOf
 from starloom.plans.warehouse import DIMENSIONS, FACTS, Warehouse
 from starloom.sources.catalog import SourceSet
 from starloom.sources.sinks import insert_missing_rows, read_snapshot, table_path, write_snapshot
 
-MARK = dt.datetime(2024, 7, 1, 12, 0, 0)
-
 
 def _counts(df):
     return {r.table_name: r.rows for r in df.collect()}
@@ -65,54 +63,10 @@ def test_restart_after_partial_load(spark, sf001, tmp_path):
     assert counts["load_control"] == 5
 
 
-@pytest.fixture(scope="module")
-def incremental(spark, sf01, tmp_path_factory):
-    target = str(tmp_path_factory.mktemp("inc") / "wh")
-    at_mark = L.prepare_prior_warehouse(spark, sf01, target, MARK)
-    before = Warehouse.from_path(spark, target).fact_sales.select(*SALES_COLUMNS).toPandas()
-    L.incremental_sales_load(spark, SourceSet(spark, sf01), target, at_mark)
-    after = Warehouse.from_path(spark, target).fact_sales.select(*SALES_COLUMNS).toPandas()
-    return target, at_mark, before, after
-
-
-def test_incremental_inserts_and_updates_status(spark, sf01, incremental):
-    target, at_mark, before, after = incremental
-    assert after.line_id.is_unique
-    assert set(before.line_id) <= set(after.line_id)
-    orders = SourceSet(spark, sf01).orders.toPandas().set_index("order_id")
-    merged = after.set_index("line_id")
-    kept = before.set_index("line_id")
-    for line_id, row in kept.iterrows():
-        o = orders.loc[row.order_id]
-        expected = o.status if o.order_date >= MARK.date() else row.order_status
-        assert merged.loc[line_id, "order_status"] == expected
-        # nothing but the status changes on known lines
-        assert merged.loc[line_id, "net"] == row.net and merged.loc[line_id, "quantity"] == row.quantity
-    new = merged.loc[sorted(set(after.line_id) - set(before.line_id))]
-    assert len(new) > 0
-    assert all(orders.loc[o].order_date >= MARK.date() for o in new.order_id)
-
-
-def test_incremental_stores_mark_and_rerun_changes_nothing(spark, sf01, incremental):
-    target, at_mark, _, after = incremental
-    control = read_snapshot(spark, f"{target}/load_control").filter("process = 'fact_sales'").first()
-    assert control.mark > MARK and control.status == "ok" and control.rows > 0
-    L.record_load(spark, target, "fact_sales", MARK, 0, 0)  # rerun from the same mark
-    L.incremental_sales_load(spark, SourceSet(spark, sf01), target, at_mark)
-    again = Warehouse.from_path(spark, target).fact_sales.select(*SALES_COLUMNS).toPandas()
-    key = ["line_id"]
-    assert again.sort_values(key).reset_index(drop=True).equals(after.sort_values(key).reset_index(drop=True))
-
-
-def test_late_order_changes_are_outside_the_delta(spark, sf01):
-    late = L.late_order_changes(SourceSet(spark, sf01), MARK).toPandas()
-    assert (late.order_date < MARK.date()).all() and (late.lag_days >= 0).all()
-
-
 def test_applying_the_next_extract_equals_a_full_replay(spark, sf001, tmp_path):
     target = str(tmp_path / "wh")
     first = dt.datetime(2024, 1, 1, 23, 59)
-    L.full_load(Warehouse(spark, src=L.SourcesAsOf(spark, sf001, first)), target)
+    L.full_load(Warehouse(spark, src=SourcesAsOf(spark, sf001, first)), target)
     L.apply_extract(SourceSet(spark, sf001), target, dt.date(2025, 1, 1))
     stored = Warehouse.from_path(spark, target)
     replay = Warehouse.from_sources(spark, sf001)
@@ -121,22 +75,3 @@ def test_applying_the_next_extract_equals_a_full_replay(spark, sf001, tmp_path):
         got = stored.table(name)
         want = replay.table(name).select(*got.columns)
         assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr), name
-
-
-def test_other_facts_grow_from_their_own_marks(spark, sf001, tmp_path):
-    target = str(tmp_path / "wh")
-    wh = Warehouse.from_sources(spark, sf001)
-    for name in DIMENSIONS:
-        write_snapshot(wh.table(name), table_path(target, name))
-    for name in L.GROWS_BY:
-        key, date_key = L.FACT_KEYS[name]
-        whole = wh.table(name)
-        insert_missing_rows(spark, whole.filter(F.col(date_key) < 20240701), table_path(target, name), [key], date_key)
-        L.record_load(spark, target, name, MARK, 0, 0)
-        stored, expected = Warehouse.from_path(spark, target).table(name).count(), whole.count()
-        assert stored < expected
-        assert L.incremental_fact_load(spark, sf001, target, name)["rows"] == expected - stored
-        assert L.read_mark(spark, target, name) > MARK
-        L.record_load(spark, target, name, MARK, 0, 0)  # rerun from the same mark
-        assert L.incremental_fact_load(spark, sf001, target, name)["rows"] == 0
-        assert Warehouse.from_path(spark, target).table(name).exceptAll(whole).count() == 0
