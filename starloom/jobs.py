@@ -18,7 +18,9 @@ from starloom.plans import checks as C
 from starloom.plans import increments as I
 from starloom.plans import loads as L
 from starloom.plans import normalized as N
+from starloom.plans import orders as O
 from starloom.plans import reports as R
+from starloom.plans import stock as K
 from starloom.plans.facts import (
     COMMISSION_COLUMNS, INVENTORY_COLUMNS, PAYMENT_COLUMNS, SALES_COLUMNS, SHIPMENT_COLUMNS,
 )
@@ -269,6 +271,49 @@ def invoice_collection(spark: SparkSession, root: str) -> DataFrame:
     return A.invoice_collection(_wh(spark, root))
 
 
+# stock, orders and invoices --------------------------------------------------
+def stock_aging(spark: SparkSession, root: str) -> DataFrame:
+    """Age and cost of the stock on hand, by the movement it came with."""
+    return K.stock_aging(_wh(spark, root))
+
+
+def supplier_lead_time(spark: SparkSession, root: str) -> DataFrame:
+    """Shortages per supplier and the mean days until stock came in."""
+    return K.supplier_lead_time(_wh(spark, root))
+
+
+def landed_line_margin(spark: SparkSession, root: str) -> DataFrame:
+    """Margin of every sales line after freight and customs."""
+    return O.landed_line_margin(_wh(spark, root))
+
+
+def order_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    """The dates of every order from placing to full payment."""
+    return O.order_lifecycle(SourceSet(spark, root))
+
+
+def product_sales_growth(spark: SparkSession, root: str, start: _dt.date = _dt.date(2024, 10, 1),
+                         end: _dt.date = _dt.date(2024, 12, 31)) -> DataFrame:
+    """Sales per product in a period against the same days one year earlier."""
+    return O.product_sales_growth(_wh(spark, root), start, end)
+
+
+def quarterly_tax_filings(spark: SparkSession, root: str) -> DataFrame:
+    """Taxable base and tax due per quarter and filed tax."""
+    return O.quarterly_tax_filings(SourceSet(spark, root))
+
+
+def billing_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Ordered, invoiced and paid amounts of every order, with their gaps."""
+    src = SourceSet(spark, root)
+    return O.billing_reconciliation(src, L.line_measures_report(src))
+
+
+def receivables_aging(spark: SparkSession, root: str, as_of: _dt.date = _dt.date(2024, 6, 30)) -> DataFrame:
+    """What each customer owes on a day, by days overdue."""
+    return O.receivables_aging(SourceSet(spark, root), as_of)
+
+
 # source-level jobs ----------------------------------------------------------
 def row_count_audit(spark: SparkSession, root: str) -> DataFrame:
     """Stored rows of every source table, by table name."""

@@ -8,9 +8,12 @@ the dimension build, fact build and report as one plan.
 
 from __future__ import annotations
 
-from functools import cached_property
+import datetime as _dt
+from functools import cached_property, reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.plans import dimensions as dims
 from starloom.plans import facts
@@ -72,6 +75,16 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def sales_between(self, periods: list[tuple[_dt.date, _dt.date]]) -> DataFrame:
+        """Sales lines of orders dated in any of the periods, both ends included; a stored fact is read in their months only."""
+        def inside(column: str, digits: str) -> Column:
+            return reduce(or_, [F.col(column).between(int(a.strftime(digits)), int(b.strftime(digits))) for a, b in periods])
+
+        stored = self.path is not None and "fact_sales" in self.stored and "fact_sales" not in self.__dict__
+        sales = (self.spark.read.parquet(table_path(self.path, "fact_sales")).filter(inside(PARTITION_COL, "%Y%m")).drop(PARTITION_COL)
+                 if stored else self.fact_sales)
+        return sales.filter(inside("date_key", "%Y%m%d"))
+
     # dimensions -----------------------------------------------------------
     @cached_property
     def dim_channel(self) -> DataFrame:
