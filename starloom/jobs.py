@@ -434,3 +434,8 @@ def incremental_warehouse_load(spark: SparkSession, root: str, sales_mark: _dt.d
 def stream_sales_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Stream the order lines and order states into the sales fact; return the fact."""
     return S.stream_sales_load(spark, root, target or fresh_folder(spark, "sales-stream"))
+
+
+def compact_sales_stream(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Rewrite the streamed sales fact with one row per line; return its months."""
+    return S.compact_sales_stream(spark, root, target or fresh_folder(spark, "sales-stream"))

@@ -42,9 +42,9 @@ def read_table(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def write_snapshot(df: DataFrame, path: str) -> None:
+def write_snapshot(df: DataFrame, path: str, *partitions: str) -> None:
     """Write a table whole, as a new snapshot that replaces the previous one once it is finished."""
-    df.write.parquet(f"{path}/snapshot-{time.time_ns():020d}")
+    df.write.partitionBy(*partitions).parquet(f"{path}/snapshot-{time.time_ns():020d}")
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame | None:

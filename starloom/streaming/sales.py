@@ -1,7 +1,9 @@
 """Streaming load of the sales-line fact from arriving order lines and order states.
 
-Order lines and order state changes arrive as two file streams; master
-extracts are read as tables in every micro-batch. Each micro-batch:
+Order lines and order state changes arrive as two file streams. The dimensions they
+bind to are stored when the stream starts, and each micro-batch reads the newest stored
+ones, so :meth:`SalesStream.store_dimensions` brings new extracts into a running stream.
+Each micro-batch:
 
 1. stores its lines and its state rows under ``batch_id=<n>`` of two
    append-only logs (``_lines`` and ``_orders``);
@@ -19,6 +21,12 @@ buckets it touches (at most ``ORDER_BUCKETS`` small integers) and reads only
 those partitions of the logs instead of the whole history. The fact is read back as
 the latest row per ``line_id`` (an upsert log read with ``max_by``), which
 makes late lines and late state changes take effect whenever they arrive.
+
+The fact log grows with every batch that touches a line. :meth:`SalesStream.compact`
+writes the current fact as a snapshot by month; from then on readers take the snapshot and
+later batches only. The stream may run meanwhile: only batches that its checkpoint lists
+as finished are compacted, and a reader switches when the snapshot is complete. The
+superseded batches are no longer read; delete them with the storage's retention rules.
 """
 
 from __future__ import annotations
@@ -27,15 +35,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starloom.functions.money import dec
 from starloom.operators.latest import latest_per_key
 from starloom.plans import facts as fx
 from starloom.plans.warehouse import Warehouse
 from starloom.sources.catalog import SourceSet
 from starloom.sources.schemas import ORDER_HEADERS, ORDER_LINES
-from starloom.sources.sinks import read_table, table_path
+from starloom.sources.sinks import PARTITION_COL, clustered, read_snapshot, read_table, table_path, with_month, write_snapshot
 
 BATCH_COL = "batch_id"
 BUCKET_COL = "order_bucket"
+COMPACTED_COL = "compacted_to"
+DIMENSIONS = {"dim_product", "dim_customer", "dim_employee"}
 ORDER_BUCKETS = 64
 
 
@@ -80,6 +91,16 @@ class SalesStream:
     def fact_log(self) -> str:
         return table_path(self.target, "fact_sales")
 
+    @property
+    def compacted(self) -> str:
+        return table_path(self.target, "fact_sales_compacted")
+
+    def store_dimensions(self) -> None:
+        """Build the dimensions from the extracts as they are now and store them for the next micro-batches."""
+        built = Warehouse(self.spark, src=self.src)
+        for name in DIMENSIONS:
+            write_snapshot(built.table(name), table_path(self.target, name))
+
     def _file_stream(self, path: str, schema) -> DataFrame:
         """A Parquet file stream over the files of a folder (or of a pattern of
         folders), or over one file where ``path`` names a file."""
@@ -124,7 +145,7 @@ class SalesStream:
             .select("order_id", "changed_at", *fx.ORDER_COLS)
         orders = latest_per_key(states_of_touched, ["order_id"], "changed_at")
 
-        wh = Warehouse(spark, src=self.src)
+        wh = Warehouse(spark, src=self.src, path=self.target, stored=DIMENSIONS)
         rows = fx.fact_sales_as_of(lines_of_touched, orders, wh.dim_product, wh.dim_customer,
                                    wh.dim_employee, wh.dim_tax)
         bound = rows.withColumn("_deleted", F.lit(False))
@@ -133,19 +154,49 @@ class SalesStream:
         _write_batch(bound.unionByName(gone, allowMissingColumns=True).select("*", tag), self.fact_log)
 
     def start(self, lines_path: str, states_path: str, available_now: bool = True) -> StreamingQuery:
+        self.store_dimensions()
         writer = (self.input_stream(lines_path, states_path).writeStream
                   .foreachBatch(self.process_batch)
                   .option("checkpointLocation", table_path(self.target, "_checkpoint")))
         writer = writer.trigger(availableNow=True) if available_now else writer
         return writer.start()
 
-    def fact(self) -> DataFrame:
-        """The current fact: the latest stored row per line, tombstones removed."""
+    def _finished_batch(self) -> int | None:
+        """The newest batch that the checkpoint lists as finished."""
+        files = self.spark._jvm.org.apache.hadoop.fs
+        place = files.Path(table_path(self.target, "_checkpoint/commits"))
+        store = place.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+        names = [entry.getPath().getName() for entry in store.listStatus(place)] if store.exists(place) else []
+        return max((int(name) for name in names if name.isdigit()), default=None)
+
+    def _current(self, upto: int | None = None) -> DataFrame | None:
+        """One row per line, with its batch: the compacted fact and what later batches, up to ``upto``, changed in it."""
         log = read_table(self.spark, self.fact_log)
         if log is None:
             return None
-        latest = latest_per_key(log, ["line_id"], BATCH_COL)
-        return latest.filter(~F.col("_deleted")).select(*fx.SALES_COLUMNS)
+        if upto is not None:
+            log = log.filter(F.col(BATCH_COL) <= upto)
+        base = read_snapshot(self.spark, self.compacted)
+        first = base and base.select(COMPACTED_COL).first()
+        if first:
+            log = log.filter(F.col(BATCH_COL) > first[0])
+        changed = latest_per_key(log, ["line_id"], BATCH_COL)
+        live = changed.filter(~F.col("_deleted")).select(*fx.SALES_COLUMNS, BATCH_COL)
+        return live.unionByName(base.select(*live.columns).join(changed.select("line_id"), "line_id", "left_anti")) if first else live
+
+    def fact(self) -> DataFrame | None:
+        """The current fact: the latest stored row per line, tombstones removed."""
+        current = self._current()
+        return current and current.select(*fx.SALES_COLUMNS)
+
+    def compact(self) -> DataFrame:
+        """Store every line once, if batches have come in since the last time; returns the stored fact, with its month."""
+        upto, base = self._finished_batch(), read_snapshot(self.spark, self.compacted)
+        first = base and base.select(COMPACTED_COL).first()
+        if upto is not None and (not first or first[0] < upto):
+            rows = with_month(self._current(upto), "date_key").withColumn(COMPACTED_COL, F.lit(upto).cast("long"))
+            write_snapshot(clustered(rows, ["line_id"]), self.compacted, PARTITION_COL)
+        return read_snapshot(self.spark, self.compacted)
 
 
 def stream_sales_load(spark: SparkSession, source_root: str, target: str) -> DataFrame:
@@ -156,3 +207,14 @@ def stream_sales_load(spark: SparkSession, source_root: str, target: str) -> Dat
                          table_path(source_root, "order_headers.parquet"))
     query.awaitTermination()
     return stream.fact()
+
+
+def compact_sales_stream(spark: SparkSession, source_root: str, target: str) -> DataFrame:
+    """Compact the streamed fact under ``target``, after taking in what has arrived.
+
+    Returns per order month the stored lines, their orders and their net revenue.
+    """
+    stream_sales_load(spark, source_root, target)
+    stored = SalesStream(spark, source_root, target).compact()
+    return stored.groupBy(PARTITION_COL).agg(F.count(F.lit(1)).alias("lines"), F.countDistinct("order_id").alias("orders"),
+                                             F.sum("net").cast(dec(22)).alias("net"))

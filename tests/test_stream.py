@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from starloom import jobs
 from starloom.plans.facts import SALES_COLUMNS
 from starloom.plans.warehouse import Warehouse
 from starloom.sources.schemas import ORDER_HEADERS, ORDER_LINES
@@ -50,6 +51,38 @@ def test_late_lines_and_late_states(spark, sf001, tmp_path):
     assert _sorted(stream.fact()) == _sorted(Warehouse.from_sources(spark, sf001).fact_sales_as_of)
 
 
+def test_compaction_keeps_the_fact_while_the_stream_goes_on(spark, sf001, tmp_path):
+    lines_dir, states_dir = str(tmp_path / "lines"), str(tmp_path / "states")
+    lines = spark.read.schema(ORDER_LINES).parquet(f"{sf001}/order_lines.parquet")
+    states = spark.read.schema(ORDER_HEADERS).parquet(f"{sf001}/order_headers.parquet")
+    early = F.col("changed_at") < dt.datetime(2023, 6, 1)
+    stream = SalesStream(spark, sf001, str(tmp_path / "target"))
+    for name, some_lines, some_states in [("a", "line_id % 3 = 0", early), ("b", "line_id % 3 = 1", early), ("c", "line_id % 3 < 3", ~early)]:
+        lines.filter(some_lines).write.parquet(f"{lines_dir}/{name}")
+        states.filter(some_states).write.parquet(f"{states_dir}/{name}")
+        stream.start(f"{lines_dir}/*", f"{states_dir}/*").awaitTermination()
+        before = _sorted(stream.fact())
+        stored = stream.compact()
+        assert stored.count() == stored.select("line_id").distinct().count() == len(before)
+        assert _sorted(stored) == _sorted(stream.fact()) == before
+        files = stored.inputFiles()
+        assert stream.compact().inputFiles() == files  # nothing new: nothing written
+    assert before == _sorted(Warehouse.from_sources(spark, sf001).fact_sales_as_of)
+    # An unfinished batch stays in the log: made up here by a row that no finished batch wrote.
+    row = spark.read.parquet(stream.fact_log).filter("not _deleted").limit(1).withColumn("batch_id", F.lit(99)).withColumn("quantity", F.lit(-5))
+    row.write.mode("append").partitionBy("batch_id").parquet(stream.fact_log)
+    assert stream.compact().filter("quantity = -5").count() == 0 and stream.fact().filter("quantity = -5").count() == 1
+
+
+def test_compacted_months(spark, sf001, tmp_path):
+    got = {r.month: (r.lines, r.orders, r.net) for r in jobs.compact_sales_stream(spark, sf001, str(tmp_path / "stream")).collect()}
+    want = {}
+    for r in Warehouse.from_sources(spark, sf001).fact_sales_as_of.collect():
+        lines, orders, net = want.get(r.date_key // 100, (0, set(), 0))
+        want[r.date_key // 100] = lines + 1, orders | {r.order_id}, net + r.net
+    assert got == {month: (lines, len(orders), net) for month, (lines, orders, net) in want.items()}
+
+
 def test_stream_equals_as_of_fact_on_odd_tables(spark, odd_root, tmp_path):
     import os
     import pytest
