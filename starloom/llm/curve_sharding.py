@@ -69,12 +69,23 @@ def curve_index(cells: list[Column], bits: int) -> Column:
     return F.aggregate(F.sequence(F.lit(bits - 1), F.lit(0)), start, step)["place"]
 
 
-def ordered_number(column: Column, kind: T.DataType) -> Column:
-    """A number that orders as the column does; texts count by their first six bytes."""
-    if isinstance(kind, T.StringType):
-        head = F.rpad(F.hex(F.substring(F.encode(column, "UTF-8"), 1, 6)), 12, "0")
-        return F.conv(head, 16, 10).cast("double")
-    return column.cast("double")
+def text_edges(texts: DataFrame, parts: int) -> list[str]:
+    """Values of the only column that cut it into ``parts`` of about equally many rows; fewer where one value fills several.
+
+    Whole values are compared, by code point. They are counted first and summed up in ranges, so
+    that no task holds all different values.
+    """
+    counts = texts.toDF("value").dropna().groupBy("value").agg(F.count("*").alias("n"))
+    counts = durable(counts.repartitionByRange("value").withColumn("range", F.spark_partition_id()))
+    before = Window.partitionBy(F.lit(0)).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = counts.groupBy("range").agg(F.sum("n").alias("rows"))  # one row per task
+    total = ranges.agg(F.sum("rows")).first()[0] or 1
+    ranges = ranges.select("range", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("before"))
+    upto = F.sum("n").over(Window.partitionBy("range").orderBy("value")) + F.col("before")
+    passed = [F.floor(rows * parts / total) for rows in (F.col("upto") - F.col("n"), F.col("upto"))]
+    found = counts.join(F.broadcast(ranges), "range").withColumn("upto", upto) \
+        .select("value", (passed[1] - passed[0]).alias("edges")).where("edges > 0").orderBy("value").collect()
+    return [row.value for row in found for _ in range(row.edges)][:parts - 1]
 
 
 def shard_along_curve(rows: DataFrame, dims: list[str], size: Column, shards: int = 8, balance: str = "rows",
@@ -91,18 +102,18 @@ def shard_along_curve(rows: DataFrame, dims: list[str], size: Column, shards: in
     if balance not in ("rows", "bytes"):
         raise ValueError(f"balance must be rows or bytes, not {balance!r}")
     kept = [c for c in rows.columns if c not in ("shard", "slot")]
-    numbers = [ordered_number(F.col(d), rows.schema[d].dataType) for d in dims]
-    numbers = [F.when(F.isnan(n), F.lit(None)).otherwise(n) for n in numbers]
+    texts = [i for i, d in enumerate(dims) if isinstance(rows.schema[d].dataType, T.StringType)]
+    numbers = [F.col(d) if i in texts else F.nanvl(F.col(d).cast("double"), F.lit(None)) for i, d in enumerate(dims)]
     rows = durable(rows.select(F.struct(*kept).alias("row"), size.cast("long").alias("size"), F.col(key).alias("key"),
                                F.xxhash64(key).alias("hash"), *[n.alias(f"dim{i}") for i, n in enumerate(numbers)]))
     parts = 2 ** bits
     at = [i / parts for i in range(1, parts)]
     total = rows.agg(F.count("*").alias("n"), F.sum("size").alias("size"),
-                     *[F.percentile_approx(f"dim{i}", at, 1000).alias(f"dim{i}") for i in range(len(dims))]).first()
+                     *[F.percentile_approx(f"dim{i}", at, 1000).alias(f"dim{i}") for i in range(len(dims)) if i not in texts]).first()
     cells = []
     for i in range(len(dims)):
-        edges = total[f"dim{i}"] or []
-        inside = [F.when(F.col(f"dim{i}") > F.lit(float(e)), 1).otherwise(0) for e in edges]
+        edges = text_edges(rows.select(f"dim{i}"), parts) if i in texts else total[f"dim{i}"] or []
+        inside = [F.when(F.col(f"dim{i}") > F.lit(e), 1).otherwise(0) for e in edges]
         cells.append(reduce(lambda a, b: a + b, inside, F.lit(0)))
     runs = total["n"] // ROWS_PER_RUN + 1
     rows = rows.select("row", "size", "key", "hash", *[c.alias(f"cell{i}") for i, c in enumerate(cells)]) \
