@@ -162,15 +162,22 @@ def mix(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus: the columns of ``docs``, plus mix_shard and mix_place.
 
     A document appears once per draw; where only part of it is drawn, its text holds that
-    many words, joined by single spaces. Write the result partitioned by mix_shard and
-    sorted by mix_place to shuffle each shard on its own. Options are those of
-    :func:`plan_mix`.
+    many words, joined by single spaces. :func:`shuffled` puts the result in order. Columns of
+    ``docs`` named like the new ones are replaced. Options are those of :func:`plan_mix`.
     """
     plan = plan_mix(docs, **options)
-    drawn = plan.select(F.col("key").alias("mix_key"), F.col("size").alias("mix_size"), F.explode("draws").alias("mix_draw"))
-    part = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lit(1),
-                                F.col("mix_draw.words").cast("int")), " ")
-    text = F.when(F.col("mix_draw.words") < F.col("mix_size"), part).otherwise(F.col("text"))
-    return docs.withColumn("mix_key", row_key(F.col("text"), "source")).dropDuplicates(["mix_key"]).join(drawn, "mix_key") \
-        .withColumn("text", text) \
-        .select(*docs.columns, F.col("mix_draw.shard").alias("mix_shard"), F.col("mix_draw.place").alias("mix_place"))
+    drawn = plan.select("key", F.col("size").alias("whole"), F.explode("draws").alias("draw"))
+    kept = [c for c in docs.columns if c not in ("mix_shard", "mix_place")]
+    rows = docs.select(F.struct(*kept).alias("row"), row_key(F.col("text"), "source").alias("key")).dropDuplicates(["key"])
+    part = F.array_join(F.slice(F.regexp_extract_all("row.text", F.lit(WORD), F.lit(0)), F.lit(1), F.col("draw.words").cast("int")), " ")
+    text = F.when(F.col("draw.words") < F.col("whole"), part).otherwise(F.col("row.text")).alias("text")
+    return rows.join(drawn, "key").select(*[text if c == "text" else F.col("row")[c].alias(c) for c in kept],
+                                          F.col("draw.shard").alias("mix_shard"), F.col("draw.place").alias("mix_place"))
+
+
+def shuffled(mixed: DataFrame) -> DataFrame:
+    """The mixed corpus in the order to train in: by shard, and at random inside it.
+
+    Each shard goes to several tasks, by its places, so that large ones fit.
+    """
+    return mixed.repartition("mix_shard", F.shiftright("mix_place", 58)).sortWithinPartitions("mix_shard", "mix_place")

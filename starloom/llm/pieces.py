@@ -166,6 +166,8 @@ def encoder(pieces: Pieces) -> Callable[[str], list[int]]:
         if text:
             for chunk in chunks.findall(SPACE + text.replace(" ", SPACE)):
                 found += remembered(chunk) if len(chunk) <= LONGEST_REMEMBERED else best_path(chunk)
+        if first_byte is None and unknown in found:  # a run of unknown characters has one id
+            found = [i for i, before in zip(found, [None, *found]) if i != unknown or before != unknown]
         return found
 
     return encode
