@@ -3,6 +3,10 @@
 Every stage takes (spark, docs, folder of the source tables) and returns what it keeps. Its
 result is written as Parquet, and the next stage reads it from there, so that a lost
 executor costs no more than the tasks it held.
+
+Null and empty texts are rated like others; where they are kept, deduplication leaves one of
+them, and the mix, which counts words, drops it. Repeated rows are copies. An empty table
+passes through all stages. Other columns stay until the texts are encoded.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.exact_dedup import drop_duplicates
 from starloom.llm.jobs import GOOD
-from starloom.llm.mixing import mix, raised_targets
+from starloom.llm.mixing import mix, raised_targets, shuffled
 from starloom.llm.near_dedup import drop_near_duplicates
 from starloom.llm.pieces import encode_pieces, load_pieces
 from starloom.llm.quality import quality_score, train_quality
@@ -38,8 +42,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document, and those of small sources up to twice, so that no source drowns the others."""
-    return mix(docs, targets=raised_targets, whole=True).select(*docs.columns)
+    """Every document, and those of small sources up to twice, so that no source drowns the others.
+
+    They are written in random order within shards, so that repeats lie apart.
+    """
+    return shuffled(mix(docs, targets=raised_targets, whole=True)).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
