@@ -32,7 +32,7 @@ from starloom.llm.common import durable
 from starloom.llm.spaced import spaced_parts
 from starloom.llm.word_bpe import byte_letters
 
-BLOCK_BYTES = 32 << 20  # text per block
+BLOCK_BYTES = 8 << 20  # text per block
 PART_BYTES = 1 << 30  # text per part of the ids; its runs are a small share of that
 ENCODED_AT_ONCE = 2048
 LINKS_AT_ONCE = 1 << 20
