@@ -19,6 +19,7 @@ from starloom.plans import increments as I
 from starloom.plans import loads as L
 from starloom.plans import normalized as N
 from starloom.plans import orders as O
+from starloom.plans import planning as P
 from starloom.plans import reports as R
 from starloom.plans import stock as K
 from starloom.plans.facts import (
@@ -27,6 +28,7 @@ from starloom.plans.facts import (
 from starloom.plans.warehouse import FACTS, Warehouse
 from starloom.session import fresh_folder
 from starloom.sources.catalog import SourceSet
+from starloom.sources.sinks import read_snapshot, table_path, write_snapshot
 from starloom.streaming import sales as S
 
 # Default mark of the incremental sales load and of the late-change report, and that of the other facts' loads.
@@ -314,6 +316,24 @@ def receivables_aging(spark: SparkSession, root: str, as_of: _dt.date = _dt.date
     return O.receivables_aging(SourceSet(spark, root), as_of)
 
 
+# planning --------------------------------------------------------------------
+def monthly_profit_statement(spark: SparkSession, root: str) -> DataFrame:
+    """What each month earned after goods, freight, customs and commissions."""
+    return P.monthly_profit_statement(_wh(spark, root))
+
+
+def sales_cube(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Store the sales cube in ``warehouse`` (a new shared folder by default) and return it."""
+    path = table_path(warehouse or fresh_folder(spark, "warehouse"), "sales_cube")
+    write_snapshot(P.sales_cube(_wh(spark, root)), path)
+    return read_snapshot(spark, path)
+
+
+def product_affinity(spark: SparkSession, root: str) -> DataFrame:
+    """Products bought together more often than chance."""
+    return P.product_affinity(_wh(spark, root))
+
+
 # source-level jobs ----------------------------------------------------------
 def row_count_audit(spark: SparkSession, root: str) -> DataFrame:
     """Stored rows of every source table, by table name."""
@@ -389,6 +409,15 @@ def incremental_sales_load(spark: SparkSession, root: str, mark: _dt.datetime =
     return Warehouse.from_path(spark, target).fact_sales.select(*SALES_COLUMNS)
 
 
+def backfill_sales_months(spark: SparkSession, root: str, first: int = 202401, last: int = 202406,
+                          warehouse: str | None = None) -> DataFrame:
+    """Bring the sales fact up to date from its mark, then repair the months ``first`` to ``last``; returns the fact."""
+    target = warehouse or fresh_folder(spark, "warehouse")
+    incremental_sales_load(spark, root, warehouse=target)
+    I.backfill_sales(spark, SourceSet(spark, root), target, first, last)
+    return Warehouse.from_path(spark, target).fact_sales.select(*SALES_COLUMNS)
+
+
 def _incremental_fact(spark: SparkSession, root: str, fact: str, mark: _dt.datetime, warehouse: str | None) -> DataFrame:
     """Load one fact as of ``mark``, run its incremental load, return the merged fact."""
     target = warehouse or fresh_folder(spark, "warehouse")

@@ -20,6 +20,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.dates import date_key, month_of_key
 from starloom.operators.delta import extract_since
 from starloom.operators.lookups import lookup_as_of
 from starloom.operators.scd2 import any_differs
@@ -29,7 +30,9 @@ from starloom.plans.loads import FACT_KEYS, full_load, read_mark, record_load
 from starloom.plans.warehouse import FACTS, Warehouse
 from starloom.session import fresh_folder
 from starloom.sources.catalog import SourceSet
-from starloom.sources.sinks import PARTITION_COL, clustered, insert_missing_rows, overwrite_partitions, table_path, with_month
+from starloom.sources.sinks import (
+    PARTITION_COL, clustered, insert_missing_rows, overwrite_partitions, replace_months, table_path, with_month,
+)
 
 # The source table whose rows each fact holds, and the columns that date a row or a change to it.
 DATED_BY = {
@@ -272,3 +275,34 @@ def incremental_load(spark: SparkSession, src: SourceSet, warehouse: str, facts:
     if errors:
         raise ExceptionGroup("some facts were not loaded", errors)
     return [done[fact] for fact in facts]
+
+
+# --------------------------------------------------------------------------
+# Repair
+
+
+def backfill_sales(spark: SparkSession, src: SourceSet, warehouse: str, first: int, last: int) -> None:
+    """Rebuild the stored sales lines of the months ``first`` to ``last`` (``yyyyMM``) from the sources.
+
+    Regular loads read recent orders only, so that orders recorded late, and late changes to
+    older ones, never reach the fact. Here every line that the fact or the sources date in
+    the chosen months takes its whole row from the sources, bound to the versions valid on
+    its order date, or goes if they have none. Other lines and the loads' marks stay, and a
+    second run changes nothing. Only months that hold such a line are written.
+    """
+    path, staging = table_path(warehouse, "fact_sales"), fresh_folder(spark, "sales-backfill")
+    wh, stored, chosen = Warehouse(spark, src=src), spark.read.parquet(path), F.col(PARTITION_COL).between(first, last)
+    orders = src.orders_with(*fx.ORDER_COLS)
+    dated = orders.filter(month_of_key(date_key("order_date")).between(first, last)).select("order_id")
+    wanted = stored.filter(chosen).select("line_id") \
+        .unionAll(src.lines.join(dated, "order_id", "left_semi").select("line_id")).distinct()
+    rebuilt = fx.fact_sales_as_of(src.lines.join(wanted, "line_id", "left_semi"), orders, wh.dim_product, wh.dim_customer,
+                                  wh.dim_employee, wh.dim_tax)
+    with_month(rebuilt, "date_key").write.parquet(f"{staging}/rebuilt")
+    rebuilt = spark.read.parquet(f"{staging}/rebuilt")
+    left = stored.filter(~chosen).join(rebuilt.select("line_id"), "line_id", "left_semi")
+    months = [row[0] for row in stored.filter(chosen).select(PARTITION_COL).unionAll(rebuilt.select(PARTITION_COL))
+              .unionAll(left.select(PARTITION_COL)).distinct().collect()]
+    kept = stored.filter(~chosen & F.col(PARTITION_COL).isin(months)).join(rebuilt.select("line_id"), "line_id", "left_anti")
+    clustered(kept.unionByName(rebuilt).select(*stored.columns), ["line_id"]).write.parquet(f"{staging}/months")
+    replace_months(spark.read.parquet(f"{staging}/months"), path, months)

@@ -95,3 +95,11 @@ def overwrite_partitions(df: DataFrame, path: str) -> None:
     """Replace only the month partitions present in ``df`` (dynamic partition overwrite)."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION_COL).parquet(path))
+
+
+def replace_months(df: DataFrame, path: str, months: list[int]) -> None:
+    """Replace the given months with the rows of ``df``, which are all dated in them; a month without rows becomes empty."""
+    filled = {row[0] for row in df.select(PARTITION_COL).distinct().collect()}  # a few per year
+    overwrite_partitions(df, path)
+    for month in set(months) - filled:
+        df.drop(PARTITION_COL).limit(0).write.mode("overwrite").parquet(f"{path}/{PARTITION_COL}={month}")

@@ -168,3 +168,34 @@ def test_the_whole_run_reports_every_fact(spark, sf001, tmp_path):
         assert r.total_rows == r.prior_rows + r.inserted == Warehouse.from_path(spark, target).table(fact).count()
         assert r.inserted > 0
     assert sum(r.matched for r in report.values()) > 0
+
+
+@pytest.mark.parametrize("source", ["sf001", "odd_root"])
+def test_backfill_repairs_the_chosen_months_only(spark, request, source, tmp_path):
+    root, target = request.getfixturevalue(source), str(tmp_path / "wh")
+
+    def rows(df):
+        return {r.line_id: tuple(r) for r in df.select(*SALES_COLUMNS).collect()}
+
+    def stored():
+        return rows(Warehouse.from_path(spark, target).fact_sales)
+
+    def chosen(row):
+        return 202401 <= row[SALES_COLUMNS.index("date_key")] // 100 <= 202406
+
+    jobs.incremental_sales_load(spark, root, warehouse=target)
+    merged, fresh, mark = stored(), rows(jobs.fact_sales_as_of(spark, root)), read_mark(spark, target, "fact_sales")
+    ids = {i for table in (merged, fresh) for i, row in table.items() if chosen(row)}
+    want = {i: row for i, row in merged.items() if i not in ids} | {i: fresh[i] for i in ids if i in fresh}
+    src = SourceSet(spark, root)
+    for _ in range(2):
+        I.backfill_sales(spark, src, target, 202401, 202406)
+        assert stored() == want
+    assert read_mark(spark, target, "fact_sales") == mark and want != merged
+    # A line that the sources do not know goes, and with it all that its month held.
+    stray = Warehouse.from_path(spark, target).fact_sales.limit(1).withColumns(
+        {"line_id": F.lit(-1).cast("long"), "date_key": F.lit(20190115)})
+    I.insert_missing_rows(spark, stray, f"{target}/fact_sales", ["line_id"], "date_key")
+    assert stored().keys() - want.keys() == {-1}
+    I.backfill_sales(spark, src, target, 201901, 201901)
+    assert stored() == want
