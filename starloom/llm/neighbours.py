@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LARGEST_BLOCK = 32_768
+BLOCK_BYTES = 32 << 20  # of vectors in double precision
 SMALLEST_BLOCK = 2_048
 PRODUCT_ROWS = 256
 
@@ -93,10 +94,11 @@ def nearest_neighbours(rows: DataFrame, key: str, vector: str, is_query: Column,
     usable = rows.where(finite & F.exists(component, lambda x: x != 0)).select(
         F.col(key).cast("long").alias("id"), component.alias("vector"), F.size(component).alias("length"),
         is_query.alias("asks"))
-    count = usable.agg(F.count("*").alias("all"), F.count_if("asks").alias("asking")).first()
+    count = usable.agg(F.count("*").alias("all"), F.count_if("asks").alias("asking"), F.max("length").alias("longest")).first()
+    largest = max(1, min(LARGEST_BLOCK, BLOCK_BYTES // (8 * (count["longest"] or 1))))
     slots = rows.sparkSession.sparkContext.defaultParallelism
-    blocks = max(ceil(count["all"] / LARGEST_BLOCK), min(2 * slots, ceil(count["all"] / SMALLEST_BLOCK)), 1)
-    query_blocks = max(1, ceil(count["asking"] / LARGEST_BLOCK))
+    blocks = max(ceil(count["all"] / largest), min(2 * slots, ceil(count["all"] / SMALLEST_BLOCK)), 1)
+    query_blocks = max(1, ceil(count["asking"] / largest))
 
     def every(blocks: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))

@@ -2,10 +2,12 @@
 
 The rules find e-mail addresses, IP addresses, card numbers and phone numbers. Generators
 with high recall then propose every span that looks at all like one, and boosted trees
-rate each by its format and its surroundings. The trees learn from the rules' own finds:
-which formats and surroundings real ones come in. A threshold is set on held-out documents
-so that nearly all selected spans are confirmed there; selected spans that the rules
-missed are reported as "contact" (with an @) or "number".
+rate each by its format and its surroundings. The trees learn from the rules' own finds, and
+from those that stand behind a word like "phone" also without the marks that the rules look
+for: a phone number without its plus or country code, a mail address without its domain's
+ending. So they know what such data look like where the rules pass them over. For each kind,
+a threshold is set on held-out documents so that nearly all selected spans are right there;
+selected spans that the rules missed are reported as "contact" (with an @) or "number".
 
 All work on texts is done by Spark's own functions. Only counts of each combination of
 features come to the driver, where the trees are grown; the number of combinations is fixed.
@@ -14,6 +16,7 @@ Trees go back as plain column expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 import numpy as np
@@ -37,12 +40,13 @@ PROPOSALS = {
     "number": r"(?:(?<![0-9+(])|\G)\+?\(?[0-9](?:[ ().-]{0,2}[0-9])++",
 }
 PART = r"^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])$"
-CUES = r"(?i)(?:tel|phone|mobile|fax|call|mail|contact|card|visa|ip|host|address)\W*$"
+CUES = r"(?i)\b(?:tel|phone|telephone|mobile|fax|call|e?mail|contact|card|visa|ip|host|address)\W*$"
 # Number of values of each feature of a proposed span.
 FEATURES = {"at": 2, "digits": 21, "groups": 6, "dots": 5, "plus": 2, "brackets": 2, "before": 4, "after": 4, "cue": 2}
 BLOCK = 256
 TREES, DEPTH, RATE = 30, 3, 0.3
-CONFIRMED = 0.98  # least share of selected spans that the rules confirm on held-out documents
+FORMAT = ["at", "digits", "groups", "dots", "plus", "brackets"]
+CONFIRMED = 0.98  # least share of right ones among the spans selected on held-out documents
 
 
 def totals_before(sizes: Column) -> Column:
@@ -107,8 +111,22 @@ def features(span: Column) -> dict[str, Column]:
             "after": kind(span["after"]), "cue": span["before"].rlike(CUES).cast("int")}
 
 
+def unmarked(text: Column) -> Column:
+    """The forms that a phone number or mail address takes without the marks its rule looks for."""
+    no_ending = F.regexp_replace(text, r"(@[^.]*)\..*", "$1")
+    no_plus = F.substring(text, F.lit(2), F.length(text))
+    no_country = F.regexp_replace(text, r"^\+(?:[0-9]{1,3}[ .-]+(?=[(0-9])|[0-9]{2})", "")
+    return F.when(F.contains(text, F.lit("@")), F.array(no_ending)).when(F.startswith(text, F.lit("+")), F.array(no_plus, no_country)) \
+        .otherwise(F.expr("cast(array() as array<string>)"))
+
+
 def scan(docs: DataFrame) -> DataFrame:
-    """doc_id, rules (spans by rule: start, nth rule, end) and proposed (spans with features and whether a rule confirms them)."""
+    """What a text holds, per doc_id.
+
+    ``rules`` has the spans found by rule (start, nth rule, end), ``proposed`` all proposed
+    spans with their features and whether a rule confirms them, and ``bare`` the features
+    that confirmed ones behind a telling word have without their marks.
+    """
     text = F.coalesce("text", F.lit(""))
     digit, at = text.rlike("[0-9]"), F.contains(text, F.lit("@"))
     needs = {"email": at, "contact": at, "phone": digit & F.contains(text, F.lit("+")), "ip": digit, "card": digit, "number": digit}
@@ -124,9 +142,18 @@ def scan(docs: DataFrame) -> DataFrame:
 
     spans = spans.select("doc_id", F.array_sort(F.concat(*[ruled(i, k) for i, k in enumerate(RULES)])).alias("rules"),
                          F.concat(*PROPOSALS).alias("near"))
-    return spans.select("doc_id", "rules", F.transform("near", lambda s: F.struct(
-        s["start"].alias("start"), s["end"].alias("end"), *[c.alias(n) for n, c in features(s).items()],
-        F.exists("rules", lambda r: (r["start"] == s["start"]) & (r["end"] == s["end"])).alias("confirmed"),
+
+    def confirmed(s: Column) -> Column:
+        return F.exists("rules", lambda r: (r["start"] == s["start"]) & (r["end"] == s["end"]))
+
+    def featured(s: Column) -> list[Column]:
+        return [c.alias(n) for n, c in features(s).items()]
+
+    told = F.filter("near", lambda s: s["before"].rlike(CUES) & confirmed(s))
+    bare = F.flatten(F.transform(told, lambda s: F.transform(unmarked(s["text"]), lambda text: F.struct(
+        text.alias("text"), s["before"].alias("before"), s["after"].alias("after")))))
+    return spans.select("doc_id", "rules", F.transform(bare, lambda s: F.struct(*featured(s))).alias("bare"), F.transform("near", lambda s: F.struct(
+        s["start"].alias("start"), s["end"].alias("end"), *featured(s), confirmed(s).alias("confirmed"),
         F.exists("rules", lambda r: (r["start"] < s["end"]) & (r["end"] > s["start"])).alias("known"))).alias("proposed"))
 
 
@@ -153,21 +180,36 @@ def values(tree, rows: np.ndarray) -> np.ndarray:
     return np.where(rows[:, feature] <= most, values(left, rows), values(right, rows))
 
 
-def train(counts: list[tuple]) -> tuple[list, float]:
-    """Trees and the score to select from. ``counts`` has features, held_out, confirmed and all spans per combination."""
-    table = np.array(counts, dtype=np.int64).reshape(-1, len(FEATURES) + 3)
-    rows, held, good, n = table[:, :-3], table[:, -3] == 1, table[:, -2].astype(float), table[:, -1].astype(float)
+def train(counts: list[tuple]) -> tuple[list, list[float]]:
+    """Trees, and the score to select from for numbers and for contacts.
+
+    ``counts`` has, per combination of features and held_out, the spans that no rule
+    confirms, those that one does, and the confirmed ones without their marks. What stands
+    behind a telling word in the format of the last kind is left out of the first: whether
+    it is personal is the question.
+    """
+    table = np.array(counts, dtype=np.int64).reshape(-1, len(FEATURES) + 4)
+    rows, held, other, good = table[:, :-4], table[:, -4] == 1, table[:, -3].astype(float), table[:, -2:].sum(axis=1).astype(float)
+    formats = {tuple(row) for row in rows[table[:, -1] > 0][:, :len(FORMAT)].tolist()}
+    open_question = [row[-1] == 1 and tuple(row[:len(FORMAT)]) in formats for row in rows.tolist()]
+    other[np.array(open_question, bool)] = 0
+    n = good + other
+    rows, held, good, n = (column[n > 0] for column in (rows, held, good, n))
     trees, score = [], np.zeros(len(rows))
     for _ in range(TREES if (~held).any() else 0):
         chance = 1 / (1 + np.exp(-score))
         trees.append(grow(rows[~held], (good - n * chance)[~held], (n * chance * (1 - chance))[~held], DEPTH))
         score += values(trees[-1], rows)
-    order = np.argsort(-score[held], kind="stable")
-    ranked = score[held][order]
-    share = good[held][order].cumsum() / n[held][order].cumsum()
-    last = np.append(ranked[1:] != ranked[:-1], True)[:len(ranked)]
-    passed = ranked[last & (share >= CONFIRMED)]
-    return trees, float(passed.min()) if len(passed) else float("inf")
+
+    def limit(mine: np.ndarray) -> float:
+        order = np.argsort(-score[mine], kind="stable")
+        ranked = score[mine][order]
+        share = good[mine][order].cumsum() / n[mine][order].cumsum()
+        last = np.append(ranked[1:] != ranked[:-1], True)[:len(ranked)]
+        passed = ranked[last & (share >= CONFIRMED)]
+        return float(passed.min()) if len(passed) else float("inf")
+
+    return trees, [limit(held & (rows[:, 0] == at)) for at in (0, 1)]
 
 
 def tree_score(tree, span: Column) -> Column:
@@ -186,12 +228,18 @@ def personal_data(docs: DataFrame) -> DataFrame:
     """
     scanned = durable(scan(docs))
     held = (F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0).cast("int").alias("held_out")
-    counts = scanned.select(held, F.explode("proposed").alias("s")).groupBy(*[f"s.{n}" for n in FEATURES], "held_out") \
-        .agg(F.count_if("s.confirmed"), F.count("*")).collect()
-    trees, limit = train([tuple(r) for r in sorted(counts)])
+
+    def labelled(spans: str, label: Callable[[Column], Column]) -> Column:
+        return F.transform(spans, lambda s: F.struct(*[s[n].alias(n) for n in FEATURES], label(s).alias("label")))
+
+    examples = F.concat(labelled("proposed", lambda s: s["confirmed"].cast("int")), labelled("bare", lambda s: F.lit(2)))
+    counts = scanned.select(held, F.explode(examples).alias("s")).groupBy(*[f"s.{n}" for n in FEATURES], "held_out") \
+        .agg(*[F.count_if(F.col("s.label") == label) for label in range(3)]).collect()
+    trees, (number_limit, contact_limit) = train([tuple(r) for r in sorted(counts)])
 
     def selected(span: Column) -> Column:
-        return ~span["known"] & (reduce(lambda a, b: a + b, [tree_score(t, span) for t in trees], F.lit(0.0)) >= limit)
+        score = reduce(lambda a, b: a + b, [tree_score(t, span) for t in trees], F.lit(0.0))
+        return ~span["known"] & (score >= F.when(span["at"] == 1, contact_limit).otherwise(number_limit))
 
     kinds = F.array(*map(F.lit, RULES))
     ruled = F.transform("rules", lambda r: F.struct(r["start"].alias("start"), r["rule"].alias("nth"), F.get(kinds, r["rule"]).alias("kind"),

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.llm import neighbours
 from starloom.llm.language import language, train_language
 from starloom.llm.lm_scoring import score_texts
 from starloom.llm.neighbours import nearest_neighbours
@@ -18,7 +19,9 @@ from starloom.llm.pieces import decode_pieces, encode_pieces, load_pieces, round
 from starloom.llm.quality import quality_score, train_quality
 
 
-def test_neighbours_match_brute_force_with_ties_and_odd_vectors(spark):
+@pytest.mark.parametrize("block_bytes", [neighbours.BLOCK_BYTES, 1200])
+def test_neighbours_match_brute_force_with_ties_and_odd_vectors(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(neighbours, "BLOCK_BYTES", block_bytes)
     rng = np.random.default_rng(2)
     vectors = np.round(rng.normal(size=(300, 6)), 1).astype(np.float32)
     vectors[200:] = vectors[5]
@@ -146,6 +149,26 @@ def test_rules_for_personal_data_match_plain_searches(spark):
     assert personal_data(docs.limit(0)).count() == 0
 
 
+def test_trees_add_what_the_rules_pass_over(spark):
+    """Every address and number here is made up for the test."""
+    rng, docs, missed, known = random.Random(4), [], {}, {}
+    for i in range(1500):
+        words = rng.choices(["tree", "river", "stone", "in 2024", "for 12.50", "number 5550132", "page 7,", "lot 5235550132"], k=12)
+        at, number = rng.randrange(12), f"({rng.randrange(200, 999)}) 555-{rng.randrange(10_000):04}"
+        cue, mark = rng.choice(["phone ", "Call: ", "tel. "]), ["+1 ", "", "1 ", None][i % 4]
+        if mark is not None:
+            words[at] = f"{cue}{mark}{number}"
+            start = len(" ".join(words[:at])) + (at > 0) + len(cue)
+            (known if mark == "+1 " else missed)[i] = (start, start + len(mark + number))
+        if i % 8 == 3:
+            words[at] = "mail joe@localhost" if i % 16 == 3 else "mail joe@mail.example"
+        docs.append((i, " ".join(words)))
+    found = {r.doc_id: r.spans for r in personal_data(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert {i: (s.start, s.end) for i, spans in found.items() for s in spans if s.kind == "number"} == missed
+    assert {i: (s.start, s.end) for i, spans in found.items() for s in spans if s.kind == "phone"} == known
+    assert {docs[i][1][s.start:s.end] for i, spans in found.items() for s in spans if s.kind == "contact"} == {"joe@localhost"}
+
+
 def test_places_in_a_text_with_very_many_numbers(spark):
     text = " ".join(f"n{i}" for i in range(20_000)) + " 1.2.3.4"
     docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
