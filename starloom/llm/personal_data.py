@@ -1,13 +1,13 @@
 """Personal data in texts: exact rules, and what boosted trees find beyond them.
 
-The rules find e-mail addresses, IP addresses, card numbers and phone numbers. Generators
-with high recall then propose every span that looks at all like one, and boosted trees
-rate each by its format and its surroundings. The trees learn from the rules' own finds, and
-from those that stand behind a word like "phone" also without the marks that the rules look
-for: a phone number without its plus or country code, a mail address without its domain's
-ending. So they know what such data look like where the rules pass them over. For each kind,
-a threshold is set on held-out documents so that nearly all selected spans are right there;
-selected spans that the rules missed are reported as "contact" (with an @) or "number".
+The rules find e-mail addresses, IP addresses, card numbers and phone numbers. Generators with
+high recall then propose every span that looks at all like one, and boosted trees rate each by
+its format and its surroundings. The trees learn from the rules' own finds, and from those that
+stand behind a word like "phone", or have an area code in brackets, also without the marks that
+the rules look for: a phone number without its plus or country code, a mail address without its
+domain's ending. So they know what such data look like where the rules pass them over. For each
+kind, a threshold is set on held-out documents so that nearly all selected spans are right
+there; selected spans that the rules missed are reported as "contact" (with an @) or "number".
 
 All work on texts is done by Spark's own functions. Only counts of each combination of
 features come to the driver, where the trees are grown; the number of combinations is fixed.
@@ -125,7 +125,7 @@ def scan(docs: DataFrame) -> DataFrame:
 
     ``rules`` has the spans found by rule (start, nth rule, end), ``proposed`` all proposed
     spans with their features and whether a rule confirms them, and ``bare`` the features
-    that confirmed ones behind a telling word have without their marks.
+    that confirmed ones behind a telling word or with brackets have without their marks.
     """
     text = F.coalesce("text", F.lit(""))
     digit, at = text.rlike("[0-9]"), F.contains(text, F.lit("@"))
@@ -149,7 +149,7 @@ def scan(docs: DataFrame) -> DataFrame:
     def featured(s: Column) -> list[Column]:
         return [c.alias(n) for n, c in features(s).items()]
 
-    told = F.filter("near", lambda s: s["before"].rlike(CUES) & confirmed(s))
+    told = F.filter("near", lambda s: (s["before"].rlike(CUES) | F.contains(s["text"], F.lit("("))) & confirmed(s))
     bare = F.flatten(F.transform(told, lambda s: F.transform(unmarked(s["text"]), lambda text: F.struct(
         text.alias("text"), s["before"].alias("before"), s["after"].alias("after")))))
     return spans.select("doc_id", "rules", F.transform(bare, lambda s: F.struct(*featured(s))).alias("bare"), F.transform("near", lambda s: F.struct(
@@ -185,14 +185,15 @@ def train(counts: list[tuple]) -> tuple[list, list[float]]:
 
     ``counts`` has, per combination of features and held_out, the spans that no rule
     confirms, those that one does, and the confirmed ones without their marks. What stands
-    behind a telling word in the format of the last kind is left out of the first: whether
+    behind a telling word or has brackets, in the format of the last kind, is left out of the first: whether
     it is personal is the question.
     """
     table = np.array(counts, dtype=np.int64).reshape(-1, len(FEATURES) + 4)
     rows, held, other, good = table[:, :-4], table[:, -4] == 1, table[:, -3].astype(float), table[:, -2:].sum(axis=1).astype(float)
     formats = {tuple(row) for row in rows[table[:, -1] > 0][:, :len(FORMAT)].tolist()}
-    open_question = [row[-1] == 1 and tuple(row[:len(FORMAT)]) in formats for row in rows.tolist()]
-    other[np.array(open_question, bool)] = 0
+    brackets = FORMAT.index("brackets")
+    open_question = [(row[-1] or row[brackets]) and tuple(row[:len(FORMAT)]) in formats for row in rows.tolist()]
+    other[np.array(open_question, dtype=bool)] = 0
     n = good + other
     rows, held, good, n = (column[n > 0] for column in (rows, held, good, n))
     trees, score = [], np.zeros(len(rows))

@@ -155,7 +155,7 @@ def test_trees_add_what_the_rules_pass_over(spark):
     for i in range(1500):
         words = rng.choices(["tree", "river", "stone", "in 2024", "for 12.50", "number 5550132", "page 7,", "lot 5235550132"], k=12)
         at, number = rng.randrange(12), f"({rng.randrange(200, 999)}) 555-{rng.randrange(10_000):04}"
-        cue, mark = rng.choice(["phone ", "Call: ", "tel. "]), ["+1 ", "", "1 ", None][i % 4]
+        cue, mark = rng.choice(["phone ", "Call: ", "tel. ", "river "]), ["+1 ", "", "1 ", None][i % 4]
         if mark is not None:
             words[at] = f"{cue}{mark}{number}"
             start = len(" ".join(words[:at])) + (at > 0) + len(cue)
