@@ -72,3 +72,16 @@ def test_different_texts_stay_under_one_null_or_repeated_id(spark):
     docs = spark.createDataFrame([(None, "a b"), (None, "c d"), (None, None), (5, "e f"), (5, "g h"), (9, "e f"), (5, "g h")], "doc_id long, text string")
     assert sorted(str(tuple(r)) for r in drop_near_duplicates(docs).collect()) == [
         "(5, 'e f')", "(5, 'g h')", "(None, 'a b')", "(None, 'c d')", "(None, None)"]
+
+
+def test_every_pair_just_above_the_threshold_is_found(spark):
+    """Pairs of made-up texts with a similarity of 0.75 to 0.85, each text resembling one other only."""
+    rng, rows = random.Random(9), []
+    for pair in range(600):
+        words = [f"w{rng.randrange(10**6)}" for _ in range(rng.randrange(60, 300))]
+        end = round(len(words) * rng.uniform(0.78, 0.85))
+        rows += [(2 * pair, " ".join(words)), (2 * pair + 1, " ".join(words[:end]))]
+    similar = [(len(b.split()) - 4) / (len(a.split()) - 4) for (_, a), (_, b) in zip(rows[::2], rows[1::2])]
+    assert min(similar) >= 0.75 and max(similar) < 0.86
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i // 2 * 2 for i, _ in rows}
