@@ -45,13 +45,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for lineage cuts and job-owned tables.
 
     Reads ``spark.checkpoint.dir`` from the session (the cluster's shared
-    location). Only when it is unset does it fall back to a folder under the
-    session's SQL warehouse directory, which is the other location a session
-    always knows how to write to.
+    location). Only a session on one machine can do without: it then uses a
+    folder under its SQL warehouse directory.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         root = configured
+    elif not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     else:
         warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
         root = warehouse.rstrip("/") + "/_starloom_checkpoints"
