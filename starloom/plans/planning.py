@@ -61,7 +61,7 @@ def sales_cube(wh: Warehouse) -> DataFrame:
     """Orders, units, net revenue and margin for every combination of calendar, category, province and channel levels.
 
     Sales are shuffled once, by order. Each order then names the groups it belongs to, so
-    that distinct orders become plain counts, which are summed before they are shuffled.
+    that distinct orders become plain counts, which are summed before they are shuffled again.
     Sums come from the finest level, which holds one row per combination of members.
     """
     products = wh.dim_product.select("product_id", F.col("version").alias("product_version"), "category")
@@ -75,14 +75,16 @@ def sales_cube(wh: Warehouse) -> DataFrame:
     parts = sales.groupBy("order_id", *MEMBERS).agg(*[total.alias(name) for name, total in sums.items()])
 
     # An order has one part per category, or a few more where its lines were bound to several customer versions.
-    orders = parts.groupBy("order_id").agg(F.collect_list(F.struct(*MEMBERS)).alias("parts"))
+    # Orders with the same parts belong to the same groups, which are worked out once for all of them.
+    orders = parts.groupBy("order_id").agg(F.sort_array(F.collect_list(F.struct(*MEMBERS))).alias("parts")) \
+        .groupBy("parts").agg(F.count(F.lit(1)).alias("orders"))
     combinations = list(product(*HIERARCHIES.values()))
 
     def groups_at(levels: tuple[str, ...]) -> Column:
         return F.array_distinct(F.transform("parts", lambda part: _group(part, levels)))
 
-    counted = orders.select(F.explode(F.flatten(F.array(*map(groups_at, combinations)))).alias("member")).groupBy("member") \
-        .agg(F.count(F.lit(1)).alias("orders"))
+    counted = orders.select("orders", F.explode(F.flatten(F.array(*map(groups_at, combinations)))).alias("member")).groupBy("member") \
+        .agg(F.sum("orders").alias("orders"))
     finest = parts.groupBy(*MEMBERS).agg(*[F.sum(name).alias(name) for name in sums])
     summed = finest.select(F.explode(F.array(*[_group(F.struct(*MEMBERS), levels) for levels in combinations])).alias("member"), *sums).groupBy("member") \
         .agg(*[F.sum(name).alias(name) for name in sums])
