@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans import analyses as A
 from starloom.plans import checks as C
+from starloom.plans import erasure as E
 from starloom.plans import increments as I
 from starloom.plans import loads as L
 from starloom.plans import normalized as N
@@ -400,6 +401,12 @@ def warehouse_full_load(spark: SparkSession, root: str, warehouse: str | None =
     return L.full_load(_wh(spark, root), target)
 
 
+def customer_data_erasure(spark: SparkSession, root: str, cutoff: _dt.date = _dt.date(2023, 12, 31),
+                          warehouse: str | None = None) -> DataFrame:
+    """Remove the personal data of private customers without an order after ``cutoff``; return the customer dimension."""
+    return E.erase_customers(SourceSet(spark, root), warehouse or fresh_folder(spark, "warehouse"), cutoff)
+
+
 def incremental_sales_load(spark: SparkSession, root: str, mark: _dt.datetime = DEFAULT_MARK,
                            warehouse: str | None = None) -> DataFrame:
     """Load the warehouse as of ``mark``, run the incremental sales load, return the merged fact."""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.money import dec, exact_mean, percent
+from starloom.operators.running import sums_before
 from starloom.plans import dimensions as dims
 from starloom.plans.reports import D22, _calendar, _desc_first, discount_band
 from starloom.plans.warehouse import Warehouse
@@ -127,6 +128,10 @@ def _year_quarter_of_key(key: str) -> list[F.Column]:
             ((month - 1) / 3 + 1).cast("int").alias("quarter")]
 
 
+# Place of an employee without a percentage (target 0): after every other.
+BELOW_ALL = Decimal(-10 ** 23)
+
+
 def target_attainment(wh: Warehouse) -> DataFrame:
     """Sales and commissions against each quarterly target, ranked within the quarter."""
     targets = dims.latest_targets(wh.src).groupBy("employee_id", "year", "quarter").agg(
@@ -141,8 +146,12 @@ def target_attainment(wh: Warehouse) -> DataFrame:
                  F.coalesce(F.col("net").cast(D22), _zero()).alias("net"),
                  F.coalesce(F.col("commissions").cast(D22), _zero()).alias("commissions"))
     j = j.withColumn("attainment_pct", percent("net", "target", dec(20, 2)))
-    w = Window.partitionBy("year", "quarter").orderBy(F.col("attainment_pct").desc_nulls_last())
-    return j.withColumn("rnk", F.rank().over(w).cast("int"))
+    # Ranks come from how many employees share each percentage, so that a quarter is never one task.
+    j = j.withColumn("_place", F.coalesce((F.col("attainment_pct") * 100).cast(dec(24, 0)), F.lit(BELOW_ALL).cast(dec(24, 0))))
+    tied = j.groupBy("year", "quarter", "_place").agg(F.count(F.lit(1)).alias("_n"))
+    ahead = sums_before(tied, ["year", "quarter"], ["_place"], {"_ahead": F.col("_n")}, newest_first=True).drop("_n")
+    return j.join(ahead, ["year", "quarter", "_place"]).select(
+        *keys, "target", "net", "commissions", "attainment_pct", (F.col("_ahead") + 1).cast("int").alias("rnk"))
 
 
 # Sign of each movement type in a stock balance; any other type counts 0.

@@ -14,13 +14,14 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import TimestampNTZType
 
 from starloom.functions.money import line_measures
-from starloom.operators.merge import scd1_merge, update_where
+from starloom.operators.merge import scd1_merge, update_where, with_defaults
 from starloom.operators.scd2 import scd2_merge
 from starloom.plans import dimensions as dims
 from starloom.plans import checks
+from starloom.plans.erasure import keep_erased
 from starloom.plans.warehouse import DIMENSIONS, FACTS, Warehouse
 from starloom.sources.catalog import SourceSet, distinct_rows
 from starloom.sources.schemas import ROW_IDENTITY
@@ -35,14 +36,7 @@ FACT_KEYS = {
 }
 
 CONTROL = "load_control"
-CONTROL_SCHEMA = StructType([
-    StructField("process", StringType(), False),
-    StructField("mark", TimestampNTZType(), True),
-    StructField("rows", LongType(), True),
-    StructField("duration_ms", LongType(), True),
-    StructField("status", StringType(), True),
-])
-INITIAL_MARK = _dt.datetime(1970, 1, 1)
+INITIAL_MARK = "1970-01-01 00:00:00"
 VALIDATION_REPORTS = ["validate_keys", "validate_domains", "validate_ranges", "validate_references",
                       "validate_lengths", "validate_not_null"]
 
@@ -89,8 +83,11 @@ def late_order_changes(src: SourceSet, mark: _dt.datetime) -> DataFrame:
 
 
 def initial_control(spark: SparkSession) -> DataFrame:
-    rows = [(f, INITIAL_MARK, 0, 0, "ok") for f in FACTS]
-    return spark.createDataFrame(rows, CONTROL_SCHEMA)
+    """One row per fact that has not been loaded incrementally yet."""
+    processes = spark.createDataFrame([(fact,) for fact in FACTS], "process string")
+    return with_defaults(processes, {
+        "mark": F.lit(INITIAL_MARK).cast(TimestampNTZType()), "rows": F.lit(0).cast("long"),
+        "duration_ms": F.lit(0).cast("long"), "status": F.lit("ok")})
 
 
 def read_mark(spark: SparkSession, warehouse: str, process: str) -> _dt.datetime:
@@ -148,7 +145,12 @@ def full_load(wh_src: Warehouse, warehouse: str, strict: bool = False, parallel_
         write_snapshot(checks.quarantine(src), table_path(warehouse, "_quarantine/source_rows"))
         wh_src = Warehouse(spark, src=checks.StrictSources(spark, src.root))
     own = [name for name in DIMENSIONS if name != "dim_product_snowflake"]
-    _run_all([lambda n=name: write_snapshot(wh_src.table(n), table_path(warehouse, n)) for name in own], parallel_writes)
+
+    def dimension(name: str) -> DataFrame:
+        table = wh_src.table(name)
+        return keep_erased(spark, warehouse, table) if name == "dim_customer" else table
+
+    _run_all([lambda n=name: write_snapshot(dimension(n), table_path(warehouse, n)) for name in own], parallel_writes)
     split = Warehouse(spark, path=warehouse, stored=set(own)).dim_product_snowflake
     write_snapshot(split, table_path(warehouse, "dim_product_snowflake"))
     # Facts bind to the dimensions just written, so stored facts and dimensions agree.
@@ -171,8 +173,10 @@ def apply_extract(src: SourceSet, warehouse: str, extracted_on: _dt.date) -> Non
 
     Type-1 dimensions upsert the extract (listed columns overwritten, new
     members inserted); type-2 dimensions run one :func:`scd2_merge` against
-    their current rows, closing changed versions the day before. The snowflake product dimension is rebuilt from the new product and supplier
-    dimensions. Extracts must be applied in date order.
+    their current rows, closing changed versions the day before. The snowflake product
+    dimension is rebuilt from the new product and supplier dimensions. Extracts must be applied
+    in date order. Personal data of erased customers is not taken in again, so a change in it
+    alone makes no new version.
     """
     spark = src.spark
 
@@ -184,7 +188,10 @@ def apply_extract(src: SourceSet, warehouse: str, extracted_on: _dt.date) -> Non
         merged = scd1_merge(stored(name), extracts(src).filter(day).drop("extracted_on"), key, updates)
         write_snapshot(merged, table_path(warehouse, name))
     for name, (extracts, key, tracked) in dims.TYPE2.items():
-        merged = scd2_merge(stored(name), extracts(src).filter(day).drop("extracted_on"), key, tracked, extracted_on)
+        extract = extracts(src).filter(day).drop("extracted_on")
+        if name == "dim_customer":
+            extract = keep_erased(spark, warehouse, extract)
+        merged = scd2_merge(stored(name), extract, key, tracked, extracted_on)
         write_snapshot(merged, table_path(warehouse, name))
     write_snapshot(dims.dim_product_snowflake(stored("dim_product"), stored("dim_supplier")),
                    table_path(warehouse, "dim_product_snowflake"))

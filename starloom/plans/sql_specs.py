@@ -541,6 +541,19 @@ FROM (SELECT date_key // 10000 AS y, (date_key // 100 % 100 - 1) // 3 + 1 AS q,
 GROUP BY ROLLUP (y, q, m)
 """)
 
+CUSTOMER_DATA_ERASURE_SQL = _star("""
+SELECT customer_id, version, CASE WHEN NOT erased THEN name END AS name, CASE WHEN NOT erased THEN email END AS email,
+       CASE WHEN NOT erased THEN phone END AS phone, CASE WHEN NOT erased THEN address END AS address, city, province,
+       CASE WHEN NOT erased THEN postal_code END AS postal_code, country, CASE WHEN NOT erased THEN tax_id END AS tax_id,
+       segment, signup_date, valid_from, valid_to, is_current, erased
+FROM (SELECT d.*, EXISTS (SELECT 1 FROM dim_customer c
+                          WHERE c.customer_id = d.customer_id AND c.is_current AND c.segment = 'B2C'
+                            AND c.signup_date <= DATE '2023-12-31')
+             AND NOT EXISTS (SELECT 1 FROM order_headers o
+                             WHERE o.customer_id = d.customer_id AND o.order_date > DATE '2023-12-31') AS erased
+      FROM dim_customer d)
+""")
+
 # Query name -> the SQL stating its result.
 QUERY_SQL = {
     "line_measures": LINE_MEASURES_SQL,
@@ -576,4 +589,5 @@ QUERY_SQL = {
     "carrier_lateness_normalized": CARRIER_LATENESS_NORMALIZED_SQL,
     "customer_activity": CUSTOMER_ACTIVITY_SQL,
     "revenue_rollup_calendar": REVENUE_ROLLUP_CALENDAR_SQL,
+    "customer_data_erasure": CUSTOMER_DATA_ERASURE_SQL,
 }

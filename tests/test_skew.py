@@ -34,3 +34,13 @@ def test_joins_with_dimensions_built_from_sources_split_hot_keys(spark, sf01, ne
     split = [line for line in plan.splitlines() if "SortMergeJoin(skew=true)" in line]
     for key in ("product_id", "customer_id"):
         assert any(f"[{key}#" in line for line in split), plan
+
+
+def test_sums_per_customer_split_hot_customers(spark, sf01, never_broadcast):
+    for limit in ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"):
+        spark.conf.set(f"spark.sql.adaptive.{limit}", "4k")
+    activity = jobs.customer_activity(spark, sf01)
+    activity.collect()
+    plan = activity._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    split = [line for line in plan.splitlines() if "SortMergeJoin(skew=true)" in line and "[customer_id#" in line]
+    assert len(split) >= 3, plan  # sales, shipments and payments
