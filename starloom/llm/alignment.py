@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from starloom.llm.common import durable
 from starloom.llm.spaced import spaced_parts
 from starloom.llm.word_bpe import byte_letters
+from starloom.llm.words import distinct
 
 BLOCK_BYTES = 8 << 20  # text per block
 PART_BYTES = 1 << 30  # text per part of the ids; its runs are a small share of that
@@ -204,10 +205,10 @@ class Block:
         # A slice of documents at a time, so that memory does not depend on the block.
         slices = np.flatnonzero(np.diff(np.cumsum(sizes) // LINKS_AT_ONCE, prepend=-1))
         for x, y in zip(slices, [*slices[1:], len(parts)]):
-            held = np.unique(np.repeat(np.arange(y - x), sizes[x:y]) * len(links_of) + np.concatenate(parts[x:y]))
+            held = distinct(np.repeat(np.arange(y - x), sizes[x:y]) * len(links_of) + np.concatenate(parts[x:y]))
             doc, part = np.divmod(held, len(links_of))
             pair = links_pair[runs_at(links.offsets[part], links_of[part])]
-            once = np.unique(np.repeat(doc, links_of[part]) * max(1, len(different)) + pair)
+            once = distinct(np.repeat(doc, links_of[part]) * max(1, len(different)) + pair)
             documents += np.bincount(once % max(1, len(different)), minlength=len(different))
         part_of = different // linker.width % radix
         runs = [{"part": int(part), "run": squeezed((different[part_of == part], documents[part_of == part]))}
