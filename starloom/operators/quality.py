@@ -57,20 +57,25 @@ def count_orphans(children: dict[str, tuple[DataFrame, list[tuple[str, str, list
     to thus weighs no more than any other.
     """
     def key(columns: list[str]) -> Column:
-        return F.array(*[F.col(c).cast("string") for c in columns]).alias("key")
+        texts = [F.col(c).cast("string") for c in columns]
+        text = texts[0] if len(texts) == 1 else F.to_json(F.array(*texts))
+        return F.when(texts[0].isNotNull(), text).alias("key")
+
+    # Rules and parents go by number: their names would be most of what each key weighs.
+    rules = [(table, name, parent) for table, (_, references) in children.items() for name, parent, _ in references]
+    number = {parent: n for n, parent in enumerate(parents)}
 
     def entries(table: str) -> DataFrame:
         rows, references = children[table]
-        each = [F.struct(F.lit(name).alias("column_name"), F.lit(parent).alias("parent"), key(columns))
-                for name, parent, columns in references]
-        return rows.select(F.inline(F.array(*each))).withColumn("table_name", F.lit(table))
-
-    rule = ["table_name", "column_name", "parent"]
-    used = union_all([entries(table) for table in children]).filter(F.get("key", F.lit(0)).isNotNull()) \
-        .groupBy(*rule, "key").agg(F.count(F.lit(1)).alias("n"))
-    known = union_all([rows.select(F.lit(parent).alias("parent"), key(columns)) for parent, (rows, columns) in parents.items()])
-    missing = used.join(known, ["parent", "key"], "left_anti").groupBy(*rule).agg(F.sum("n").alias("n"))
-    rules = used.sparkSession.createDataFrame(
-        [(table, name, parent) for table, (_, references) in children.items() for name, parent, _ in references],
-        "table_name string, column_name string, parent string")
-    return rules.join(missing, rule, "left").select(*rule, F.coalesce("n", F.lit(0)).cast("long").alias("orphans"))
+        each = [F.struct(F.lit(rules.index((table, name, parent))).alias("rule"), key(columns)) for name, parent, columns in references]
+        return rows.select(F.inline(F.array(*each)))
+
+    used = union_all([entries(table) for table in children]).filter(F.col("key").isNotNull()) \
+        .groupBy("rule", "key").agg(F.count(F.lit(1)).alias("n")) \
+        .withColumn("parent", F.get(F.array(*[F.lit(number[parent]) for _, _, parent in rules]), F.col("rule")))
+    known = union_all([rows.select(F.lit(number[parent]).alias("parent"), key(columns)) for parent, (rows, columns) in parents.items()])
+    missing = used.join(known, ["parent", "key"], "left_anti").groupBy("rule").agg(F.sum("n").alias("n"))
+    named = used.sparkSession.createDataFrame([(n, *rule) for n, rule in enumerate(rules)],
+                                              "rule int, table_name string, column_name string, parent string")
+    return named.join(missing, "rule", "left").select("table_name", "column_name", "parent",
+                                                      F.coalesce("n", F.lit(0)).cast("long").alias("orphans"))

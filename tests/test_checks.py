@@ -9,6 +9,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from starloom.operators.quality import count_orphans
 from starloom.plans import checks as C
 from starloom.plans import dimensions as dims
 from starloom.plans.warehouse import Warehouse
@@ -231,3 +232,13 @@ def test_strict_sources_leave_out_both_rows_of_a_conflicting_key(spark, tmp_path
     assert [r.reason for r in held] == ["order_headers key order_id,changed_at"] * 2
     kept = C.StrictSources(spark, str(tmp_path)).raw("order_headers").collect()
     assert sorted((r.order_id, r.changed_at.microsecond) for r in kept) == [(1, 2), (2, 0), (2, 0)]
+
+
+def test_orphans_of_keys_with_several_parts(spark):
+    known = spark.createDataFrame([("a, b", None), ("a", "b"), ("c", "null")], "x string, y string")
+    used = spark.createDataFrame([("a, b", None), ("a", "b"), ("c", None), ("c", None), ("a", "b, "), (None, "b")], "x string, y string")
+    found = count_orphans({"child": (used, [("pair", "parent", ["x", "y"]), ("one", "single", ["x"])])},
+                          {"parent": (known, ["x", "y"]), "single": (known, ["x"])})
+    assert {tuple(row) for row in found.collect()} == {("child", "pair", "parent", 3), ("child", "one", "single", 0)}
+    # Names of rules would be most of what a key weighs while keys are counted.
+    assert "Aggregate [rule#" in found._jdf.queryExecution().optimizedPlan().toString()
