@@ -7,6 +7,9 @@ to the driver.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -117,6 +120,11 @@ def validate_domains(src: SourceSet) -> DataFrame:
     return found.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def offending(src: SourceSet, table: str, bad: list[Column]) -> DataFrame:
+    """Distinct rows that break any of the rules ``bad``; the others are neither compared for repeats nor shuffled."""
+    return src.table(table, where=reduce(or_, bad))
+
+
 # --------------------------------------------------------------------------
 # Ranges
 
@@ -153,9 +161,11 @@ def validate_ranges(src: SourceSet) -> DataFrame:
         return F.sum(F.array_size(F.expr(f"filter({field}, x -> NOT ({predicate}))")))
 
     rules: dict[str, dict[str, Column]] = {}
+    bad: dict[str, list[Column]] = {}
     for rule, (table, field, predicate) in RANGE_RULES.items():
         rules.setdefault(table, {})[rule] = failing(field, predicate)
-    return union_all([counted(src.table(table), "rule", counts) for table, counts in rules.items()])
+        bad.setdefault(table, []).append(F.expr(f"exists({field}, x -> NOT ({predicate}))" if field else f"NOT ({predicate})"))
+    return union_all([counted(offending(src, table, bad[table]), "rule", counts) for table, counts in rules.items()])
 
 
 # --------------------------------------------------------------------------
@@ -219,7 +229,8 @@ def validate_not_null(src: SourceSet, tables: list[str] | None = None) -> DataFr
     All columns of a table are counted in one aggregate over that table.
     """
     return union_all([
-        counted(src.table(table), "column_name", {c: F.count_if(F.col(c).isNull()) for c in REQUIRED[table]})
+        counted(offending(src, table, [F.col(c).isNull() for c in REQUIRED[table]]), "column_name",
+                {c: F.count_if(F.col(c).isNull()) for c in REQUIRED[table]})
         .select(F.lit(table).alias("table_name"), "column_name", "violations") for table in tables or REQUIRED])
 
 
@@ -256,8 +267,14 @@ def validate_lengths(src: SourceSet) -> DataFrame:
             return F.sum(F.array_size(F.filter(column, lambda text: F.char_length(text) > limit)))
         return F.count_if(F.char_length(column) > limit)
 
+    def any_too_long(column: str, limit: int) -> Column:
+        if column.startswith("customs."):
+            return F.exists(column, lambda text: F.char_length(text) > limit)
+        return F.char_length(column) > limit
+
     return union_all([
-        counted(src.table(table), "column_name", {c: too_long(c, n) for c, n in limits.items()})
+        counted(offending(src, table, [any_too_long(c, n) for c, n in limits.items()]), "column_name",
+                {c: too_long(c, n) for c, n in limits.items()})
         .select(F.lit(table).alias("table_name"), "column_name", "violations") for table, limits in LENGTH_LIMITS.items()])
 
 

@@ -234,6 +234,20 @@ def test_strict_sources_leave_out_both_rows_of_a_conflicting_key(spark, tmp_path
     assert sorted((r.order_id, r.changed_at.microsecond) for r in kept) == [(1, 2), (2, 0), (2, 0)]
 
 
+@pytest.mark.parametrize("report", [C.validate_ranges, C.validate_lengths, C.validate_not_null])
+def test_rows_without_faults_are_not_compared_for_repeats(spark, sf01, report):
+    plan = report(SourceSet(spark, sf01))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Filter ") >= plan.count("Relation ") > 0
+
+
+def test_required_columns_count_repeated_rows_once(spark):
+    line = {"line_id": 1, "order_id": None, "product_id": 1, "quantity": 1, "unit_price": D("1.00"), "tax_rate_pct": None}
+    src = HandMade(spark, order_lines=[line, line, {**line, "line_id": 2, "order_id": 5}, {**line, "line_id": 3, "order_id": 5,
+                                                                                          "tax_rate_pct": D("4.00")}])
+    assert failing(C.validate_not_null(src, ["order_lines"]), "violations") == {
+        ("order_lines", "order_id"): 1, ("order_lines", "tax_rate_pct"): 2}
+
+
 def test_orphans_of_keys_with_several_parts(spark):
     known = spark.createDataFrame([("a, b", None), ("a", "b"), ("c", "null")], "x string, y string")
     used = spark.createDataFrame([("a, b", None), ("a", "b"), ("c", None), ("c", None), ("a", "b, "), (None, "b")], "x string, y string")
