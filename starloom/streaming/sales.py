@@ -19,7 +19,7 @@ the stream's progress across a stop and restart. The line and state logs are
 also partitioned by a hash bucket of ``order_id``: a micro-batch lists the
 buckets it touches (at most ``ORDER_BUCKETS`` small integers) and reads only
 those partitions of the logs instead of the whole history. The fact is read back as
-the latest row per ``line_id`` (an upsert log read with ``max_by``), which
+the latest row per ``line_id`` (an upsert log), which
 makes late lines and late state changes take effect whenever they arrive.
 
 The fact log grows with every batch that touches a line. :meth:`SalesStream.compact`
@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.money import dec
-from starloom.operators.latest import latest_per_key
+from starloom.operators.latest import first_rows, latest_per_key
 from starloom.plans import facts as fx
 from starloom.plans.warehouse import Warehouse
 from starloom.sources.catalog import SourceSet
@@ -180,9 +180,9 @@ class SalesStream:
         first = base and base.select(COMPACTED_COL).first()
         if first:
             log = log.filter(F.col(BATCH_COL) > first[0])
-        changed = latest_per_key(log, ["line_id"], BATCH_COL)
+        changed = first_rows(log, ["line_id"], F.col(BATCH_COL).desc(), F.col("_deleted"))
         live = changed.filter(~F.col("_deleted")).select(*fx.SALES_COLUMNS, BATCH_COL)
-        return live.unionByName(base.select(*live.columns).join(changed.select("line_id"), "line_id", "left_anti")) if first else live
+        return live.unionByName(base.select(*live.columns).join(log.select("line_id"), "line_id", "left_anti")) if first else live
 
     def fact(self) -> DataFrame | None:
         """The current fact: the latest stored row per line, tombstones removed."""

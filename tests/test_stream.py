@@ -90,3 +90,16 @@ def test_stream_equals_as_of_fact_on_odd_tables(spark, odd_root, tmp_path):
         pytest.skip("odd tables not present")
     expected = _sorted(Warehouse.from_sources(spark, odd_root).fact_sales_as_of)
     assert _sorted(stream_sales_load(spark, odd_root, str(tmp_path / "stream"))) == expected
+
+
+def test_reading_the_fact_sorts_no_rows_before_they_are_shuffled(spark, tmp_path):
+    row = {c: F.lit(None).cast("long") for c in SALES_COLUMNS}
+    stream = SalesStream(spark, str(tmp_path), str(tmp_path / "target"))
+    batches = [(0, 1, 10, False), (0, 2, 20, False), (1, 1, 11, False), (1, 2, None, True), (1, 3, 30, False)]
+    spark.createDataFrame(batches, "batch_id long, line_id long, quantity long, _deleted boolean") \
+        .withColumns({c: v for c, v in row.items() if c not in ("line_id", "quantity")}) \
+        .write.partitionBy("batch_id").parquet(stream.fact_log)
+    fact = stream.fact()
+    assert sorted(fact.select("line_id", "quantity").collect()) == [(1, 11), (3, 30)]
+    before_shuffle = fact._jdf.queryExecution().executedPlan().toString().split("Exchange")[-1]
+    assert "Sort" not in before_shuffle and "Aggregate" not in before_shuffle
