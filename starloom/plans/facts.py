@@ -51,13 +51,27 @@ def exempt_member() -> dict:
 ORDER_COLS = ["customer_id", "employee_id", "order_date", "status", "channel", "discount_pct"]
 
 
-def order_lines_with_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Distinct lines joined to their order's current state (lines of unknown orders drop)."""
+def lines_of_bound_orders(lines: DataFrame, orders: DataFrame, customer: DataFrame, employee: DataFrame,
+                          bind: Binding) -> DataFrame:
+    """Distinct lines joined to their order's current state and to its customer's and employee's version.
+
+    Lines whose order, customer or employee is unknown drop. Orders are bound before their
+    lines join them: they are fewer and narrower, so that a dimension too big to broadcast
+    costs a shuffle of the orders and none of the lines. ``bind`` is one of the inner lookups,
+    called with (rows, dimension, key, name of the version).
+    """
     o = orders.select("order_id", "customer_id", "employee_id", "order_date",
                       F.col("status").alias("order_status"), "channel", "discount_pct")
+    o = bind(o, customer, "customer_id", "customer_version")
+    o = bind(o, employee, "employee_id", "employee_version")
     return lines.join(o, on="order_id", how="inner")
 
 
+def on_order_date(df: DataFrame, dim: DataFrame, key: str, version_as: str, extra: dict[str, str] | None = None) -> DataFrame:
+    """Attach the version valid on the order date; rows without one drop."""
+    return lookup_as_of(df, dim, key, "order_date", version_as, extra)
+
+
 def sales_tax_member(df: DataFrame, tax: DataFrame) -> DataFrame:
     """Tax member of a sales line: ('IPSI', line rate) when listed, else ('EXENTO', 0)."""
     return lookup_with_fallback(df, tax, {"tax_type": F.lit("IPSI"), "tax_pct": F.col("tax_rate_pct")},
@@ -79,10 +93,8 @@ def fact_sales(lines: DataFrame, orders: DataFrame, product: DataFrame, customer
     One row per distinct line whose order, product, customer and employee
     all resolve; the line keeps the order's status, channel and discount.
     """
-    x = order_lines_with_orders(lines, orders)
+    x = lines_of_bound_orders(lines, orders, customer, employee, lookup_current)
     x = lookup_current(x, product, "product_id", "product_version", {"unit_cost": "unit_cost"})
-    x = lookup_current(x, customer, "customer_id", "customer_version")
-    x = lookup_current(x, employee, "employee_id", "employee_version")
     return sales_measures(sales_tax_member(x, tax)).select(*SALES_COLUMNS)
 
 
@@ -93,10 +105,8 @@ def fact_sales_as_of(lines: DataFrame, orders: DataFrame, product: DataFrame, cu
     Cost comes from the bound product version. Lines dated outside every
     version of a member (e.g. before its first extract) are dropped.
     """
-    x = order_lines_with_orders(lines, orders)
-    x = lookup_as_of(x, product, "product_id", "order_date", "product_version", {"unit_cost": "unit_cost"})
-    x = lookup_as_of(x, customer, "customer_id", "order_date", "customer_version")
-    x = lookup_as_of(x, employee, "employee_id", "order_date", "employee_version")
+    x = lines_of_bound_orders(lines, orders, customer, employee, on_order_date)
+    x = on_order_date(x, product, "product_id", "product_version", {"unit_cost": "unit_cost"})
     return sales_measures(sales_tax_member(x, tax)).select(*SALES_COLUMNS)
 
 

@@ -117,10 +117,8 @@ def sales_delta(src: SourceSet, wh_at_mark: Warehouse, mark: _dt.datetime, lookb
     the mark; cost is the product's latest extract cost.
     """
     orders = extract_since(src.orders_with(*fx.ORDER_COLS), "order_date", mark, lookback_days)
-    x = fx.order_lines_with_orders(src.lines, orders)
-    x = lookup_as_of(x, wh_at_mark.dim_product, "product_id", "order_date", "product_version")
-    x = lookup_as_of(x, wh_at_mark.dim_customer, "customer_id", "order_date", "customer_version")
-    x = lookup_as_of(x, wh_at_mark.dim_employee, "employee_id", "order_date", "employee_version")
+    x = fx.lines_of_bound_orders(src.lines, orders, wh_at_mark.dim_customer, wh_at_mark.dim_employee, fx.on_order_date)
+    x = fx.on_order_date(x, wh_at_mark.dim_product, "product_id", "product_version")
     cost = src.latest_extract("product_master", "product_id").select(
         "product_id", F.col("cost.unit_cost").alias("unit_cost"))
     x = x.join(cost, "product_id", "left")
@@ -175,7 +173,8 @@ def stored_rows(stored: DataFrame, delta: DataFrame, key: str) -> DataFrame:
     They are looked for in the months of the delta first. Keys not found there, most of
     them new, can still stand in another month if a row's date was corrected: these months
     are searched for the range of such keys only, which the files' statistics rule out
-    where all stored keys are smaller.
+    where all stored keys are smaller. That search shuffles bare keys; whole rows are
+    taken only from the months in which it finds one.
     """
     months = [row[0] for row in delta.select(PARTITION_COL).distinct().collect()]  # a few per year
     near = F.col(PARTITION_COL).isin(months)
@@ -184,7 +183,12 @@ def stored_rows(stored: DataFrame, delta: DataFrame, key: str) -> DataFrame:
     low, high = missing.agg(F.min(key), F.max(key)).first()
     if low is None:
         return found
-    return found.unionByName(stored.filter(~near & F.col(key).between(low, high)).join(missing, key, "left_semi"))
+    others = stored.filter(~near & F.col(key).between(low, high))
+    hits = others.select(PARTITION_COL, key).join(missing, key, "left_semi")
+    moved_from = [row[0] for row in hits.select(PARTITION_COL).distinct().collect()]
+    if not moved_from:
+        return found
+    return found.unionByName(others.filter(F.col(PARTITION_COL).isin(moved_from)).join(missing, key, "left_semi"))
 
 
 def merge_delta(spark: SparkSession, path: str, fact: str, delta: DataFrame) -> Increment:

@@ -199,3 +199,17 @@ def test_backfill_repairs_the_chosen_months_only(spark, request, source, tmp_pat
     assert stored().keys() - want.keys() == {-1}
     I.backfill_sales(spark, src, target, 201901, 201901)
     assert stored() == want
+
+
+def test_whole_rows_are_read_only_from_months_that_hold_a_known_line(spark, tmp_path):
+    spark.createDataFrame([(1, "a", 202401), (9, "b", 202401), (4, "c", 202402)], "line_id long, order_status string, month int") \
+        .write.partitionBy("month").parquet(str(tmp_path / "fact"))
+    stored = spark.read.parquet(str(tmp_path / "fact"))
+
+    def known(*delta):
+        return I.stored_rows(stored, spark.createDataFrame(delta, "line_id long, month int"), "line_id")
+
+    new = known((2, 202403), (8, 202403))  # between stored ids, but in no month
+    assert new.count() == 0
+    assert "Union" not in new._jdf.queryExecution().optimizedPlan().toString()
+    assert [row.line_id for row in known((2, 202403), (4, 202403), (8, 202403)).collect()] == [4]

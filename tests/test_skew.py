@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 import pytest
 
 from starloom import jobs
@@ -44,3 +46,13 @@ def test_sums_per_customer_split_hot_customers(spark, sf01, never_broadcast):
     plan = activity._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     split = [line for line in plan.splitlines() if "SortMergeJoin(skew=true)" in line and "[customer_id#" in line]
     assert len(split) >= 3, plan  # sales, shipments and payments
+
+
+def test_a_big_customer_dimension_shuffles_orders_and_not_their_lines(spark, sf01, never_broadcast):
+    plan = jobs.fact_sales(spark, sf01)._jdf.queryExecution().executedPlan().toString().splitlines()
+    joins = [i for i, line in enumerate(plan) if "SortMergeJoin [customer_id#" in line]
+    assert joins
+    for i in joins:
+        depth = plan[i].index("SortMergeJoin")
+        below = itertools.takewhile(lambda line: len(line) - len(line.lstrip(" :+-")) > depth, plan[i + 1:])
+        assert not [line for line in below if "line_id#" in line]
