@@ -139,8 +139,8 @@ class SalesStream:
         in_buckets = F.col(BUCKET_COL).isin(buckets)
         all_lines = read_table(spark, self.lines_log).filter(in_buckets).drop(BATCH_COL)
         all_states = read_table(spark, self.orders_log).filter(in_buckets).drop(BATCH_COL)
-        lines_of_touched = all_lines.join(touched, keys, "left_semi").drop(BUCKET_COL) \
-            .dropDuplicates(["line_id"])
+        lines_of_touched = first_rows(all_lines.join(touched, keys, "left_semi").drop(BUCKET_COL), ["order_id", "line_id"],
+                                      F.col("line_id"), clustered_by=["order_id"])
         states_of_touched = all_states.join(touched, keys, "left_semi") \
             .select("order_id", "changed_at", *fx.ORDER_COLS)
         orders = latest_per_key(states_of_touched, ["order_id"], "changed_at")
