@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starloom.functions.money import dec, exact_mean, percent
 from starloom.operators.running import sums_before
 from starloom.plans import dimensions as dims
-from starloom.plans.reports import D22, _calendar, _desc_first, discount_band
+from starloom.plans.reports import D22, _calendar, _desc_first, discount_band, in_own_tasks, mark_orders
 from starloom.plans.warehouse import Warehouse
 
 
@@ -80,8 +80,8 @@ def _with_shipments(wh: Warehouse, orders: DataFrame, *bound: str) -> DataFrame:
     loaded later; the row with the greatest values of ``bound`` then has the costs.
     """
     newest = Window.partitionBy("order_id").orderBy(*[F.col(c).desc() for c in ("customer_version", *bound)])
-    costs = _shipments_per_order(wh)
-    joined = orders.withColumn("_nth", F.row_number().over(newest)).join(costs, "order_id", "left")
+    costs = in_own_tasks(_shipments_per_order(wh))
+    joined = in_own_tasks(orders).withColumn("_nth", F.row_number().over(newest)).join(costs, "order_id", "left")
     return joined.withColumns({c: F.when(F.col("_nth") == 1, F.col(c)) for c in ("freight", "logistics")}).drop("_nth")
 
 
@@ -203,8 +203,8 @@ def running_stock(wh: Warehouse, signs: dict[str, int] = STOCK_SIGNS,
 def free_shipping_provinces(wh: Warehouse) -> DataFrame:
     """Provinces whose sales margin exceeds freight plus customs, at order grain."""
     o = _province(wh, _with_shipments(wh, _orders(wh, "customer_id", "customer_version")))
-    agg = o.groupBy("province").agg(
-        F.countDistinct("order_id").alias("orders"), F.sum("margin").cast(D22).alias("margin"),
+    agg = mark_orders(o, "province").groupBy("province").agg(
+        F.count_if("counts").alias("orders"), F.sum("margin").cast(D22).alias("margin"),
         F.coalesce(F.sum("logistics"), F.lit(0)).cast(D22).alias("logistics"))
     return (agg.withColumn("surplus", (F.col("margin") - F.col("logistics")).cast(D22))
             .filter(F.col("surplus") > 0).orderBy(F.col("surplus").desc()))
