@@ -10,7 +10,7 @@ import pytest
 from starloom import jobs
 
 # Dimensions are small enough to broadcast, orders are not: as in a large warehouse.
-LARGE_ORDERS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "150k"}
+LARGE_ORDERS = {"spark.sql.autoBroadcastJoinThreshold": "100k", "spark.sql.adaptive.autoBroadcastJoinThreshold": "150k"}
 
 
 @pytest.fixture
@@ -39,7 +39,7 @@ def tables_held_at_once(plan: str) -> int:
     return max(held.values())
 
 
-@pytest.mark.parametrize("job", ["sales_by_province", "free_shipping_provinces"])
+@pytest.mark.parametrize("job", ["sales_by_province", "free_shipping_provinces", "net_margin_by_province"])
 def test_tasks_hold_few_tables_at_once(spark, sf01, large_orders, job):
     report = getattr(jobs, job)(spark, sf01)
     report.collect()
