@@ -232,8 +232,8 @@ def safety_stock_candidates(wh: Warehouse, k: int = 50) -> DataFrame:
 def net_margin_by_province_across(wh: Warehouse) -> DataFrame:
     """Margin after freight per province, every line and every shipment counted once."""
     o = _province(wh, _with_shipments(wh, _orders(wh, "customer_id", "customer_version")))
-    agg = o.groupBy("province").agg(
-        F.countDistinct("order_id").alias("orders"), F.sum("net").cast(D22).alias("net"),
+    agg = mark_orders(o, "province").groupBy("province").agg(
+        F.count_if("counts").alias("orders"), F.sum("net").cast(D22).alias("net"),
         F.sum("margin").cast(D22).alias("margin"),
         F.coalesce(F.sum("freight"), F.lit(0)).cast(D22).alias("freight"))
     return (agg.withColumn("net_margin", (F.col("margin") - F.col("freight")).cast(D22))
@@ -275,8 +275,9 @@ def discount_impact_across(wh: Warehouse, home_province: str = "Ceuta") -> DataF
     o = _province(wh, _with_shipments(wh, orders, "channel", "discount_pct"))
     o = o.filter(F.col("province") != F.lit(home_province))
     o = o.withColumn("band", discount_band(F.col("discount_pct")))
-    agg = o.groupBy("channel", "band", "province").agg(
-        F.countDistinct("order_id").alias("orders"),
+    groups = ["channel", "band", "province"]
+    agg = mark_orders(o, *groups).groupBy(*groups).agg(
+        F.count_if("counts").alias("orders"),
         exact_mean("discount_pct").alias("avg_discount"),
         F.sum("net").cast(D22).alias("net"), F.sum("margin").cast(D22).alias("margin"),
         F.coalesce(F.sum("freight"), F.lit(0)).cast(D22).alias("freight"))

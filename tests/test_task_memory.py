@@ -39,7 +39,8 @@ def tables_held_at_once(plan: str) -> int:
     return max(held.values())
 
 
-@pytest.mark.parametrize("job", ["sales_by_province", "free_shipping_provinces", "net_margin_by_province"])
+@pytest.mark.parametrize("job", ["sales_by_province", "free_shipping_provinces", "net_margin_by_province",
+                                 "net_margin_by_province_across"])
 def test_tasks_hold_few_tables_at_once(spark, sf01, large_orders, job):
     report = getattr(jobs, job)(spark, sf01)
     report.collect()
