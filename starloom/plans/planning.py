@@ -99,12 +99,15 @@ def product_affinity(wh: Warehouse) -> DataFrame:
 
     One row per pair that any order holds, the smaller id first. ``lift`` above 1 means more
     often than by chance. Orders meet themselves on their id, where Spark splits a very
-    large order over several tasks, and pairs are counted before they are shuffled.
+    large order over several tasks, and pairs are counted before they are shuffled. Products
+    held are spread first: orders lie together already, and Spark would else build both sides,
+    join them and count the pairs in the same tasks.
     """
     held = wh.fact_sales.select("order_id", "product_id").distinct()
     per_product = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
     all_orders = held.agg(F.count_distinct("order_id")).scalar()
-    first, second = (held.select("order_id", F.col("product_id").alias(name)) for name in ("product_a", "product_b"))
+    apart = held.repartition("order_id", "product_id")
+    first, second = (apart.select("order_id", F.col("product_id").alias(name)) for name in ("product_a", "product_b"))
     pairs = first.join(second, "order_id").where("product_a < product_b").groupBy("product_a", "product_b") \
         .agg(F.count(F.lit(1)).alias("orders_both"))
     for side in ("a", "b"):

@@ -39,10 +39,10 @@ def tables_held_at_once(plan: str) -> int:
     return max(held.values())
 
 
-@pytest.mark.parametrize("job", ["sales_by_province", "free_shipping_provinces", "net_margin_by_province",
+@pytest.mark.parametrize("job", ["sales_by_province", "free_shipping_provinces", "net_margin_by_province", "product_affinity",
                                  "net_margin_by_province_across"])
 def test_tasks_hold_few_tables_at_once(spark, sf01, large_orders, job):
     report = getattr(jobs, job)(spark, sf01)
     report.collect()
-    plan = report._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    plan = report._jdf.queryExecution().executedPlan().executedPlan().toString()
     assert tables_held_at_once(plan) <= 6, plan
